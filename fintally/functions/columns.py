@@ -74,7 +74,7 @@ def _two_digit_year(yy: Column) -> Column:
 
 def _build_date(year: Column, month: Column, day: Column) -> Column:
     text = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
-    return F.try_to_date(text, F.lit("yyyy-M-d"))
+    return F.try_to_date(text, "yyyy-M-d")
 
 
 def dmy_slash_date(c: Column | str) -> Column:
@@ -115,7 +115,7 @@ def dmy_slash_shape_ok(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """Parse ``yyyy-mm-dd`` text; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def fiscal_year_label(d: Column | str) -> Column:
