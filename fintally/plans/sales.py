@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fintally.functions import full_name
-from fintally.sinks.files import read_delimited, write_delimited, write_partitioned_parquet
+from fintally.sinks.files import (read_delimited, refresh_partitions, write_delimited,
+                                  write_partitioned_parquet)
 from fintally.sources.tables import job_folder, read_table
 
 MONEY = "decimal(18,2)"
@@ -274,6 +275,25 @@ def manager_sales_rollup(headers: DataFrame, details: DataFrame, customers: Data
                     .cast(MONEY).alias("team_sales")))
 
 
+def refresh_order_summary(spark: SparkSession, table_path: str, headers: DataFrame,
+                          details: DataFrame, customers: DataFrame,
+                          new_details: DataFrame) -> DataFrame:
+    """Recompute only the year-month partitions touched by newly arrived lines.
+
+    ``details`` holds every line known now (earlier ones and the new ones);
+    the months of the orders in ``new_details`` are recomputed from it and
+    written with dynamic partition overwrite, so other months keep their files.
+    """
+    months = (new_details.select("orderNumber").distinct()
+              .join(_with_period(headers).select("orderNumber", "order_year", "order_month"),
+                    "orderNumber")
+              .select("order_year", "order_month").distinct())
+    touched_orders = (_with_period(headers).join(months, ["order_year", "order_month"], "left_semi")
+                      .select("orderNumber"))
+    lines = details.join(touched_orders, "orderNumber", "left_semi")
+    return refresh_partitions(order_customer_summary(headers, lines, customers), table_path, PARTITIONS)
+
+
 def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its row count, repeated rows included."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))

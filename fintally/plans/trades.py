@@ -64,7 +64,7 @@ def daily_trade_totals(stacked: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("quantity"), F.lit(0)).cast(QTY).alias("quantity")))
 
 
-def _side_sums() -> list[Column]:
+def side_sums() -> list[Column]:
     out = []
     for measure, dtype in (("quantity", QTY), ("trade_value", VALUE)):
         for side in SIDES:
@@ -80,7 +80,7 @@ def position_pivot(stacked: DataFrame) -> DataFrame:
     aggregation pass with no pivot-value discovery job.
     """
     return (stacked.where(F.col("trade_type").isin(*SIDES))
-            .groupBy("symbol").agg(*_side_sums())
+            .groupBy("symbol").agg(*side_sums())
             .select("symbol", "quantity_buy", "quantity_sell", "trade_value_buy", "trade_value_sell"))
 
 
@@ -93,7 +93,7 @@ def fiscal_year_trade_summary(stacked: DataFrame) -> DataFrame:
     """Bought and sold quantity and value per symbol and April-to-March year."""
     return (stacked.where(F.col("trade_type").isin(*SIDES))
             .groupBy("symbol", fiscal_year_label("trade_date").alias("financial_year"))
-            .agg(*_side_sums(), F.count(F.lit(1)).alias("trades"))
+            .agg(*side_sums(), F.count(F.lit(1)).alias("trades"))
             .select("symbol", "financial_year", "quantity_buy", "quantity_sell",
                     "trade_value_buy", "trade_value_sell", "trades"))
 
