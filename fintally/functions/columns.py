@@ -12,25 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space characters (tab, line feed, vertical tab, form feed,
+# Unicode White_Space characters: tab, line feed, vertical tab, form feed,
 # carriage return, space, next line, no-break space, ogham space mark, the
 # en quad to hair space block, line and paragraph separators, narrow no-break
-# space, medium mathematical space, ideographic space). Written as one class
-# that both Java regular expressions and RE2 accept.
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-_OUTER_WS = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# space, medium mathematical space, ideographic space.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 
 # A numeral: optional minus sign, ASCII digits, optional fraction.
 NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 
-# English three-letter month abbreviations, January to December.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec"]
-
 # Two-digit years from this value up to 99 belong to the 1900s, the rest to
 # the 2000s (the convention of C's strptime and Python's datetime).
 CENTURY_PIVOT = 69
@@ -41,8 +34,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (tabs included)."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    """Remove leading and trailing Unicode white space (tabs included).
+
+    ``btrim`` with a character set is a plain scan from both ends, far
+    cheaper than a regular expression over the whole cell.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -67,41 +64,28 @@ def integer_numeral(c: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
 
 
-def _two_digit_year(yy: Column) -> Column:
-    y = yy.cast("int")
-    return F.when(y >= CENTURY_PIVOT, y + 1900).otherwise(y + 2000)
-
-
-def _build_date(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
-    return F.try_to_date(text, "yyyy-M-d")
+def _pivot_century(d: Column) -> Column:
+    """Spark reads two-digit years as 2000-2099; move 2069-2099 back to 1969-1999."""
+    return F.when(F.year(d) >= 2000 + CENTURY_PIVOT, F.add_months(d, -1200)).otherwise(d)
 
 
 def dmy_slash_date(c: Column | str) -> Column:
     """Parse ``d/m/yy`` (one or two digit day and month, two digit year).
 
     Years 69-99 mean 19xx and 00-68 mean 20xx. Any other shape, or a day that
-    does not exist, gives NULL.
+    does not exist, gives NULL. The shape is checked first; the calendar check
+    is Spark's strict date parser.
     """
     c = _col(c)
-    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-    ok = c.rlike(pattern)
-    day = F.regexp_extract(c, pattern, 1)
-    month = F.regexp_extract(c, pattern, 2)
-    year = _two_digit_year(F.regexp_extract(c, pattern, 3))
-    return F.when(ok, _build_date(year, month.cast("int"), day.cast("int")))
+    ok = c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$")
+    return F.when(ok, _pivot_century(F.try_to_date(c, "d/M/yy")))
 
 
 def dmy_month_name_date(c: Column | str) -> Column:
     """Parse ``d-Mon-yy`` with an English month abbreviation in any letter case."""
     c = _col(c)
-    pattern = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
-    ok = c.rlike(pattern)
-    day = F.regexp_extract(c, pattern, 1)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-                             F.lower(F.regexp_extract(c, pattern, 2)))
-    year = _two_digit_year(F.regexp_extract(c, pattern, 3))
-    return F.when(ok & (month > 0), _build_date(year, month.cast("int"), day.cast("int")))
+    ok = c.rlike(r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$")
+    return F.when(ok, _pivot_century(F.try_to_date(c, "d-MMM-yy")))
 
 
 def dmy_slash_shape_ok(c: Column | str) -> Column:

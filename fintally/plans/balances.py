@@ -67,12 +67,15 @@ def _filled_days(statements: DataFrame, as_of: dt.date, end: dt.date) -> DataFra
 
     Returns (account, date, carry) where carry is the balance of the last row
     on the nearest earlier transaction day, NULL when there is none.
+    Everything comes from one aggregation of the statements to one row per
+    (account, day); the calendar start, each account's first day and the
+    gaps between transaction days are all read from that small table.
     """
     last_day = F.least(F.date_sub(_date(as_of), 1), _date(end))
-    start = statements.select(F.min("date")).scalar()
-    tx = statements.where(F.col("date").isNotNull() & (F.col("date") <= last_day))
-    closes = (tx.groupBy("account", "date")
-              .agg(F.max_by("balance", F.struct("source_file", "row_no")).alias("close")))
+    days = (statements.groupBy("account", "date")
+            .agg(F.max_by("balance", F.struct("source_file", "row_no")).alias("close")))
+    start = days.select(F.min("date")).scalar()
+    closes = days.where(F.col("date").isNotNull() & (F.col("date") <= last_day))
     w = Window.partitionBy("account").orderBy("date")
     gap_start = F.date_add("date", 1)
     gap_end = F.date_sub(F.coalesce(F.col("next"), F.date_add(last_day, 1)), 1)
@@ -81,7 +84,7 @@ def _filled_days(statements: DataFrame, as_of: dt.date, end: dt.date) -> DataFra
         "account",
         F.explode(F.when(gap_start <= gap_end, F.sequence(gap_start, gap_end))).alias("date"),
         F.col("close").alias("carry"))
-    firsts = (statements.groupBy("account")
+    firsts = (days.groupBy("account")
               .agg(F.min(F.when(F.col("date") <= last_day, F.col("date"))).alias("first")))
     leading_end = F.date_sub(F.coalesce(F.col("first"), F.date_add(last_day, 1)), 1)
     gaps_before = firsts.select(
