@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fintally.sources.tables import materialize
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the record position within the partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -38,8 +40,8 @@ def sequence_number(df: DataFrame, order: list[Column], group_cols: list[str] |
     (at most pieces x groups rows) gives every slice its starting offset.
     ``order`` must be a total order for the numbering to be reproducible;
     fully identical rows may tie and then take consecutive numbers. The
-    sliced rows are checkpointed to the shared checkpoint folder, which also
-    cuts the lineage a lost executor would otherwise have to replay.
+    sliced rows are stored once in the shared work folder, which also cuts
+    the lineage a lost executor would otherwise have to replay.
     """
     group_cols = group_cols or []
     n = pieces or _default_pieces(df)
@@ -49,9 +51,10 @@ def sequence_number(df: DataFrame, order: list[Column], group_cols: list[str] |
               .withColumn("_piece", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS))
-              # range bounds come from a sample; writing the numbered slices once
-              # keeps the counts and the rows they describe from the same pass
-              .checkpoint(eager=True))
+              )
+    # range bounds come from a sample; storing the numbered slices once keeps
+    # the counts and the rows they describe from the same pass
+    ranged = materialize(ranged, "sequence_number")
     per_piece = (ranged.groupBy(*group_cols, "_piece")
                  .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")))
     w = Window.partitionBy(*group_cols).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,3 +94,67 @@ def forward_fill(df: DataFrame, value_col: str, group_cols: list[str], bucket_co
     columns = df.columns if out_col in df.columns else [*df.columns, out_col]
     return (filled.withColumn(out_col, F.coalesce("_within", "_carry"))
             .select(*columns))
+
+
+def running_aggregates(df: DataFrame, group_cols: list[str], order: list[Column],
+                       specs: dict[str, tuple[str, Column | str, bool]],
+                       pieces: int | None = None) -> DataFrame:
+    """Running sum, min or last non-NULL value per group in ``order``, skew-safe.
+
+    ``specs`` maps an output column to (kind, value, exclusive) with kind one
+    of 'sum', 'min' or 'last'; an exclusive aggregate leaves the current row
+    out. Rows are range-partitioned on (group, order) into balanced slices and
+    checkpointed; each slice computes its own running values, and the totals
+    of earlier slices of the same group (a table of at most slices x groups
+    rows) are carried in. A hot group is thus spread over many tasks.
+    """
+    group_cols = group_cols or []
+    n = pieces or _default_pieces(df)
+    keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
+    values = {f"_v_{name}": (F.col(v) if isinstance(v, str) else v)
+              for name, (_, v, _) in specs.items()}
+    ranged = (df.select("*", *[v.alias(k) for k, v in values.items()])
+              .repartitionByRange(n, *keys)
+              .sortWithinPartitions(*keys)
+              .withColumn("_piece", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    ranged = materialize(ranged, "running_aggregates")
+    upto = Window.partitionBy(*group_cols, "_piece").orderBy("_pos")
+    incl = upto.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    excl = upto.rowsBetween(Window.unboundedPreceding, -1)
+
+    def agg(kind: str, c: Column, w: Window) -> Column:
+        if kind == "sum":
+            return F.sum(c).over(w)
+        if kind == "min":
+            return F.min(c).over(w)
+        return F.last(c, ignorenulls=True).over(w)
+
+    within = ranged
+    for name, (kind, _, exclusive) in specs.items():
+        v = F.col(f"_v_{name}")
+        within = within.withColumn(f"_in_{name}", agg(kind, v, incl))
+        if exclusive:
+            within = within.withColumn(f"_ex_{name}", agg(kind, v, excl))
+    per_piece = within.groupBy(*group_cols, "_piece").agg(
+        *[F.max_by(f"_in_{name}", "_pos").alias(f"_t_{name}") for name in specs])
+    before = Window.partitionBy(*group_cols).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_piece.select(
+        *[F.col(g).alias(f"_k_{g}") for g in group_cols], F.col("_piece").alias("_k_piece"),
+        *[agg(kind, F.col(f"_t_{name}"), before).alias(f"_c_{name}")
+          for name, (kind, _, _) in specs.items()])
+    cond = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in group_cols] + [
+        F.col("_piece") == F.col("_k_piece")]
+    joined = within.join(carry, cond, "left")
+    out = []
+    for name, (kind, _, exclusive) in specs.items():
+        own, prior = F.col(f"_ex_{name}" if exclusive else f"_in_{name}"), F.col(f"_c_{name}")
+        if kind == "sum":
+            value = F.when(own.isNull() & prior.isNull(), F.lit(None)).otherwise(
+                F.coalesce(prior, F.lit(0)) + F.coalesce(own, F.lit(0)))
+        elif kind == "min":
+            value = F.least(prior, own)
+        else:
+            value = F.coalesce(own, prior)
+        out.append(value.alias(name))
+    return joined.select(*df.columns, *out)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fintally.functions import fiscal_year_label
-from fintally.operators.ordering import sequence_number
+from fintally.operators.ordering import running_aggregates, sequence_number
 from fintally.sinks.files import write_snapshot
 from fintally.sources.tables import job_folder, read_table
 
@@ -166,9 +166,14 @@ def fifo_lot_matching(trades: DataFrame) -> DataFrame:
     C_k = S_k + min(0, min over sells j <= k of (B_j - S_j)): a sell can only
     consume what was bought before it, and any shortfall stays unmatched.
     Sell k consumes [C_(k-1), C_k). Each overlap of a consumed interval with a
-    buy interval is one match; the overlaps are found by sorting the interval
-    start points of both kinds, so the work grows with the number of trades,
-    never with buys x sells.
+    buy interval is one match, found where the later of the two intervals
+    starts: sorting all start points by position and carrying the latest buy
+    and sell forward pairs every overlap exactly once.
+
+    Every running value is a :func:`running_aggregates` pass (range
+    partitioned, so a symbol with a large share of trades spreads over many
+    tasks), and the work grows with the number of trades, never with
+    buys x sells.
     """
     t = (distinct_trades(trades)
          .where(F.col("trade_type").isin(*SIDES) & F.col("quantity").isNotNull()
@@ -177,45 +182,43 @@ def fifo_lot_matching(trades: DataFrame) -> DataFrame:
                  "order_execution_time"))
     order = [F.col("trade_date").asc_nulls_first(), F.col("order_execution_time").asc_nulls_last(),
              F.col("trade_id").asc()]
-    w = Window.partitionBy("symbol").orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                 Window.currentRow)
     is_buy = F.col("trade_type") == "buy"
     q = F.col("quantity")
-    ev = (t.withColumn("_b", F.sum(F.when(is_buy, q).otherwise(0)).over(w))
-           .withColumn("_s", F.sum(F.when(~is_buy, q).otherwise(0)).over(w)))
-    ev = ev.withColumn("_low", F.min(F.when(~is_buy, F.col("_b") - F.col("_s"))).over(w))
-
-    buys = ev.where(is_buy).select(
-        "symbol", (F.col("_b") - q).alias("pos"), F.lit(0).alias("kind"),
-        F.col("trade_id").alias("buy_id"), F.col("_b").alias("buy_end"),
-        F.col("price").alias("buy_price"),
-        F.lit(None).cast("bigint").alias("sell_id"), F.lit(None).cast(QTY).alias("sell_end"),
-        F.lit(None).cast("decimal(18,6)").alias("sell_price"))
-    sells = (ev.where(~is_buy)
-             .withColumn("_c", F.col("_s") + F.least(F.lit(0), F.col("_low")))
-             .withColumn("_c_prev", F.coalesce(
-                 F.lag("_c").over(Window.partitionBy("symbol").orderBy(*order)), F.lit(0))))
-    starts = sells.where(F.col("_c") > F.col("_c_prev")).select(
-        "symbol", F.col("_c_prev").alias("pos"), F.lit(1).alias("kind"),
-        F.lit(None).cast("bigint").alias("buy_id"), F.lit(None).cast(QTY).alias("buy_end"),
-        F.lit(None).cast("decimal(18,6)").alias("buy_price"),
-        F.col("trade_id").alias("sell_id"), F.col("_c").alias("sell_end"),
-        F.col("price").alias("sell_price"))
-
-    pts = buys.unionByName(starts)
-    wp = Window.partitionBy("symbol").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding,
-                                                                         Window.currentRow)
-    cur = pts.select(
-        "symbol", "pos",
-        F.lead("pos").over(Window.partitionBy("symbol").orderBy("pos", "kind")).alias("next_pos"),
-        *[F.last(c, ignorenulls=True).over(wp).alias(c)
-          for c in ("buy_id", "buy_end", "buy_price", "sell_id", "sell_end", "sell_price")])
-    seg_end = F.least(F.coalesce("next_pos", "sell_end"), F.col("sell_end"), F.col("buy_end"))
-    matched = (cur.where(F.col("sell_id").isNotNull() & F.col("buy_id").isNotNull())
-               .withColumn("len", seg_end - F.col("pos"))
-               .where(F.col("len") > 0)
-               .groupBy("symbol", "sell_id", "buy_id", "buy_price", "sell_price")
-               .agg(F.sum("len").alias("matched_quantity")))
+    zero = F.lit(0).cast("decimal(18,6)")
+    qty = "decimal(30,6)"
+    sums = running_aggregates(t, ["symbol"], order, {
+        "_b": ("sum", F.when(is_buy, q).otherwise(zero), False),
+        "_s": ("sum", F.when(~is_buy, q).otherwise(zero), False)})
+    sums = sums.withColumn("_b", F.col("_b").cast(qty)).withColumn("_s", F.col("_s").cast(qty))
+    lows = running_aggregates(sums, ["symbol"], order, {
+        "_low": ("min", F.when(~is_buy, F.col("_b") - F.col("_s")), False),
+        "_low_before": ("min", F.when(~is_buy, F.col("_b") - F.col("_s")), True)})
+    sells = (lows.where(~is_buy)
+             .withColumn("_c", (F.col("_s") + F.least(F.lit(0), F.col("_low"))).cast(qty))
+             .withColumn("_c_prev", (F.col("_s") - q + F.least(F.lit(0), F.coalesce(
+                 F.col("_low_before"), F.lit(0)))).cast(qty)))
+
+    buy_info = F.struct(F.col("trade_id").alias("id"), (F.col("_b") - q).cast(qty).alias("start"),
+                        F.col("_b").alias("end"), F.col("price").alias("price"))
+    sell_info = F.struct(F.col("trade_id").alias("id"), F.col("_c_prev").alias("start"),
+                         F.col("_c").alias("end"), F.col("price").alias("price"))
+    null_info = F.lit(None).cast(
+        "struct<id:bigint,start:decimal(30,6),end:decimal(30,6),price:decimal(18,6)>")
+    starts = (sums.where(is_buy).select("symbol", (F.col("_b") - q).cast(qty).alias("pos"),
+                                        F.lit(0).alias("kind"), buy_info.alias("buy"),
+                                        null_info.alias("sell"))
+              .unionByName(sells.where(F.col("_c") > F.col("_c_prev")).select(
+                  "symbol", F.col("_c_prev").alias("pos"), F.lit(1).alias("kind"),
+                  null_info.alias("buy"), sell_info.alias("sell"))))
+    current = running_aggregates(starts, ["symbol"], [F.col("pos").asc(), F.col("kind").asc()], {
+        "cur_buy": ("last", "buy", False), "cur_sell": ("last", "sell", False)})
+    overlap = (F.least("cur_buy.end", "cur_sell.end") - F.greatest("cur_buy.start", "cur_sell.start"))
+    matched = (current.where(F.col("cur_buy").isNotNull() & F.col("cur_sell").isNotNull())
+               .withColumn("matched_quantity", overlap)
+               .where(F.col("matched_quantity") > 0)
+               .groupBy("symbol", F.col("cur_sell.id").alias("sell_id"), F.col("cur_buy.id").alias("buy_id"),
+                        F.col("cur_buy.price").alias("buy_price"), F.col("cur_sell.price").alias("sell_price"))
+               .agg(F.max("matched_quantity").alias("matched_quantity")))
     short = sells.where(q > F.col("_c") - F.col("_c_prev")).select(
         "symbol", F.col("trade_id").alias("sell_id"), F.lit(None).cast("bigint").alias("buy_id"),
         F.lit(None).cast("decimal(18,6)").alias("buy_price"), F.col("price").alias("sell_price"),

@@ -37,3 +37,16 @@ def job_folder(spark: SparkSession, name: str) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, for outputs that must not exist yet."""
     return f"{work_root(spark)}/fintally/{name}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work root and read it back.
+
+    This cuts the lineage (a lost executor replays from the stored files, not
+    from the start of the job) and fixes values that must not be computed
+    twice, such as slice numbers taken after a sampled range partitioning.
+    Unlike an eager ``checkpoint()``, the data is computed in a single pass.
+    """
+    path = run_folder(df.sparkSession, f"_stages/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
