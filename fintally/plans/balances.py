@@ -74,7 +74,6 @@ def _filled_days(statements: DataFrame, as_of: dt.date, end: dt.date) -> DataFra
     last_day = F.least(F.date_sub(_date(as_of), 1), _date(end))
     days = (statements.groupBy("account", "date")
             .agg(F.max_by("balance", F.struct("source_file", "row_no")).alias("close")))
-    start = days.select(F.min("date")).scalar()
     closes = days.where(F.col("date").isNotNull() & (F.col("date") <= last_day))
     w = Window.partitionBy("account").orderBy("date")
     gap_start = F.date_add("date", 1)
@@ -84,12 +83,17 @@ def _filled_days(statements: DataFrame, as_of: dt.date, end: dt.date) -> DataFra
         "account",
         F.explode(F.when(gap_start <= gap_end, F.sequence(gap_start, gap_end))).alias("date"),
         F.col("close").alias("carry"))
+    # one row per account; the calendar start is the smallest first date of all
+    # accounts, taken over that small table so the statements are not re-read
     firsts = (days.groupBy("account")
-              .agg(F.min(F.when(F.col("date") <= last_day, F.col("date"))).alias("first")))
+              .agg(F.min("date").alias("first_any"),
+                   F.min(F.when(F.col("date") <= last_day, F.col("date"))).alias("first"))
+              .withColumn("start", F.min("first_any").over(Window.partitionBy())))
     leading_end = F.date_sub(F.coalesce(F.col("first"), F.date_add(last_day, 1)), 1)
     gaps_before = firsts.select(
         "account",
-        F.explode(F.when(start <= leading_end, F.sequence(start, leading_end))).alias("date"),
+        F.explode(F.when(F.col("start") <= leading_end,
+                         F.sequence(F.col("start"), leading_end))).alias("date"),
         F.lit(None).cast(MONEY).alias("carry"))
     return gaps_after.unionByName(gaps_before)
 
