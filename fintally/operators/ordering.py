@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 from pyspark.sql.window import Window
 
 from fintally.sources.tables import materialize
@@ -150,6 +151,11 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order: list[Column]
     for name, (kind, _, exclusive) in specs.items():
         own, prior = F.col(f"_ex_{name}" if exclusive else f"_in_{name}"), F.col(f"_c_{name}")
         if kind == "sum":
+            dtype = joined.schema[f"_v_{name}"].dataType
+            if isinstance(dtype, DecimalType):
+                # keep the scale: two sums of this width add up without rounding
+                wide = f"decimal({min(dtype.precision + 10, 33)},{dtype.scale})"
+                own, prior = own.cast(wide), prior.cast(wide)
             value = F.when(own.isNull() & prior.isNull(), F.lit(None)).otherwise(
                 F.coalesce(prior, F.lit(0)) + F.coalesce(own, F.lit(0)))
         elif kind == "min":

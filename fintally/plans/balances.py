@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fintally.functions import fiscal_year_label
-from fintally.operators.ordering import forward_fill, sequence_number
+from fintally.operators.ordering import forward_fill, running_aggregates, sequence_number
 from fintally.plans.statements import CLEAN_STATEMENTS_CTE, accepted_statements
 from fintally.sources.tables import read_table
 
@@ -196,14 +196,16 @@ def fiscal_year_cash_flow(statements: DataFrame) -> DataFrame:
 def balance_continuity_breaks(statements: DataFrame) -> DataFrame:
     """Lines whose balance is not the previous line's balance plus credit minus debit.
 
-    Rows are compared within their own file in row_no order. A statement file
-    is a bounded unit (one export), so the per-file window stays small.
+    Rows are compared within their own file in row_no order. The previous
+    balance comes from :func:`running_aggregates` (last value, current row
+    excluded), so even one very large file is spread over many tasks.
     """
-    w = Window.partitionBy("source_file").orderBy("row_no")
-    prev = F.lag("balance").over(w)
-    return (statements
+    prev = running_aggregates(
+        statements.select("source_file", "row_no", "account", "debit", "credit", "balance"),
+        ["source_file"], [F.col("row_no").asc()], {"_prev": ("last", "balance", True)})
+    return (prev
             .select("source_file", "row_no", "account", "balance",
-                    (prev + F.col("credit") - F.col("debit")).cast(MONEY).alias("expected_balance"))
+                    (F.col("_prev") + F.col("credit") - F.col("debit")).cast(MONEY).alias("expected_balance"))
             .where(F.col("expected_balance").isNotNull()
                    & (F.col("expected_balance") != F.col("balance")))
             .select("source_file", "row_no", "account", "expected_balance", "balance"))

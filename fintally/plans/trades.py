@@ -7,10 +7,9 @@ trades, so every job states whether it counts repeated rows or one row per
 
 Plan shape. Per-symbol totals are plain aggregations (partial aggregation
 absorbs a hot symbol). Order-dependent results (buy numbering, running
-positions) avoid a single window over one symbol: numbering uses the range
-partitioned :func:`~fintally.operators.ordering.sequence_number`, and
-running sums are computed inside each (symbol, trade date) and then shifted
-by the totals of earlier days.
+positions, FIFO matching) avoid a single window over one symbol: they use
+the range partitioned :func:`~fintally.operators.ordering.sequence_number`
+and :func:`~fintally.operators.ordering.running_aggregates`.
 """
 
 from __future__ import annotations
@@ -111,38 +110,23 @@ def buy_sequence(trades: DataFrame) -> DataFrame:
 def running_positions(trades: DataFrame) -> DataFrame:
     """Running holding quantity and value per symbol after each trade.
 
-    Sums run inside each (symbol, trade_date); the totals of earlier days,
-    one row per symbol and day, are added as a carry.
+    Buys add and sells subtract. The running sums come from
+    :func:`running_aggregates`, which splits a busy symbol over many tasks.
     """
+    is_buy = F.col("trade_type") == "buy"
+    value = (F.col("quantity") * F.col("price")).cast("decimal(28,12)")
     t = (trades.where(F.col("trade_type").isin(*SIDES))
          .select("symbol", "trade_id", "source_file", "trade_date", "trade_type", "quantity",
-                 "price", "order_execution_time")
-         .withColumn("_sign", F.when(F.col("trade_type") == "buy", 1).otherwise(-1))
-         .withColumn("_dq", F.when(F.col("_sign") > 0, F.col("quantity")).otherwise(-F.col("quantity")))
-         .withColumn("_dv", F.when(F.col("_sign") > 0, F.col("quantity") * F.col("price"))
-                     .otherwise(-(F.col("quantity") * F.col("price")))))
-    day = Window.partitionBy("symbol", "trade_date").orderBy(
-        F.col("order_execution_time").asc_nulls_last(), "trade_id", "source_file"
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # partial sums are held as decimal(30,x): adding two of them stays exact
-    q_t, v_t = "decimal(30,6)", "decimal(30,12)"
-    inside = (t.withColumn("_q_in", F.coalesce(F.sum("_dq").over(day), F.lit(0)).cast(q_t))
-               .withColumn("_v_in", F.coalesce(F.sum("_dv").over(day), F.lit(0)).cast(v_t)))
-    per_day = t.groupBy("symbol", "trade_date").agg(
-        F.coalesce(F.sum("_dq"), F.lit(0)).cast(q_t).alias("_q_day"),
-        F.coalesce(F.sum("_dv"), F.lit(0)).cast(v_t).alias("_v_day"))
-    before = Window.partitionBy("symbol").orderBy(F.col("trade_date").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    carry = per_day.select(
-        F.col("symbol").alias("_c_symbol"), F.col("trade_date").alias("_c_date"),
-        F.coalesce(F.sum("_q_day").over(before), F.lit(0)).cast(q_t).alias("_q_carry"),
-        F.coalesce(F.sum("_v_day").over(before), F.lit(0)).cast(v_t).alias("_v_carry"))
-    joined = inside.join(carry, (F.col("symbol") == F.col("_c_symbol"))
-                         & F.col("trade_date").eqNullSafe(F.col("_c_date")))
-    return joined.select(
+                 "price", "order_execution_time"))
+    order = [F.col("trade_date").asc_nulls_first(), F.col("order_execution_time").asc_nulls_last(),
+             F.col("trade_id").asc_nulls_first(), F.col("source_file").asc_nulls_first()]
+    run = running_aggregates(t, ["symbol"], order, {
+        "_q": ("sum", F.when(is_buy, F.col("quantity")).otherwise(-F.col("quantity")), False),
+        "_v": ("sum", F.when(is_buy, value).otherwise(-value), False)})
+    return run.select(
         "symbol", "trade_id", "source_file", "trade_date", "trade_type", "quantity",
-        (F.col("_q_carry") + F.col("_q_in")).cast(QTY).alias("running_quantity"),
-        (F.col("_v_carry") + F.col("_v_in")).cast(VALUE).alias("running_value"))
+        F.coalesce("_q", F.lit(0)).cast(QTY).alias("running_quantity"),
+        F.coalesce("_v", F.lit(0)).cast(VALUE).alias("running_value"))
 
 
 def first_trade_day(trades: DataFrame) -> DataFrame:
