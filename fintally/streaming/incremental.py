@@ -40,16 +40,58 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> Da
         return spark.createDataFrame([], schema)
 
 
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    return (rows.groupBy(*keys)
+            .agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("v"))
+            .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values], F.col("v.batch_id").alias("batch_id")))
+
+
+def _compaction(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot of an upsert log and the last batch it covers."""
+    try:
+        marks = spark.read.parquet(f"{path.rstrip('/')}/_compacted")
+    except AnalysisException:
+        return None, -1
+    upto = marks.select(F.max("upto")).first()[0]
+    return marks.where(F.col("upto") == upto).drop("upto"), upto
+
+
 def read_upserted(spark: SparkSession, path: str, keys: list[str], schema: StructType | str) -> DataFrame:
-    """Latest row per key across all upsert batches."""
+    """Latest row per key: the newest compacted snapshot plus the batches after it.
+
+    Batch folders are partitions (``batch_id=N``), so the batches already
+    covered by a compaction are pruned from the read.
+    """
+    base, upto = _compaction(spark, path)
     try:
-        all_rows = spark.read.parquet(path)
+        batches = spark.read.parquet(path).where(F.col("batch_id") > upto)
     except AnalysisException:
+        batches = None
+    if batches is None and base is None:
         return spark.createDataFrame([], schema)
-    values = [c for c in all_rows.columns if c not in keys and c != "batch_id"]
-    return (all_rows.groupBy(*keys)
-            .agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-            .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]))
+    rows = batches if base is None else (base if batches is None else base.unionByName(batches))
+    return _latest_per_key(rows, keys).drop("batch_id")
+
+
+def compact_upserts(spark: SparkSession, path: str, keys: list[str]) -> int:
+    """Fold an upsert log into one snapshot so later reads skip the old batches.
+
+    The snapshot is written next to the batches under ``_compacted/upto=N``;
+    nothing is deleted, so a reader that started earlier still finds its
+    files. Returns the last batch id covered.
+    """
+    base, upto = _compaction(spark, path)
+    all_batches = spark.read.parquet(path)
+    newest = all_batches.select(F.max("batch_id")).first()[0]
+    if newest is None or newest <= upto:
+        return upto
+    rows = all_batches.where((F.col("batch_id") > upto) & (F.col("batch_id") <= newest))
+    if base is not None:
+        rows = base.unionByName(rows)
+    (_latest_per_key(rows, keys).write.mode("overwrite")
+     .parquet(f"{path.rstrip('/')}/_compacted/upto={newest}"))
+    return newest
 
 
 def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,

@@ -104,8 +104,17 @@ def test_stream_restart_counts_each_row_once(spark):
                                              f"{root}/ckpt")
     # running again with nothing new changes nothing
     incremental.stream_chargepoint_stats(spark, f"{root}/landing", wave1.schema, f"{root}/out", f"{root}/ckpt")
+    want = {"C1": (1.67, 2.0), "C2": (0.13, 0.13), "C3": (None, None)}
     got = {r[0]: (r[1], r[2]) for r in incremental.read_chargepoint_stats(spark, f"{root}/out").collect()}
-    assert got == {"C1": (1.67, 2.0), "C2": (0.13, 0.13), "C3": (None, None)}
+    assert got == want
+    # compacting the upsert log keeps the result, and later batches still apply
+    incremental.compact_upserts(spark, f"{root}/out", ["chargepoint_id"])
+    got = {r[0]: (r[1], r[2]) for r in incremental.read_chargepoint_stats(spark, f"{root}/out").collect()}
+    assert got == want
+    spark.createDataFrame([("C3", 4.0)], schema).write.mode("append").parquet(f"{root}/landing")
+    incremental.stream_chargepoint_stats(spark, f"{root}/landing", wave1.schema, f"{root}/out", f"{root}/ckpt")
+    got = {r[0]: (r[1], r[2]) for r in incremental.read_chargepoint_stats(spark, f"{root}/out").collect()}
+    assert got == {**want, "C3": (4.0, 4.0)}
 
 
 def test_numbering_independent_of_slices(spark):
