@@ -1,6 +1,6 @@
 """Calendars and gap-free balance histories from cleaned statements.
 
-The reference behaviour is a day calendar left-joined to each account's
+The straightforward formulation is a day calendar left-joined to each account's
 transactions, with the balance carried forward over empty days. Done
 literally, that means one window over all rows of an account, and one busy
 account ends up in a single task. Here the history is assembled from two
