@@ -27,8 +27,10 @@ from fintally.sources.tables import materialize
 _ROW_BITS = 33
 
 
-def _default_pieces(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _range_slices(df: DataFrame, keys: list[Column], pieces: int | None) -> DataFrame:
+    """Range-partition on ``keys``; with no fixed count, adaptive execution sizes
+    the slices (it only merges neighbouring ranges, so slice order is kept)."""
+    return df.repartitionByRange(pieces, *keys) if pieces else df.repartitionByRange(*keys)
 
 
 def sequence_number(df: DataFrame, order: list[Column], group_cols: list[str] | None = None,
@@ -45,9 +47,8 @@ def sequence_number(df: DataFrame, order: list[Column], group_cols: list[str] |
     the lineage a lost executor would otherwise have to replay.
     """
     group_cols = group_cols or []
-    n = pieces or _default_pieces(df)
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    ranged = (df.repartitionByRange(n, *keys)
+    ranged = (_range_slices(df, keys, pieces)
               .sortWithinPartitions(*keys)
               .withColumn("_piece", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
@@ -110,12 +111,10 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order: list[Column]
     rows) are carried in. A hot group is thus spread over many tasks.
     """
     group_cols = group_cols or []
-    n = pieces or _default_pieces(df)
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     values = {f"_v_{name}": (F.col(v) if isinstance(v, str) else v)
               for name, (_, v, _) in specs.items()}
-    ranged = (df.select("*", *[v.alias(k) for k, v in values.items()])
-              .repartitionByRange(n, *keys)
+    ranged = (_range_slices(df.select("*", *[v.alias(k) for k, v in values.items()]), keys, pieces)
               .sortWithinPartitions(*keys)
               .withColumn("_piece", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
