@@ -172,6 +172,58 @@ def lenient_date_column(lines: DataFrame) -> DataFrame:
                     dmy_slash_date(blank_to_null("date")).alias("parsed_date")))
 
 
+# Header names of the raw statement exports for each raw cell.
+EXPORT_HEADERS = {"date": "Date", "description": "Description", "debit": "Debit",
+                  "credit": "Credit", "balance": "Balance", "ref_no": "Ref No"}
+REQUIRED_CELLS = ["date", "description", "debit", "credit", "balance"]
+
+
+def scan_statement_folders(spark: SparkSession, root: str, relative_to: str | None = None,
+                           exclude_folders: tuple[str, ...] = ("backup",)) -> DataFrame:
+    """Read every account folder of CSV exports under ``root`` into raw lines.
+
+    Columns are picked by each file's own header, so exports with another
+    column order or extra columns read correctly. Returns the raw line layout
+    (source_file, row_no, account and the text cells) plus ``missing_columns``.
+    """
+    from fintally.sources.csv_files import read_csv_by_header
+
+    raw = read_csv_by_header(spark, root, list(EXPORT_HEADERS.values()),
+                             exclude_folders=exclude_folders, relative_to=relative_to)
+    return raw.select("source_file", "row_no", "account",
+                      *[F.col(f"`{h}`").alias(c) for c, h in EXPORT_HEADERS.items()],
+                      "missing_columns")
+
+
+def consolidate_statement_folders(spark: SparkSession, root: str, output_root: str,
+                                  run_date: dt.date, relative_to: str | None = None) -> DataFrame:
+    """Consolidate raw export folders: scan, reject, clean and publish.
+
+    A file whose header lacks a required column is rejected whole, like a
+    file with a bad cell. Writes ``file_report`` (with the missing columns),
+    ``unknown_lines`` and the accepted rows as the snapshot of ``run_date``;
+    returns the stored snapshot rows.
+    """
+    raw = scan_statement_folders(spark, root, relative_to)
+    required = F.array(*[F.lit(EXPORT_HEADERS[c]) for c in REQUIRED_CELLS])
+    lacking = F.size(F.array_intersect("missing_columns", required)) > 0
+    complete = raw.where(~lacking).drop("missing_columns")
+    incomplete = (raw.where(lacking)
+                  .groupBy("account", "source_file")
+                  .agg(F.count(F.lit(1)).alias("lines"), F.first("missing_columns").alias("missing_columns")))
+    per_file = raw.groupBy("source_file").agg(F.first("missing_columns").alias("missing_columns"))
+    report = (statement_file_report(complete).join(per_file, "source_file", "left")
+              .unionByName(incomplete.select(
+                  "account", "source_file", "lines",
+                  *[F.lit(None).cast("bigint").alias(c) for c in
+                    ("bad_date_cells", "bad_amount_cells", "zeroed_cells", "sign_dropped_cells")],
+                  F.lit(False).alias("accepted"), "missing_columns")))
+    write_parquet(report.where(is_known_account()), f"{output_root}/file_report", mode="overwrite")
+    write_parquet(unknown_account_lines(complete), f"{output_root}/unknown_lines", mode="overwrite")
+    return write_snapshot(accepted_statements(complete), f"{output_root}/snapshots",
+                          run_date).select(*CLEAN_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of input tables
 

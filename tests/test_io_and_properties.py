@@ -158,3 +158,33 @@ def test_plans_stay_in_the_jvm(spark, sf_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_consolidate_statement_folders(spark):
+    import datetime as dt
+    root = tempfile.mkdtemp()
+    # made-up exports: a good slash-dialect file, a dash-dialect file with its
+    # columns reordered, a file without a Balance column and a backup copy
+    for d in ("KBX-1", "RVL-2", "KBX-3", "backup"):
+        os.makedirs(f"{root}/statements/{d}")
+    with open(f"{root}/statements/KBX-1/a.csv", "w") as f:
+        f.write("Date,Description,Debit,Credit,Balance,Ref No\n30/03/24,Salary,,1000.00,1000.00,R1\n"
+                "1/4/95,Rent,400,,-20,\n")
+    with open(f"{root}/statements/RVL-2/b.csv", "w") as f:
+        f.write("Balance,Date,Credit,Debit,Description\n250,05-Apr-24,250,-,Pay\n200,6-APR-24,-,-50,Fee\n")
+    with open(f"{root}/statements/KBX-3/c.csv", "w") as f:
+        f.write("Date,Description,Debit,Credit\n01/01/24,x,1,\n")
+    with open(f"{root}/statements/backup/d.csv", "w") as f:
+        f.write("Date,Description,Debit,Credit,Balance\n01/01/24,x,1,,1\n")
+    out = f"{root}/out"
+    got = statements.consolidate_statement_folders(spark, f"{root}/statements", out, dt.date(2024, 5, 1),
+                                                   relative_to=root)
+    rows = sorted((r.source_file, r.row_no, str(r.date), float(r.debit), float(r.credit), float(r.balance))
+                  for r in got.collect())
+    assert rows == [("statements/KBX-1/a.csv", 1, "2024-03-30", 0.0, 1000.0, 1000.0),
+                    ("statements/KBX-1/a.csv", 2, "1995-04-01", 400.0, 0.0, -20.0),
+                    ("statements/RVL-2/b.csv", 1, "2024-04-05", 0.0, 250.0, 250.0),
+                    ("statements/RVL-2/b.csv", 2, "2024-04-06", 50.0, 0.0, 200.0)]
+    report = {r.source_file: (r.accepted, r.missing_columns) for r in spark.read.parquet(f"{out}/file_report").collect()}
+    assert report["statements/KBX-3/c.csv"] == (False, ["Balance", "Ref No"])
+    assert report["statements/RVL-2/b.csv"] == (True, ["Ref No"])
