@@ -74,3 +74,69 @@ def test_rollup_handles_loops(spark):
     assert got[1] == (0, 2) and got[2] == (1, 1) and got[3] == (2, 0)
     assert got[4][0] is None and got[5][0] is None and got[6][0] is None
     assert got[6][1] == 0
+
+
+def test_trend_matches_least_squares(spark, sf_dir, duck):
+    """Brute force: monthly sales per line from SQL, then ordinary least squares in Python."""
+    monthly = duck.execute("""
+        SELECT p.productLine, year(h.orderDate) AS y, month(h.orderDate) AS m,
+               SUM(d.quantityOrdered * d.priceEach)::DOUBLE AS sales
+        FROM order_headers h JOIN order_details d ON d.orderNumber = h.orderNumber
+        JOIN products p ON p.productCode = d.productCode
+        GROUP BY 1, 2, 3 HAVING SUM(d.quantityOrdered * d.priceEach) IS NOT NULL""").fetchall()
+    points = {}
+    for line, y, m, sales in monthly:
+        points.setdefault(line, []).append((12 * (y - 2019) + m - 1, sales))
+    lines = {r[0] for r in duck.execute("SELECT DISTINCT productLine FROM products").fetchall()}
+    got = {r.product_line: r for r in S.product_line_sales_trend_job(spark, sf_dir).collect()}
+    assert set(got) == lines
+    for line in lines:
+        pts = points.get(line, [])
+        assert got[line].months == len(pts)
+        if len({t for t, _ in pts}) < 2:
+            assert got[line].slope is None
+            continue
+        n = len(pts)
+        mt = sum(t for t, _ in pts) / n
+        my = sum(v for _, v in pts) / n
+        sxx = sum((t - mt) ** 2 for t, _ in pts)
+        sxy = sum((t - mt) * (v - my) for t, v in pts)
+        syy = sum((v - my) ** 2 for _, v in pts)
+        slope = sxy / sxx
+        assert got[line].slope == pytest.approx(slope, rel=1e-6)
+        assert got[line].intercept == pytest.approx(my - slope * mt, rel=1e-6, abs=1e-6)
+        if syy == 0:
+            assert got[line].r2 is None
+        else:
+            assert got[line].r2 == pytest.approx(sxy * sxy / (sxx * syy), rel=1e-6)
+
+
+def test_rollup_matches_chain_walk(spark, sf_dir, duck):
+    """Brute force: walk every employee's reportsTo chain in Python."""
+    emp = dict(duck.execute("SELECT employeeNumber, reportsTo FROM employees").fetchall())
+    direct = dict(duck.execute("""
+        SELECT c.salesRepEmployeeNumber, SUM(d.quantityOrdered * d.priceEach)
+        FROM order_headers h JOIN order_details d ON d.orderNumber = h.orderNumber
+        JOIN customers c ON c.customerNumber = h.customerNumber
+        GROUP BY 1""").fetchall())
+    ancestors = {}
+    for e in emp:
+        seen, cur, looped = [], emp[e], False
+        while cur is not None and cur in emp:
+            if cur in seen or cur == e:
+                looped = True
+                if cur not in seen:
+                    seen.append(cur)
+                break
+            seen.append(cur)
+            cur = emp[cur]
+        ancestors[e] = (seen, looped)
+    got = {r.employee_number: r for r in S.manager_sales_rollup_job(spark, sf_dir).collect()}
+    assert set(got) == set(emp)
+    for e, (anc, looped) in ancestors.items():
+        team = [x for x in emp if x != e and e in ancestors[x][0]]
+        assert got[e].team_size == len(team)
+        want_sales = (direct.get(e) or 0) + sum(direct.get(x) or 0 for x in team)
+        assert float(got[e].team_sales) == pytest.approx(float(want_sales))
+        if not looped:
+            assert got[e].depth == len(anc)
