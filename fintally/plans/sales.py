@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fintally.functions import full_name
 from fintally.sinks.files import (read_delimited, refresh_partitions, write_delimited,

@@ -18,7 +18,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fintally.functions import fiscal_year_label
 from fintally.operators.ordering import running_aggregates, sequence_number
