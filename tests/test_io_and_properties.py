@@ -188,3 +188,29 @@ def test_consolidate_statement_folders(spark):
     report = {r.source_file: (r.accepted, r.missing_columns) for r in spark.read.parquet(f"{out}/file_report").collect()}
     assert report["statements/KBX-3/c.csv"] == (False, ["Balance", "Ref No"])
     assert report["statements/RVL-2/b.csv"] == (True, ["Ref No"])
+
+
+def test_statement_ingest_survives_failure_mid_batch(spark, sf_dir, monkeypatch):
+    lines = spark.read.parquet(f"{sf_dir}/statement_lines.parquet")
+    root = tempfile.mkdtemp()
+    lines.repartition(4, "source_file").write.parquet(f"{root}/landing")
+    real_write = incremental.write_batch
+    calls = {"n": 0}
+
+    def failing_write(batch, batch_id, path):
+        real_write(batch, batch_id, path)
+        calls["n"] += 1
+        if calls["n"] == 3:  # after the statements of the second batch, before its report
+            raise RuntimeError("simulated executor loss")
+
+    monkeypatch.setattr(incremental, "write_batch", failing_write)
+    with pytest.raises(Exception):
+        incremental.ingest_statement_files(spark, f"{root}/landing", lines.schema, f"{root}/out",
+                                           f"{root}/ckpt", files_per_batch=1)
+    monkeypatch.setattr(incremental, "write_batch", real_write)
+    incremental.ingest_statement_files(spark, f"{root}/landing", lines.schema, f"{root}/out",
+                                       f"{root}/ckpt", files_per_batch=1)
+    got = rows_of(incremental.read_ingested_statements(spark, f"{root}/out"))
+    assert got == rows_of(statements.accepted_statements(lines))
+    report = spark.read.parquet(f"{root}/out/file_report")
+    assert report.count() == report.select("source_file").distinct().count()
