@@ -34,7 +34,8 @@ def _range_slices(df: DataFrame, keys: list[Column], pieces: int | None) -> Data
 
 
 def sequence_number(df: DataFrame, order: list[Column], group_cols: list[str] | None = None,
-                    out_col: str = "rn", pieces: int | None = None) -> DataFrame:
+                    out_col: str = "rn", pieces: int | None = None,
+                    stage_input: bool = False) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` (within each group if given).
 
     Rows are range-partitioned on (group, order) into ``pieces`` slices and
@@ -44,11 +45,14 @@ def sequence_number(df: DataFrame, order: list[Column], group_cols: list[str] |
     ``order`` must be a total order for the numbering to be reproducible;
     fully identical rows may tie and then take consecutive numbers. The
     sliced rows are stored once in the shared work folder, which also cuts
-    the lineage a lost executor would otherwise have to replay.
+    the lineage a lost executor would otherwise have to replay. Range
+    partitioning samples its input before shuffling it, so an input that is
+    costly to compute can be stored first with ``stage_input``.
     """
     group_cols = group_cols or []
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    ranged = (_range_slices(df, keys, pieces)
+    source = materialize(df, "sequence_input") if stage_input else df
+    ranged = (_range_slices(source, keys, pieces)
               .sortWithinPartitions(*keys)
               .withColumn("_piece", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
@@ -100,7 +104,7 @@ def forward_fill(df: DataFrame, value_col: str, group_cols: list[str], bucket_co
 
 def running_aggregates(df: DataFrame, group_cols: list[str], order: list[Column],
                        specs: dict[str, tuple[str, Column | str, bool]],
-                       pieces: int | None = None) -> DataFrame:
+                       pieces: int | None = None, stage_input: bool = False) -> DataFrame:
     """Running sum, min or last non-NULL value per group in ``order``, skew-safe.
 
     ``specs`` maps an output column to (kind, value, exclusive) with kind one
@@ -109,12 +113,17 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order: list[Column]
     checkpointed; each slice computes its own running values, and the totals
     of earlier slices of the same group (a table of at most slices x groups
     rows) are carried in. A hot group is thus spread over many tasks.
+    ``stage_input`` stores a costly input once before it is sampled and
+    shuffled.
     """
     group_cols = group_cols or []
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     values = {f"_v_{name}": (F.col(v) if isinstance(v, str) else v)
               for name, (_, v, _) in specs.items()}
-    ranged = (_range_slices(df.select("*", *[v.alias(k) for k, v in values.items()]), keys, pieces)
+    source = df.select("*", *[v.alias(k) for k, v in values.items()])
+    if stage_input:
+        source = materialize(source, "running_input")
+    ranged = (_range_slices(source, keys, pieces)
               .sortWithinPartitions(*keys)
               .withColumn("_piece", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))

@@ -168,7 +168,8 @@ def statement_row_numbers(statements: DataFrame) -> DataFrame:
     """Number all rows 1..n by date (NULL first), source_file, row_no, without
     moving them through a single partition."""
     order = [F.col("date").asc_nulls_first(), F.col("source_file").asc(), F.col("row_no").asc()]
-    return sequence_number(statements.select("source_file", "row_no", "account", "date"), order)
+    return sequence_number(statements.select("source_file", "row_no", "account", "date"), order,
+                           stage_input=True)
 
 
 def monthly_cash_flow(statements: DataFrame) -> DataFrame:
@@ -202,7 +203,8 @@ def balance_continuity_breaks(statements: DataFrame) -> DataFrame:
     """
     prev = running_aggregates(
         statements.select("source_file", "row_no", "account", "debit", "credit", "balance"),
-        ["source_file"], [F.col("row_no").asc()], {"_prev": ("last", "balance", True)})
+        ["source_file"], [F.col("row_no").asc()], {"_prev": ("last", "balance", True)},
+        stage_input=True)
     return (prev
             .select("source_file", "row_no", "account", "balance",
                     (F.col("_prev") + F.col("credit") - F.col("debit")).cast(MONEY).alias("expected_balance"))
