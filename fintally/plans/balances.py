@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 from fintally.functions import fiscal_year_label
 from fintally.operators.ordering import forward_fill, running_aggregates, sequence_number
 from fintally.plans.statements import CLEAN_STATEMENTS_CTE, accepted_statements
-from fintally.sources.tables import read_table
+from fintally.sources.tables import materialize, read_table
 
 MONEY = "decimal(18,2)"
 CALENDAR_END = dt.date(2030, 12, 31)
@@ -221,6 +221,11 @@ def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_statements(read_table(spark, data_dir, "statement_lines"))
 
 
+def _staged_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned statements stored once, for jobs that read them in several branches."""
+    return materialize(_statements(spark, data_dir).select(*LEDGER_COLUMNS), "statements")
+
+
 def calendar_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar_dimension(_statements(spark, data_dir))
 
@@ -230,27 +235,27 @@ def calendar_new_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_densify_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar_densify(_statements(spark, data_dir))
+    return calendar_densify(_staged_statements(spark, data_dir))
 
 
 def balance_forward_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return balance_forward_fill(calendar_densify(_statements(spark, data_dir)))
+    return balance_forward_fill(calendar_densify(_staged_statements(spark, data_dir)))
 
 
 def daily_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ledger as the temporary view ``daily_ledger`` and query it."""
-    daily_ledger(_statements(spark, data_dir)).createOrReplaceTempView("daily_ledger")
+    daily_ledger(_staged_statements(spark, data_dir)).createOrReplaceTempView("daily_ledger")
     return spark.sql("SELECT account, date, source_file, row_no, debit, credit, balance FROM daily_ledger")
 
 
 def daily_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the balance view ``daily_balance`` next to the ledger view and query it."""
-    daily_balance(daily_ledger(_statements(spark, data_dir))).createOrReplaceTempView("daily_balance")
+    daily_balance(daily_ledger(_staged_statements(spark, data_dir))).createOrReplaceTempView("daily_balance")
     return spark.sql("SELECT account, date, source_file, row_no, balance FROM daily_balance")
 
 
 def latest_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_balances(daily_ledger(_statements(spark, data_dir)))
+    return latest_balances(daily_ledger(_staged_statements(spark, data_dir)))
 
 
 def earliest_statement_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
