@@ -26,7 +26,7 @@ from fintally.functions import (blank_to_null, dmy_month_name_date, dmy_slash_da
                                 dmy_slash_shape_ok, is_numeral)
 from fintally.operators.quality import missing_cell_counts, reject_files
 from fintally.sinks.files import write_parquet, write_snapshot
-from fintally.sources.tables import job_folder, read_table
+from fintally.sources.tables import job_folder, materialize, read_table
 
 MONEY = "decimal(18,2)"
 
@@ -107,13 +107,18 @@ def judge_lines(lines: DataFrame) -> DataFrame:
          ).alias("sign_dropped_cells"))
 
 
-def accepted_statements(lines: DataFrame, prefix: str | None = None) -> DataFrame:
-    """Cleaned lines of every accepted file (optionally of one bank only)."""
-    judged = judge_lines(lines if prefix is None else lines.where(F.col("account").startswith(prefix)))
+def accepted_from_judged(judged: DataFrame) -> DataFrame:
+    """Cleaned lines of every file without a rejecting cell, from judged lines."""
     bad = (F.col("bad_date_cells") + F.col("bad_amount_cells")) > 0
     return reject_files(judged, bad).select(*CLEAN_COLUMNS)
 
 
+def accepted_statements(lines: DataFrame, prefix: str | None = None) -> DataFrame:
+    """Cleaned lines of every accepted file (optionally of one bank only)."""
+    return accepted_from_judged(
+        judge_lines(lines if prefix is None else lines.where(F.col("account").startswith(prefix))))
+
+
 def statement_slash_dialect(lines: DataFrame) -> DataFrame:
     return accepted_statements(lines, SLASH_PREFIX)
 
@@ -128,7 +133,12 @@ def statement_comma_dialect(lines: DataFrame) -> DataFrame:
 
 def statement_file_report(lines: DataFrame) -> DataFrame:
     """Per known-bank file: lines, bad cells by kind and whether it is accepted."""
-    return (judge_lines(lines)
+    return file_report_from_judged(judge_lines(lines))
+
+
+def file_report_from_judged(judged: DataFrame) -> DataFrame:
+    """The per-file report from judged lines."""
+    return (judged
             .groupBy("account", "source_file")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum("bad_date_cells").cast("bigint").alias("bad_date_cells"),
@@ -212,7 +222,8 @@ def consolidate_statement_folders(spark: SparkSession, root: str, output_root: s
                   .groupBy("account", "source_file")
                   .agg(F.count(F.lit(1)).alias("lines"), F.first("missing_columns").alias("missing_columns")))
     per_file = raw.groupBy("source_file").agg(F.first("missing_columns").alias("missing_columns"))
-    report = (statement_file_report(complete).join(per_file, "source_file", "left")
+    judged = materialize(judge_lines(complete), "judged_statements")
+    report = (file_report_from_judged(judged).join(per_file, "source_file", "left")
               .unionByName(incomplete.select(
                   "account", "source_file", "lines",
                   *[F.lit(None).cast("bigint").alias(c) for c in
@@ -220,7 +231,7 @@ def consolidate_statement_folders(spark: SparkSession, root: str, output_root: s
                   F.lit(False).alias("accepted"), "missing_columns")))
     write_parquet(report.where(is_known_account()), f"{output_root}/file_report", mode="overwrite")
     write_parquet(unknown_account_lines(complete), f"{output_root}/unknown_lines", mode="overwrite")
-    return write_snapshot(accepted_statements(complete), f"{output_root}/snapshots",
+    return write_snapshot(accepted_from_judged(judged), f"{output_root}/snapshots",
                           run_date).select(*CLEAN_COLUMNS)
 
 
@@ -241,9 +252,11 @@ def consolidate_statements_job(spark: SparkSession, data_dir: str,
     """
     lines = _lines(spark, data_dir)
     root = job_folder(spark, "consolidate_statements")
-    write_parquet(statement_file_report(lines), f"{root}/file_report", mode="overwrite")
+    # every line is judged once; the report and the accepted rows both read the stored result
+    judged = materialize(judge_lines(lines), "judged_statements")
+    write_parquet(file_report_from_judged(judged), f"{root}/file_report", mode="overwrite")
     write_parquet(unknown_account_lines(lines), f"{root}/unknown_lines", mode="overwrite")
-    return write_snapshot(accepted_statements(lines), f"{root}/snapshots",
+    return write_snapshot(accepted_from_judged(judged), f"{root}/snapshots",
                           run_date or dt.date.today()).select(*CLEAN_COLUMNS)
 
 
