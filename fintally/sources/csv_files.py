@@ -96,6 +96,7 @@ def read_csv_by_header(spark: SparkSession, root: str, columns: list[str], glob:
     rows = (rows.withColumn("source_file", F.regexp_replace(
                 F.regexp_replace(plain_path, "//+", "/"), "^" + re.escape(base), ""))
             .withColumn("account", F.regexp_extract("_path", r"/([^/]+)/[^/]+$", 1)))
+    # parsing the files is the costly part; store the parsed rows once before numbering
     numbered = sequence_number(rows, [F.col("_block").asc(), F.col("_pos").asc()], ["source_file"],
-                               "row_no")
+                               "row_no", stage_input=True)
     return numbered.select("source_file", "row_no", "account", *columns, "missing_columns")
