@@ -3,14 +3,13 @@
 Spark's CSV reader matches the columns of many files by position, using the
 header of one file for all. Exports from different periods or banks may
 order their columns differently or add extras, and a positional read would
-silently swap values. This reader:
-
-1. finds every file's header line with one scan of the files' first lines,
-2. groups the files by distinct header (a handful of layouts, listed on the
-   driver like any file listing), and
-3. reads each group with its own header and selects the wanted columns by
-   name, so order and extra columns no longer matter. A wanted column the
-   file lacks comes back NULL and is flagged in ``missing_columns``.
+silently swap values. This reader makes one headerless pass over all files,
+keeping every record's cells as an array together with its file and
+position, and stores that once. Each file's first record is its header (one
+small row per file); every other record takes its values by header name, so
+column order and extra columns no longer matter. A wanted column that a file
+lacks comes back NULL and is listed in ``missing_columns``. No file list
+passes through the driver.
 
 Each row gets ``source_file`` (relative to ``relative_to``), the folder name
 as ``account`` and its 1-based ``row_no`` within the file, numbered with the
@@ -19,21 +18,22 @@ skew-safe :func:`~fintally.operators.ordering.sequence_number`.
 
 from __future__ import annotations
 
-import csv
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.operators.ordering import sequence_number
+from fintally.sources.tables import materialize
 
 CSV_READ_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
 }
 
 
@@ -41,62 +41,46 @@ def _plain(path: str) -> str:
     return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "/", path).replace("//", "/").rstrip("/")
 
 
-def file_headers(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """One row per file under ``root`` with its first line (the header)."""
-    lines = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-             .text(root)
-             .select("value", F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("pos")))
-    return (lines.where(F.col("block") == 0)
-            .groupBy("path").agg(F.min_by("value", "pos").alias("header")))
-
-
 def read_csv_by_header(spark: SparkSession, root: str, columns: list[str], glob: str = "*.csv",
-                       exclude_folders: tuple[str, ...] = (), relative_to: str | None = None) -> DataFrame:
+                       exclude_folders: tuple[str, ...] = (), relative_to: str | None = None,
+                       max_columns: int = 64) -> DataFrame:
     """Read every CSV file under ``root`` picking ``columns`` by each file's header.
 
     Returns ``source_file``, ``row_no``, ``account``, the wanted columns as
     text and ``missing_columns`` (wanted names absent from that file's header).
-    Files inside a folder named in ``exclude_folders`` are skipped.
+    Files inside a folder named in ``exclude_folders`` are skipped. Files may
+    have up to ``max_columns`` columns.
     """
     base = _plain(relative_to or root) + "/"
-    headers = file_headers(spark, root, glob)
+    schema = ", ".join(f"`_c{i}` string" for i in range(max_columns))
+    records = (spark.read.options(**CSV_READ_OPTIONS).option("pathGlobFilter", glob)
+               .option("recursiveFileLookup", "true").schema(schema).csv(root)
+               .select(F.col("_metadata.file_path").alias("_path"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_pos"),
+                       F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_cells")))
     for folder in exclude_folders:
-        headers = headers.where(~F.col("path").contains(f"/{folder}/"))
-    layouts: dict[str, list[str]] = {}
-    for r in headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect():
-        layouts[r["header"]] = r["paths"]
-
-    parts = []
-    for header, paths in layouts.items():
-        names = next(csv.reader([header]))
-        schema = ", ".join(f"`_c{i}` string" for i in range(len(names)))
-        df = (spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "true")
-              .schema(schema).csv(paths)
-              .withColumn("_path", F.col("_metadata.file_path"))
-              .withColumn("_block", F.col("_metadata.file_block_start"))
-              .withColumn("_pos", F.monotonically_increasing_id()))
-        picked = []
-        for c in columns:
-            picked.append(F.col(f"_c{names.index(c)}").alias(c) if c in names
-                          else F.lit(None).cast("string").alias(c))
-        missing = [c for c in columns if c not in names]
-        parts.append(df.select("_path", "_block", "_pos", *picked,
-                               F.array(*[F.lit(m) for m in missing]).cast("array<string>")
-                               .alias("missing_columns")))
-    if not parts:
-        return spark.createDataFrame([], ", ".join(
-            ["source_file string", "row_no bigint", "account string"]
-            + [f"`{c}` string" for c in columns] + ["missing_columns array<string>"]))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    plain_path = F.regexp_replace("_path", r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "/")
-    rows = (rows.withColumn("source_file", F.regexp_replace(
-                F.regexp_replace(plain_path, "//+", "/"), "^" + re.escape(base), ""))
-            .withColumn("account", F.regexp_extract("_path", r"/([^/]+)/[^/]+$", 1)))
-    # parsing the files is the costly part; store the parsed rows once before numbering
+        records = records.where(~F.col("_path").contains(f"/{folder}/"))
+    # positions are taken during the scan, so the scan is stored once and both
+    # the header table and the records below read the same numbering
+    records = materialize(records, "csv_records")
+    first = F.struct("_block", "_pos")
+    headers = (records.groupBy("_path")
+               .agg(F.min(first).alias("_first"), F.min_by("_cells", first).alias("_header"))
+               .select(F.col("_path").alias("_h_path"), "_first", "_header"))
+    rows = (records.join(headers, F.col("_path") == F.col("_h_path"))
+            .where(first != F.col("_first")))
+    picked = [F.get("_cells", (F.array_position("_header", F.lit(c)) - 1).cast("int")).alias(c)
+              for c in columns]
+    wanted = F.array(*[F.lit(c) for c in columns])
+    plain_path = F.regexp_replace(F.regexp_replace("_path", r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "/"),
+                                  "//+", "/")
+    rows = rows.select(
+        F.regexp_replace(plain_path, "^" + re.escape(base), "").alias("source_file"),
+        F.regexp_extract("_path", r"/([^/]+)/[^/]+$", 1).alias("account"),
+        "_block", "_pos", *picked,
+        # the header array is padded with NULLs, so test membership by position
+        F.filter(wanted, lambda c: F.array_position("_header", c) == 0).alias("missing_columns"))
     numbered = sequence_number(rows, [F.col("_block").asc(), F.col("_pos").asc()], ["source_file"],
-                               "row_no", stage_input=True)
+                               "row_no")
     return numbered.select("source_file", "row_no", "account", *columns, "missing_columns")
