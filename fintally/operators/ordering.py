@@ -109,7 +109,8 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order: list[Column]
 
     ``specs`` maps an output column to (kind, value, exclusive) with kind one
     of 'sum', 'min' or 'last'; an exclusive aggregate leaves the current row
-    out. Rows are range-partitioned on (group, order) into balanced slices and
+    out. Kind 'min_of_sum' takes (value, mask) and gives, for each row, the
+    smallest running sum of ``value`` seen at a row where ``mask`` holds. Rows are range-partitioned on (group, order) into balanced slices and
     checkpointed; each slice computes its own running values, and the totals
     of earlier slices of the same group (a table of at most slices x groups
     rows) are carried in. A hot group is thus spread over many tasks.
@@ -118,8 +119,12 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order: list[Column]
     """
     group_cols = group_cols or []
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    values = {f"_v_{name}": (F.col(v) if isinstance(v, str) else v)
-              for name, (_, v, _) in specs.items()}
+    values = {}
+    for name, (kind, v, _) in specs.items():
+        if kind == "min_of_sum":
+            v, mask = v
+            values[f"_m_{name}"] = F.col(mask) if isinstance(mask, str) else mask
+        values[f"_v_{name}"] = F.col(v) if isinstance(v, str) else v
     source = df.select("*", *[v.alias(k) for k, v in values.items()])
     if stage_input:
         source = materialize(source, "running_input")
@@ -142,16 +147,36 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order: list[Column]
     within = ranged
     for name, (kind, _, exclusive) in specs.items():
         v = F.col(f"_v_{name}")
+        if kind == "min_of_sum":
+            # running sum inside the slice, then its running minimum over masked rows
+            within = within.withColumn(f"_s_{name}", F.sum(v).over(incl))
+            masked = F.when(F.col(f"_m_{name}"), F.col(f"_s_{name}"))
+            within = within.withColumn(f"_in_{name}", F.min(masked).over(incl))
+            if exclusive:
+                within = within.withColumn(f"_ex_{name}", F.min(masked).over(excl))
+            continue
         within = within.withColumn(f"_in_{name}", agg(kind, v, incl))
         if exclusive:
             within = within.withColumn(f"_ex_{name}", agg(kind, v, excl))
-    per_piece = within.groupBy(*group_cols, "_piece").agg(
-        *[F.max_by(f"_in_{name}", "_pos").alias(f"_t_{name}") for name in specs])
+    summaries = []
+    for name, (kind, _, _) in specs.items():
+        summaries.append(F.max_by(f"_in_{name}", "_pos").alias(f"_t_{name}"))
+        if kind == "min_of_sum":
+            summaries.append(F.max_by(f"_s_{name}", "_pos").alias(f"_ts_{name}"))
+    per_piece = within.groupBy(*group_cols, "_piece").agg(*summaries)
     before = Window.partitionBy(*group_cols).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = []
+    for name, (kind, _, _) in specs.items():
+        if kind == "min_of_sum":
+            # sum of earlier slices, then the least (earlier sum + slice minimum)
+            per_piece = per_piece.withColumn(f"_cs_{name}", F.sum(f"_ts_{name}").over(before))
+            carried += [F.col(f"_cs_{name}"),
+                        F.min(F.coalesce(F.col(f"_cs_{name}"), F.lit(0)) + F.col(f"_t_{name}"))
+                        .over(before).alias(f"_c_{name}")]
+        else:
+            carried.append(agg(kind, F.col(f"_t_{name}"), before).alias(f"_c_{name}"))
     carry = per_piece.select(
-        *[F.col(g).alias(f"_k_{g}") for g in group_cols], F.col("_piece").alias("_k_piece"),
-        *[agg(kind, F.col(f"_t_{name}"), before).alias(f"_c_{name}")
-          for name, (kind, _, _) in specs.items()])
+        *[F.col(g).alias(f"_k_{g}") for g in group_cols], F.col("_piece").alias("_k_piece"), *carried)
     cond = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in group_cols] + [
         F.col("_piece") == F.col("_k_piece")]
     joined = within.join(carry, cond, "left")
@@ -168,6 +193,9 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order: list[Column]
                 F.coalesce(prior, F.lit(0)) + F.coalesce(own, F.lit(0)))
         elif kind == "min":
             value = F.least(prior, own)
+        elif kind == "min_of_sum":
+            shift = F.coalesce(F.col(f"_cs_{name}"), F.lit(0))
+            value = F.least(prior, shift + own)
         else:
             value = F.coalesce(own, prior)
         out.append(value.alias(name))

@@ -153,10 +153,10 @@ def fifo_lot_matching(trades: DataFrame) -> DataFrame:
     starts: sorting all start points by position and carrying the latest buy
     and sell forward pairs every overlap exactly once.
 
-    Every running value is a :func:`running_aggregates` pass (range
+    The running values come from two :func:`running_aggregates` passes (range
     partitioned, so a symbol with a large share of trades spreads over many
-    tasks), and the work grows with the number of trades, never with
-    buys x sells.
+    tasks): one for B, S and the running minimum, one for the sweep. The work
+    grows with the number of trades, never with buys x sells.
     """
     t = (distinct_trades(trades)
          .where(F.col("trade_type").isin(*SIDES) & F.col("quantity").isNotNull()
@@ -169,14 +169,16 @@ def fifo_lot_matching(trades: DataFrame) -> DataFrame:
     q = F.col("quantity")
     zero = F.lit(0).cast("decimal(18,6)")
     qty = "decimal(30,6)"
+    # B - S is itself a running sum (buys add, sells subtract), so its minimum
+    # over sells comes out of the same pass as B and S
+    net = F.when(is_buy, q).otherwise(-q)
     sums = running_aggregates(t, ["symbol"], order, {
         "_b": ("sum", F.when(is_buy, q).otherwise(zero), False),
-        "_s": ("sum", F.when(~is_buy, q).otherwise(zero), False)})
+        "_s": ("sum", F.when(~is_buy, q).otherwise(zero), False),
+        "_low": ("min_of_sum", (net, ~is_buy), False),
+        "_low_before": ("min_of_sum", (net, ~is_buy), True)})
     sums = sums.withColumn("_b", F.col("_b").cast(qty)).withColumn("_s", F.col("_s").cast(qty))
-    lows = running_aggregates(sums, ["symbol"], order, {
-        "_low": ("min", F.when(~is_buy, F.col("_b") - F.col("_s")), False),
-        "_low_before": ("min", F.when(~is_buy, F.col("_b") - F.col("_s")), True)})
-    sells = (lows.where(~is_buy)
+    sells = (sums.where(~is_buy)
              .withColumn("_c", (F.col("_s") + F.least(F.lit(0), F.col("_low"))).cast(qty))
              .withColumn("_c_prev", (F.col("_s") - q + F.least(F.lit(0), F.coalesce(
                  F.col("_low_before"), F.lit(0)))).cast(qty)))

@@ -214,3 +214,21 @@ def test_statement_ingest_survives_failure_mid_batch(spark, sf_dir, monkeypatch)
     assert got == rows_of(statements.accepted_statements(lines))
     report = spark.read.parquet(f"{root}/out/file_report")
     assert report.count() == report.select("source_file").distinct().count()
+
+
+def test_min_of_running_sum_across_slices(spark):
+    from pyspark.sql.window import Window
+    df = spark.range(0, 400).select((F.col("id") % 3).alias("g"), "id",
+                                    (F.when(F.col("id") % 5 < 2, -F.col("id")).otherwise(F.col("id") % 7))
+                                    .alias("v"), (F.col("id") % 4 == 1).alias("m"))
+    order = [F.col("id").asc()]
+    got = running_aggregates(df, ["g"], order, {"lo": ("min_of_sum", ("v", "m"), False),
+                                                "lo_before": ("min_of_sum", ("v", "m"), True)}, pieces=7)
+    w = Window.partitionBy("g").orderBy("id")
+    s = F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    ref = df.withColumn("s", s)
+    want = ref.select("g", "id", "v", "m",
+                      F.min(F.when(F.col("m"), F.col("s"))).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("lo"),
+                      F.min(F.when(F.col("m"), F.col("s"))).over(w.rowsBetween(Window.unboundedPreceding, -1))
+                      .alias("lo_before"))
+    assert rows_of(got) == rows_of(want)
