@@ -134,10 +134,11 @@ def _customer_totals(headers: DataFrame, details: DataFrame, customers: DataFram
 
 def customer_payment_rows(headers: DataFrame, details: DataFrame, customers: DataFrame,
                           payments: DataFrame) -> DataFrame:
-    """The customer payment table as the original query computes it.
+    """The customer payment table in its row-per-payment-amount form.
 
-    Its join of order lines to payments repeats each customer's ordered total
-    once per payment row, grouped by payment amount. Aggregating both sides
+    One row per customer and distinct payment amount, where the ordered total
+    counts once per payment row of that amount (the shape a join of order
+    lines to payments grouped by amount produces). Aggregating both sides
     before joining gives the same numbers without multiplying rows.
     """
     per_amount = (payments.groupBy("customerNumber", "amount")
@@ -360,7 +361,7 @@ CUSTOMER_PAYMENT_SCHEMA = ("customer_number bigint, customer_name string, "
 
 
 def customer_payment_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the customer payment table as written in the original query."""
+    """Store the customer payment table, one row per customer and payment amount."""
     h, d, c, p = _load(spark, data_dir, "order_headers", "order_details", "customers", "payments")
     path = job_folder(spark, "customer_payment_rows")
     write_delimited(customer_payment_rows(h, d, c, p), path)
