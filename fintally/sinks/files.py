@@ -33,13 +33,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitioned_parquet(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
-    """Replace a Parquet table partitioned by ``partition_cols``.
+def _clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Cluster rows by partition values before a partitioned write.
 
-    Rows are first clustered by the partition columns, so each task writes
-    few partition folders and the table does not fill with small files.
+    The ``rebalance`` hint groups rows of one partition value together (few
+    files per folder) while adaptive execution splits a very large partition
+    value over several tasks and merges small ones, so one busy month never
+    becomes one huge task.
     """
-    (df.repartition(*partition_cols)
+    return df.hint("rebalance", *partition_cols)
+
+
+def write_partitioned_parquet(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+    """Replace a Parquet table partitioned by ``partition_cols``."""
+    (_clustered(df, partition_cols)
        .write.mode("overwrite")
        .partitionBy(*partition_cols)
        .parquet(path))
@@ -48,7 +55,7 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_cols: list[str
 
 def refresh_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
     """Overwrite only the partitions present in ``df``; other partitions keep their files."""
-    (df.repartition(*partition_cols)
+    (_clustered(df, partition_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
@@ -59,7 +66,7 @@ def refresh_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> D
 def write_delimited(df: DataFrame, path: str, partition_cols: list[str] | None = None,
                     header: bool = False) -> None:
     """Replace a comma-delimited text table (quoted where needed, NULL as \\N)."""
-    source = df.repartition(*partition_cols) if partition_cols else df
+    source = _clustered(df, partition_cols) if partition_cols else df
     writer = (source.write.mode("overwrite").options(**DELIMITED_OPTIONS)
               .option("header", str(header).lower()))
     if partition_cols:
