@@ -49,6 +49,7 @@ HEADER_WORDS = frozenset(["header", "masthead"])
 HOLDS = frozenset("table ul ol dl div article section main aside td th form button".split())
 #: Elements nested deeper than this count as part of the one at this depth.
 DEEPEST = 100
+CONTAINERS = frozenset("html body div section center table tbody tr td".split())
 #: Longer texts never count as labels of the template.
 LONGEST_LABEL = 200
 LONGEST_GROUP = 3
@@ -161,12 +162,12 @@ def merge(a: dict, b: dict) -> dict:
 def article_paths(wrapper: dict) -> list[str]:
     """Paths of the wrapper's elements whose own text belongs to the article.
 
-    If the template marks an article, that is all text in it. Otherwise it is the
-    text in the innermost element with most of what differs between pages, so
-    labels that every page repeats do not count. Menus, adverts, comments and other
+    If the template marks an article, that is all text in it. Otherwise it is the text in the
+    innermost single container with most of what differs between pages, so labels that every
+    page repeats have no say in the choice. Menus, adverts, comments and other
     asides are left out by the names of their elements either way.
     """
-    slots = []
+    slots, containers = [], {()}
 
     def walk(node: dict, path: tuple[str, ...], marked: bool) -> None:
         for item in node["items"]:
@@ -177,17 +178,18 @@ def article_paths(wrapper: dict) -> list[str]:
             inside = marked or tag in ARTICLE or "main" in words
             outer = not inside and (tag in HEADER_WORDS or not HEADER_WORDS.isdisjoint(words))
             if tag not in ASIDE_TAGS and ASIDE_WORDS.isdisjoint(words) and not outer:
+                if path in containers and tag in CONTAINERS and "repeated" not in item:
+                    containers.add((*path, item["name"]))
                 walk(item, (*path, item["name"]), inside)
 
     walk(wrapper, (), False)
     if not (found := {path for path, marked, *_ in slots if marked}):
-        if any(differs for _, _, differs, _ in slots):
-            slots = [slot for slot in slots if slot[2]]
+        telling = [slot for slot in slots if slot[2]] or slots
         weight: dict[tuple[str, ...], int] = defaultdict(int)
-        for path, _, _, chars in slots:
+        for path, _, _, chars in telling:
             for depth in range(len(path) + 1):
                 weight[path[:depth]] += chars
-        most = max((path for path, n in weight.items() if 5 * n >= 4 * weight[()]), key=len, default=())
+        most = max((path for path in containers if 5 * weight[path] >= 4 * weight[()]), key=len)
         found = {path for path, *_ in slots if path[:len(most)] == most}
     return sorted("/".join(path) for path in found)
 
@@ -235,7 +237,7 @@ def learn_wrappers(pages: DataFrame, host: Column, html_col: str = "html") -> Da
         for text in wrappers.column("wrapper"):
             part = json.loads(text.as_py())
             whole = merge(whole, part) if whole else part
-        return pa.table({"host": wrappers.column("host")[:1], "paths": pa.array([article_paths(whole)])})
+        return pa.table({"host": wrappers.column("host")[:1], "paths": pa.array([article_paths(whole)], pa.list_(pa.string()))})
 
     return (pages.where(F.col(html_col).isNotNull()).select(host.alias("host"), F.col(html_col).alias("page"))
             .mapInArrow(align, "host string, wrapper string")

@@ -116,7 +116,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"),
                                                          F.col(text_col).alias("text"))
-    removed = (_repeated_windows(texts, window, anchor).groupBy("id").agg(F.collect_list("at").alias("_starts")))
+    removed = (_repeated_windows(texts, window, anchor).groupBy(F.col("id").alias("_id"))
+               .agg(F.collect_list("at").alias("_starts")))
 
     @F.arrow_udf("struct<n_words: bigint, n_removed: bigint, kept_text: string>")
     def cut(column: pa.Array, starts: pa.Array) -> pa.Array:
@@ -136,6 +137,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pa.StructArray.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                                            pa.array(columns[2], pa.string())], ["n_words", "n_removed", "kept_text"])
 
-    return (docs.join(removed, F.col(id_col) == F.col("id"), "left")
+    return (docs.join(removed, F.col(id_col) == F.col("_id"), "left")
             .withColumn("_cut", cut(F.col(text_col), F.col("_starts")))
             .select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")], "_cut.*"))

@@ -9,11 +9,8 @@ is encoded by itself, in whatever task, and the chunks' ids are joined in order.
 
 from __future__ import annotations
 
-import re
-from array import array
-
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +18,14 @@ from pyspark.sql import functions as F
 from fintally.sources.tables import materialize
 
 SPACE_MARK = "▁"
-#: Words whose ids a task remembers, at most; then it starts afresh.
-REMEMBERED_WORDS = 200_000
 CHUNK_CHARS = 1 << 16
 
 
+def _unsliced(array: pa.Array) -> pa.Array:
+    """The array itself, or a copy if it is a view of a longer one."""
+    return array.take(pa.array(range(len(array)))) if array.offset else array
+
+
 class Codec:
     """Encodes and decodes with one model; made anew in each Python worker."""
 
@@ -42,8 +42,7 @@ class Codec:
             pieces = [self.library.id_to_piece(i) for i in ids]
             if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
                 raise ValueError("this model has pieces that reach across words")
-            self.bytes_of = [self._bytes(i, piece) for i, piece in zip(ids, pieces)]
-            self.known: dict[str, bytes] = {}
+            self.bytes_of = pa.array([self._bytes(i, piece) for i, piece in zip(ids, pieces)], pa.binary())
             self.ready = True
         return self
 
@@ -54,22 +53,35 @@ class Codec:
             return b""
         return (" ⁇ " if self.library.is_unknown(i) else piece.replace(SPACE_MARK, " ")).encode()
 
-    def encode(self, text: str) -> bytes:
-        """The ids as 32-bit integers in a row. The library puts a space before what it
-        encodes, which stands for the one that each word but the first begins with."""
-        words = re.findall(" +[^ ]*", " " + text) if text else []
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        known = self.known
-        if new := [w for w in set(words) if w not in known]:
-            for word, ids in zip(new, self.library.encode([w[1:] for w in new], num_threads=1)):
-                known[word] = array("i", ids).tobytes()
-        return b"".join([known[w] for w in words])
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of a whole encoding, without the space that encoding put before it."""
-        data = b"".join(map(self.bytes_of.__getitem__, ids))
-        return data.removeprefix(b" ").decode("utf-8", "replace")
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of every text. The library puts a space before whatever it encodes, which stands for
+        the one that each word but the first begins with, so each different word is
+        encoded once. Texts with other spaces than single ones between words are encoded whole."""
+        texts = _unsliced(texts)
+        whole = pc.fill_null(pc.match_substring_regex(texts, "^ |  | $"), False)
+        separate = pc.if_else(whole, texts.cast(pa.string()), None)
+        split = pc.split_pattern(pc.if_else(whole, None, texts), " ")
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self.library.encode(words.dictionary.to_pylist(), num_threads=1), pa.list_(pa.int32()))
+        ids = ids.take(words.indices)
+        ends = ids.offsets.take(split.offsets) if len(ids) else pa.array([0] * (len(texts) + 1), pa.int32())
+        found = pa.ListArray.from_arrays(ends, ids.values, mask=texts.is_null())
+        if not pc.any(whole).as_py():
+            return found
+        rest = pa.array([None if text is None else self.library.encode(text) for text in separate.to_pylist()],
+                        pa.list_(pa.int32()))
+        return pc.if_else(whole, rest, found)
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of every list of ids, without the space that encoding put before it."""
+        ids = _unsliced(ids)
+        pieces = pa.ListArray.from_arrays(ids.offsets, self.bytes_of.take(ids.values), mask=ids.is_null())
+        data = pc.binary_join(pieces, b"")
+        try:
+            texts = data.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that no text encodes to
+            texts = pa.array([x and x.decode("utf-8", "replace") for x in data.to_pylist()], pa.string())
+        return pc.replace_substring_regex(texts, "^ ", "", max_replacements=1)
 
 
 def load_codec(spark: SparkSession, model_file: str):
@@ -82,11 +94,7 @@ def encoded(text: Column, codec) -> Column:
     """Ids of a text column; NULL stays NULL and an empty text has none."""
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        encode = codec.value.load().encode
-        data = [None if text is None else encode(text) for text in (x.as_py() for x in texts)]
-        ends = np.cumsum([0, *(len(x or b"") // 4 for x in data)])
-        values = pa.array(np.frombuffer(b"".join(x or b"" for x in data), np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=pa.array([x is None for x in data]))
+        return codec.value.load().encode(texts)
 
     return ids_of(text)
 
@@ -95,8 +103,7 @@ def decoded(ids: Column, codec) -> Column:
     """Text of an id column; NULL stays NULL."""
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        decode = codec.value.load().decode
-        return pa.array([None if x.as_py() is None else decode(x.values.to_pylist()) for x in lists], pa.string())
+        return codec.value.load().decode(lists)
 
     return text_of(ids)
 
@@ -114,7 +121,7 @@ def encode_texts(docs: DataFrame, codec, text_col: str = "text", chunk_chars: in
 
     giants = materialize(docs.where(long).select(F.struct(*docs.columns).alias("_row"))
                          .withColumn("_key", F.monotonically_increasing_id()), "giant_texts")
-    cut = F.regexp_extract_all(F.col(f"_row.`{text_col}`"), F.lit(rf"(?s).{{1,{chunk_chars}}}[^ ]*"), F.lit(0))
+    cut = F.regexp_extract_all(F.col(f"_row.`{text_col}`"), F.lit(rf"(?s) *.{{0,{chunk_chars}}}[^ ]+(?: +\z)?| +\z"), F.lit(0))
     chunks = (giants.select("_key", F.posexplode(cut).alias("_place", "_chunk")).repartition("_key", "_place")
               # the space that a later chunk begins with is the one that encoding puts there
               .select("_key", "_place", encoded(F.when(F.col("_place") > 0, F.substring("_chunk", 2, chunk_chars * 1000))
