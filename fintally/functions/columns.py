@@ -21,8 +21,9 @@ WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
                      + "\u2028\u2029\u202f\u205f\u3000")
 
 # A numeral: optional minus sign, ASCII digits, optional fraction.
-NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# \z is the very end; $ would also match before a final line break.
+NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 # Two-digit years from this value up to 99 belong to the 1900s, the rest to
 # the 2000s (the convention of C's strptime and Python's datetime).

@@ -83,12 +83,11 @@ def _filled_days(statements: DataFrame, as_of: dt.date, end: dt.date) -> DataFra
         "account",
         F.explode(F.when(gap_start <= gap_end, F.sequence(gap_start, gap_end))).alias("date"),
         F.col("close").alias("carry"))
-    # one row per account; the calendar start is the smallest first date of all
-    # accounts, taken over that small table so the statements are not re-read
+    # one row per account; the calendar start is one value for all of them, so
+    # every account's leading days are created where its row is
     firsts = (days.groupBy("account")
-              .agg(F.min("date").alias("first_any"),
-                   F.min(F.when(F.col("date") <= last_day, F.col("date"))).alias("first"))
-              .withColumn("start", F.min("first_any").over(Window.partitionBy())))
+              .agg(F.min(F.when(F.col("date") <= last_day, F.col("date"))).alias("first"))
+              .withColumn("start", days.select(F.min("date")).scalar()))
     leading_end = F.date_sub(F.coalesce(F.col("first"), F.date_add(last_day, 1)), 1)
     gaps_before = firsts.select(
         "account",
@@ -145,16 +144,24 @@ def daily_balance(ledger: DataFrame) -> DataFrame:
     return ledger.select("account", "date", "source_file", "row_no", "balance")
 
 
-def latest_balances(ledger: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Balance of each account at the end of the day before ``as_of``."""
+def latest_balances(statements: DataFrame, as_of: dt.date = AS_OF,
+                    end: dt.date = CALENDAR_END) -> DataFrame:
+    """Balance of each account at the end of the day before ``as_of``.
+
+    This is the last day of :func:`daily_ledger`, read off each account's last transaction
+    by then: its balance, or 0 where an earlier balance is missing or there is none.
+    """
     day = F.date_sub(_date(as_of), 1)
-    closing = (ledger.where(F.col("date") == day)
-               .groupBy("account")
-               .agg(F.max_by("balance", F.struct("source_file", "row_no")).alias("balance")))
-    last_tx = (ledger.where(F.col("source_file").isNotNull())
-               .groupBy("account").agg(F.max("date").alias("last_transaction_date")))
-    return (closing.join(last_tx, "account", "left")
-            .select("account", day.alias("balance_date"), "balance", "last_transaction_date"))
+    in_time = F.col("date") <= day
+    last = (statements.groupBy("account")
+            .agg(F.max(F.when(in_time, F.col("date"))).alias("last_transaction_date"),
+                 F.max_by(F.struct("balance"), F.when(in_time, F.struct("date", "source_file", "row_no"))).alias("_last")))
+    carried = F.coalesce("_last.balance", F.lit(0).cast(MONEY))
+    started = statements.select(F.min("date")).scalar() <= day
+    return last.where(started & (day <= _date(end))).select(
+        "account", day.alias("balance_date"),
+        F.when(F.col("last_transaction_date") == day, F.col("_last.balance")).otherwise(carried).alias("balance"),
+        "last_transaction_date")
 
 
 def earliest_statement_date(statements: DataFrame) -> DataFrame:
@@ -255,7 +262,7 @@ def daily_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_balances(daily_ledger(_staged_statements(spark, data_dir)))
+    return latest_balances(_staged_statements(spark, data_dir))
 
 
 def earliest_statement_date_job(spark: SparkSession, data_dir: str) -> DataFrame:

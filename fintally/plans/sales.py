@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fintally.functions import full_name
 from fintally.sinks.files import (read_delimited, refresh_partitions, write_delimited,
                                   write_partitioned_parquet)
-from fintally.sources.tables import job_folder, read_table
+from fintally.sources.tables import read_table, run_folder
 
 MONEY = "decimal(18,2)"
 PARTITIONS = ["order_year", "order_month"]
@@ -160,24 +160,14 @@ def customer_payment_totals(headers: DataFrame, details: DataFrame, customers: D
                     F.coalesce("paid", F.lit(0).cast(MONEY)).alias("payment_amount")))
 
 
-def monthly_distinct_customers_approx(headers: DataFrame, rsd: float = 0.01,
-                                      exact_below: int = 1000) -> DataFrame:
+def monthly_distinct_customers_approx(headers: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Approximate distinct ordering customers per month.
 
-    HyperLogLog++ with relative error ``rsd`` gives the count of busy months.
-    Months whose estimate is under ``exact_below`` are recounted exactly; they
-    are small by definition, so the exact pass is cheap at any scale.
+    One HyperLogLog sketch per month, merged across tasks: exact for small
+    months, and within about one percent for large ones.
     """
-    h = _with_period(headers).select("order_year", "order_month", "customerNumber")
-    approx = (h.groupBy("order_year", "order_month")
-              .agg(F.approx_count_distinct("customerNumber", rsd).alias("approx")))
-    small = approx.where(F.col("approx") < exact_below).select("order_year", "order_month")
-    exact = (h.join(small, ["order_year", "order_month"], "left_semi")
-             .groupBy("order_year", "order_month")
-             .agg(F.countDistinct("customerNumber").alias("exact")))
-    return (approx.join(exact, ["order_year", "order_month"], "left")
-            .select("order_year", "order_month",
-                    F.coalesce("exact", "approx").cast("bigint").alias("customers")))
+    return (_with_period(headers).groupBy("order_year", "order_month")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customerNumber", log2_buckets)).alias("customers")))
 
 
 def product_line_sales_trend(headers: DataFrame, details: DataFrame,
@@ -214,7 +204,7 @@ def product_line_sales_trend(headers: DataFrame, details: DataFrame,
 
 
 def manager_sales_rollup(headers: DataFrame, details: DataFrame, customers: DataFrame,
-                         employees: DataFrame, max_rounds: int | None = None) -> DataFrame:
+                         employees: DataFrame) -> DataFrame:
     """Sales of every employee's whole team along the ``reportsTo`` chain.
 
     The ancestor relation is built by repeated joins until it stops growing;
@@ -226,21 +216,15 @@ def manager_sales_rollup(headers: DataFrame, details: DataFrame, customers: Data
     known = emp.select(F.col("employeeNumber").alias("reportsTo"))
     edges = (emp.join(known, "reportsTo", "left_semi")
              .select(F.col("employeeNumber").alias("member"), F.col("reportsTo").alias("ancestor")))
-    # each round extends every (member, ancestor) pair by one reportsTo step;
-    # the written checkpoint keeps the plan short however many rounds run
-    pairs = edges.distinct().checkpoint(eager=True)
-    size = pairs.count()
-    rounds = max_rounds if max_rounds is not None else emp.count() + 1
+    # each round extends the pairs found in the last one by a reportsTo step, until
+    # nothing new is found; the written checkpoint keeps the plan short
+    pairs = new = edges.distinct().checkpoint(eager=True)
     step_edges = edges.select(F.col("member").alias("mid"), F.col("ancestor").alias("next"))
-    for _ in range(rounds):
-        step = (pairs.join(step_edges, pairs["ancestor"] == step_edges["mid"])
-                .select("member", F.col("next").alias("ancestor")))
-        grown = pairs.union(step).distinct().checkpoint(eager=True)
-        grown_size = grown.count()
-        pairs = grown
-        if grown_size == size:
-            break
-        size = grown_size
+    while not new.isEmpty():
+        step = (new.join(step_edges, F.col("ancestor") == F.col("mid"))
+                .select("member", F.col("next").alias("ancestor")).distinct())
+        new = step.join(pairs, ["member", "ancestor"], "left_anti").checkpoint(eager=True)
+        pairs = pairs.union(new)
     on_loop = pairs.where(F.col("member") == F.col("ancestor")).select(
         F.col("member").alias("loop_member")).distinct()
     # an employee is affected by a loop if it is on one or any ancestor is
@@ -319,28 +303,28 @@ def _load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 def order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the order-line table partitioned by order year and month."""
     h, d = _load(spark, data_dir, "order_headers", "order_details")
-    return write_partitioned_parquet(order_lines(h, d), job_folder(spark, "order_lines"), PARTITIONS)
+    return write_partitioned_parquet(order_lines(h, d), run_folder(spark, "order_lines"), PARTITIONS)
 
 
 def order_customer_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the per-order summary partitioned by order year and month."""
     h, d, c = _load(spark, data_dir, "order_headers", "order_details", "customers")
     return write_partitioned_parquet(order_customer_summary(h, d, c),
-                                     job_folder(spark, "order_customer_summary"), PARTITIONS)
+                                     run_folder(spark, "order_customer_summary"), PARTITIONS)
 
 
 def order_product_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the per-order-and-product summary partitioned by year and month."""
     h, d, p = _load(spark, data_dir, "order_headers", "order_details", "products")
     return write_partitioned_parquet(order_product_summary(h, d, p),
-                                     job_folder(spark, "order_product_summary"), PARTITIONS)
+                                     run_folder(spark, "order_product_summary"), PARTITIONS)
 
 
 def rep_monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store monthly sales per representative partitioned by year and month."""
     h, d, c, e = _load(spark, data_dir, "order_headers", "order_details", "customers", "employees")
     return write_partitioned_parquet(rep_monthly_sales(h, d, c, e),
-                                     job_folder(spark, "rep_monthly_sales"), PARTITIONS)
+                                     run_folder(spark, "rep_monthly_sales"), PARTITIONS)
 
 
 PRODUCT_MONTHLY_SALES_SCHEMA = ("product_code string, product_name string, product_line string, "
@@ -350,7 +334,7 @@ PRODUCT_MONTHLY_SALES_SCHEMA = ("product_code string, product_name string, produ
 def product_monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build monthly product sales and store them as a partitioned comma-delimited table."""
     h, d, p = _load(spark, data_dir, "order_headers", "order_details", "products")
-    path = job_folder(spark, "product_monthly_sales")
+    path = run_folder(spark, "product_monthly_sales")
     write_delimited(product_monthly_sales(h, d, p), path, PARTITIONS)
     return read_delimited(spark, path, PRODUCT_MONTHLY_SALES_SCHEMA).select(
         "product_code", "product_name", "product_line", "sales", "order_year", "order_month")
@@ -363,7 +347,7 @@ CUSTOMER_PAYMENT_SCHEMA = ("customer_number bigint, customer_name string, "
 def customer_payment_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer payment table, one row per customer and payment amount."""
     h, d, c, p = _load(spark, data_dir, "order_headers", "order_details", "customers", "payments")
-    path = job_folder(spark, "customer_payment_rows")
+    path = run_folder(spark, "customer_payment_rows")
     write_delimited(customer_payment_rows(h, d, c, p), path)
     return read_delimited(spark, path, CUSTOMER_PAYMENT_SCHEMA)
 
@@ -371,7 +355,7 @@ def customer_payment_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_payment_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store total ordered and total paid per customer."""
     h, d, c, p = _load(spark, data_dir, "order_headers", "order_details", "customers", "payments")
-    path = job_folder(spark, "customer_payment_totals")
+    path = run_folder(spark, "customer_payment_totals")
     write_delimited(customer_payment_totals(h, d, c, p), path)
     return read_delimited(spark, path, CUSTOMER_PAYMENT_SCHEMA.replace("decimal(12,2)", "decimal(18,2)"))
 

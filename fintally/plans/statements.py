@@ -22,8 +22,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.functions import (blank_to_null, dmy_month_name_date, dmy_slash_date,
-                                dmy_slash_shape_ok, is_numeral)
+from fintally.functions import (blank_to_null, decimal_numeral, dmy_month_name_date, dmy_slash_date,
+                                dmy_slash_shape_ok)
 from fintally.operators.quality import missing_cell_counts, reject_files
 from fintally.sinks.files import write_parquet, write_snapshot
 from fintally.sources.tables import job_folder, materialize, read_table
@@ -37,6 +37,8 @@ COMMA_PREFIX = "TNB-"
 KNOWN_PREFIXES = [SLASH_PREFIX, DASH_PREFIX, COMMA_PREFIX]
 
 RAW_CELLS = ["date", "description", "debit", "credit", "balance", "ref_no"]
+# Cells that can get a file rejected.
+JUDGED_CELLS = ["date", "debit", "credit", "balance"]
 CLEAN_COLUMNS = ["account", "source_file", "row_no", "date", "description",
                  "debit", "credit", "balance"]
 
@@ -50,12 +52,9 @@ def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False)).cast("int")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Clean every known-bank line and flag the cells that reject its file.
-
-    Returns the clean columns plus ``bad_date_cells``, ``bad_amount_cells``,
-    ``zeroed_cells`` and ``sign_dropped_cells`` per line. Lines of unknown
-    accounts are left out (see :func:`unknown_account_lines`).
+def _checked_cells(lines: DataFrame) -> DataFrame:
+    """Every known-bank line with its prepared cells and, per judged cell, its raw
+    text and whether it rejects the file.
 
     The rules are applied in three projections (strip, prepare per dialect,
     judge), so every regular expression runs once per cell and the generated
@@ -64,7 +63,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     acct = F.col("account")
     slash, dash, comma = (acct.startswith(p) for p in (SLASH_PREFIX, DASH_PREFIX, COMMA_PREFIX))
     stripped = lines.where(is_known_account()).select(
-        "account", "source_file", "row_no",
+        "account", "source_file", "row_no", *[F.col(c).alias(f"raw_{c}") for c in JUDGED_CELLS],
         blank_to_null("date").alias("d"), blank_to_null("description").alias("description"),
         blank_to_null("debit").alias("dr"), blank_to_null("credit").alias("cr"),
         blank_to_null("balance").alias("bal"))
@@ -80,10 +79,27 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         flow("dr").alias("dr2"), flow("cr").alias("cr2"),
         F.when(comma, F.translate("bal", ",", "")).otherwise(F.col("bal")).alias("bal2"),
         F.when(slash, dmy_slash_date("d")).otherwise(dmy_month_name_date("d")).alias("pd"))
-    numerals = prepared.select(
-        "*", is_numeral("dr2").alias("dr_ok"), is_numeral("cr2").alias("cr_ok"),
-        is_numeral("bal2").alias("bal_ok"))
+    def readable(c: str) -> Column:  # numerals too large to store count as bad cells too
+        return F.when(F.col(c).isNotNull(), decimal_numeral(c).isNotNull())
+
+    judged = prepared.select("*", readable("dr2").alias("dr_ok"), readable("cr2").alias("cr_ok"),
+                             readable("bal2").alias("bal_ok"))
+    return judged.withColumns({
+        "date_rejects": F.col("pd").isNull() & (F.col("d").isNotNull() | comma),
+        "debit_rejects": dash & ~F.coalesce("dr_ok", F.lit(False)),
+        "credit_rejects": dash & ~F.coalesce("cr_ok", F.lit(False)),
+        "balance_rejects": ~F.coalesce("bal_ok", F.lit(False))})
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Clean every known-bank line and count the cells that reject its file.
 
+    Returns the clean columns plus ``bad_date_cells``, ``bad_amount_cells``,
+    ``zeroed_cells`` and ``sign_dropped_cells`` per line. Lines of unknown
+    accounts are left out (see :func:`unknown_account_lines`).
+    """
+    numerals = _checked_cells(lines)
+    dash = F.col("account").startswith(DASH_PREFIX)
     zero = F.lit(0).cast(MONEY)
 
     def amount(c: str, ok: str) -> Column:
@@ -97,16 +113,23 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         "account", "source_file", "row_no", F.col("pd").alias("date"), "description",
         amount("dr2", "dr_ok").alias("debit"), amount("cr2", "cr_ok").alias("credit"),
         F.when(F.col("bal_ok"), F.col("bal2").try_cast(MONEY)).alias("balance"),
-        _flag(F.col("pd").isNull() & (F.col("d").isNotNull() | comma)).alias("bad_date_cells"),
-        (_flag(~F.col("bal_ok") | F.col("bal_ok").isNull())
-         + F.when(dash, _flag(~F.col("dr_ok") | F.col("dr_ok").isNull())
-                  + _flag(~F.col("cr_ok") | F.col("cr_ok").isNull())).otherwise(0)
+        _flag(F.col("date_rejects")).alias("bad_date_cells"),
+        (_flag(F.col("balance_rejects")) + _flag(F.col("debit_rejects")) + _flag(F.col("credit_rejects"))
          ).alias("bad_amount_cells"),
         (zeroed("dr2", "dr_ok") + zeroed("cr2", "cr_ok")).alias("zeroed_cells"),
         (_flag(dash & F.col("dr").rlike("^-[0-9]")) + _flag(dash & F.col("cr").rlike("^-[0-9]"))
          ).alias("sign_dropped_cells"))
 
 
+def statement_rejecting_cells(lines: DataFrame) -> DataFrame:
+    """Every cell that gets its file rejected, with its text as it stands in the file."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"raw_{c}").alias("raw_text"),
+                               F.col(f"{c}_rejects").alias("rejects")) for c in JUDGED_CELLS])
+    return (_checked_cells(lines)
+            .select("source_file", "row_no", "account", F.explode(F.filter(cells, lambda c: c.rejects)).alias("cell"))
+            .select("source_file", "row_no", "account", "cell.column_name", "cell.raw_text"))
+
+
 def accepted_from_judged(judged: DataFrame) -> DataFrame:
     """Cleaned lines of every file without a rejecting cell, from judged lines."""
     bad = (F.col("bad_date_cells") + F.col("bad_amount_cells")) > 0
@@ -272,6 +295,10 @@ def statement_comma_dialect_job(spark: SparkSession, data_dir: str) -> DataFrame
     return statement_comma_dialect(_lines(spark, data_dir))
 
 
+def statement_rejecting_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statement_rejecting_cells(_lines(spark, data_dir))
+
+
 def statement_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return statement_file_report(_lines(spark, data_dir))
 

@@ -19,10 +19,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.functions import fiscal_year_label
+from fintally.functions import decimal_numeral, fiscal_year_label, iso_date
 from fintally.operators.ordering import running_aggregates, sequence_number
-from fintally.sinks.files import write_snapshot
-from fintally.sources.tables import job_folder, read_table
+from fintally.sinks.files import write_parquet, write_snapshot
+from fintally.sources.csv_files import read_csv_by_header
+from fintally.sources.tables import job_folder, materialize, read_table
 
 QTY = "decimal(38,6)"
 VALUE = "decimal(38,12)"
@@ -159,7 +160,7 @@ def fifo_lot_matching(trades: DataFrame) -> DataFrame:
     grows with the number of trades, never with buys x sells.
     """
     t = (distinct_trades(trades)
-         .where(F.col("trade_type").isin(*SIDES) & F.col("quantity").isNotNull()
+         .where(F.col("trade_type").isin(*SIDES) & (F.col("quantity") > 0)
                 & F.col("price").isNotNull())
          .select("symbol", "trade_id", "trade_type", "quantity", "price", "trade_date",
                  "order_execution_time"))
@@ -247,6 +248,34 @@ def consolidate_trades_job(spark: SparkSession, data_dir: str,
                           run_date or dt.date.today()).select(*stacked.columns)
 
 
+EXPORT_COLUMNS = ["symbol", "isin", "trade_date", "exchange", "segment", "trade_type", "quantity", "price"]
+
+
+def consolidate_trade_exports(spark: SparkSession, root: str, output_root: str, run_date: dt.date,
+                              relative_to: str | None = None) -> DataFrame:
+    """Stack the trade-book exports (``trade*.csv``) of one folder into a typed table with trade values.
+
+    Columns are found by each file's own header. A file that lacks one gives no rows and is
+    listed in ``rejected_files`` with what it lacks. The stacked rows are published
+    as the snapshot of ``run_date``; returns the stored rows. Trades that overlapping
+    exports repeat stay. Subfolders are not read.
+    """
+    raw = read_csv_by_header(spark, root, EXPORT_COLUMNS, glob="trade*.csv", relative_to=relative_to)
+    raw = materialize(raw.where(F.col("account") == root.rstrip("/").rpartition("/")[2]), "trade_exports")
+    lacking = F.size("missing_columns") > 0
+    write_parquet(raw.where(lacking).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.first("missing_columns").alias("missing_columns")),
+        f"{output_root}/rejected_files", mode="overwrite")
+    cell = {c: F.nullif(F.col(c), F.lit("")) for c in EXPORT_COLUMNS}
+    typed = {"trade_date": iso_date(cell["trade_date"]), "quantity": decimal_numeral(cell["quantity"], 18, 6),
+             "price": decimal_numeral(cell["price"], 18, 6)}
+    stacked = (raw.where(~lacking)
+               .select("source_file", F.col("row_no").cast("bigint").alias("row_no"),
+                       *[typed.get(c, cell[c]).alias(c) for c in EXPORT_COLUMNS])
+               .withColumn("trade_value", (F.col("quantity") * F.col("price")).cast(VALUE)))
+    return write_snapshot(stacked, f"{output_root}/snapshots", run_date)
+
+
 def distinct_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_trades(_trades(spark, data_dir))
 

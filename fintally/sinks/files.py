@@ -8,8 +8,9 @@ back from storage), so the result the caller sees is the stored one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Options for comma-delimited text: quote where needed, double embedded
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 # NULL as \N so it stays distinct from an empty string.
 DELIMITED_OPTIONS = {
     "sep": ",",
+    "lineSep": "\n",  # else a carriage return inside a text would end its row
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
@@ -27,6 +29,25 @@ DELIMITED_OPTIONS = {
 }
 
 
+ROW_COUNT = "_row_count"
+
+
+def _write_counted(df: DataFrame, path: str, write: Callable[[DataFrame], None]) -> None:
+    """Write ``df`` and record how many rows went out, counted while they are written.
+
+    The count is stored beside the data in a folder that table readers skip.
+    """
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    rows = df.sparkSession.createDataFrame([(seen.get["rows"],)], "rows bigint")
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{ROW_COUNT}")
+
+
+def written_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows that the last write of a partitioned or delimited table recorded."""
+    return spark.read.parquet(f"{path.rstrip('/')}/{ROW_COUNT}").first().rows
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write Parquet (failing if the path exists unless told otherwise) and read it back."""
     df.write.mode(mode).parquet(path)
@@ -46,10 +67,8 @@ def _clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
 
 def write_partitioned_parquet(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
     """Replace a Parquet table partitioned by ``partition_cols``."""
-    (_clustered(df, partition_cols)
-       .write.mode("overwrite")
-       .partitionBy(*partition_cols)
-       .parquet(path))
+    _write_counted(_clustered(df, partition_cols), path,
+                   lambda rows: rows.write.mode("overwrite").partitionBy(*partition_cols).parquet(path))
     return df.sparkSession.read.parquet(path)
 
 
@@ -67,11 +86,9 @@ def write_delimited(df: DataFrame, path: str, partition_cols: list[str] | None =
                     header: bool = False) -> None:
     """Replace a comma-delimited text table (quoted where needed, NULL as \\N)."""
     source = _clustered(df, partition_cols) if partition_cols else df
-    writer = (source.write.mode("overwrite").options(**DELIMITED_OPTIONS)
-              .option("header", str(header).lower()))
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.csv(path)
+    _write_counted(source, path, lambda rows: (
+        rows.write.mode("overwrite").options(**DELIMITED_OPTIONS).option("header", str(header).lower())
+        .partitionBy(*partition_cols or []).csv(path)))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
@@ -99,16 +116,14 @@ def write_snapshot(df: DataFrame, root: str, snapshot_date: dt.date | str) -> Da
     stored rows of that date.
     """
     day = snapshot_date if isinstance(snapshot_date, str) else snapshot_date.isoformat()
-    (df.withColumn("snapshot_date", F.lit(day).cast("date"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("snapshot_date")
-       .parquet(root))
-    return read_snapshot(df.sparkSession, root, day)
+    folder = f"{root.rstrip('/')}/snapshot_date={day}"
+    # the date's own folder is replaced, so a run without rows leaves none of an earlier run's
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def read_snapshot(spark: SparkSession, root: str, snapshot_date: str | None = None) -> DataFrame:
-    """Read the snapshot of one date, or the latest one when no date is given."""
+    """Read the snapshot of one date, or the latest one with rows when no date is given."""
     all_days = spark.read.parquet(root)
     if snapshot_date is None:
         latest = all_days.select(F.max("snapshot_date")).scalar()

@@ -42,25 +42,29 @@ def _plain(path: str) -> str:
 
 
 def read_csv_by_header(spark: SparkSession, root: str, columns: list[str], glob: str = "*.csv",
-                       exclude_folders: tuple[str, ...] = (), relative_to: str | None = None,
-                       max_columns: int = 64) -> DataFrame:
+                       exclude_folders: tuple[str, ...] = (), relative_to: str | None = None) -> DataFrame:
     """Read every CSV file under ``root`` picking ``columns`` by each file's header.
 
     Returns ``source_file``, ``row_no``, ``account``, the wanted columns as
     text and ``missing_columns`` (wanted names absent from that file's header).
-    Files inside a folder named in ``exclude_folders`` are skipped. Files may
-    have up to ``max_columns`` columns.
+    Files inside a folder below ``root`` that is named in ``exclude_folders`` are
+    skipped. The widest line of all files sets how many columns are read.
     """
+    width = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(root)
+             .agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0) + 1
     base = _plain(relative_to or root) + "/"
-    schema = ", ".join(f"`_c{i}` string" for i in range(max_columns))
+    schema = ", ".join(f"`_c{i}` string" for i in range(width))
     records = (spark.read.options(**CSV_READ_OPTIONS).option("pathGlobFilter", glob)
                .option("recursiveFileLookup", "true").schema(schema).csv(root)
                .select(F.col("_metadata.file_path").alias("_path"),
                        F.col("_metadata.file_block_start").alias("_block"),
                        F.monotonically_increasing_id().alias("_pos"),
-                       F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_cells")))
+                       F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_cells")))
+    plain_path = F.regexp_replace(F.regexp_replace("_path", r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "/"),
+                                  "//+", "/")
+    below_root = F.regexp_replace(plain_path, "^" + re.escape(_plain(root)), "")
     for folder in exclude_folders:
-        records = records.where(~F.col("_path").contains(f"/{folder}/"))
+        records = records.where(~below_root.contains(f"/{folder}/"))
     # positions are taken during the scan, so the scan is stored once and both
     # the header table and the records below read the same numbering
     records = materialize(records, "csv_records")
@@ -73,8 +77,6 @@ def read_csv_by_header(spark: SparkSession, root: str, columns: list[str], glob:
     picked = [F.get("_cells", (F.array_position("_header", F.lit(c)) - 1).cast("int")).alias(c)
               for c in columns]
     wanted = F.array(*[F.lit(c) for c in columns])
-    plain_path = F.regexp_replace(F.regexp_replace("_path", r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "/"),
-                                  "//+", "/")
     rows = rows.select(
         F.regexp_replace(plain_path, "^" + re.escape(base), "").alias("source_file"),
         F.regexp_extract("_path", r"/([^/]+)/[^/]+$", 1).alias("account"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,15 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and the tables the jobs publish.
 
     Uses the checkpoint directory the cluster names (``spark.checkpoint.dir``
-    or the context's checkpoint directory). Only when neither is set, as in a
-    bare local session, a folder under the SQL warehouse is chosen and
-    registered as the checkpoint directory.
+    or the context's checkpoint directory). When neither is set, a local session
+    gets a folder under the SQL warehouse; on a cluster that could be a disk of
+    one machine, so it is an error there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_fintally_checkpoints"
         sc.setCheckpointDir(root)

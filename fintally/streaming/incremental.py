@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fintally.plans import sales, statements, trades
+from fintally.sources.tables import materialize
 
 EXACT = "decimal(38,12)"
 
@@ -32,11 +33,18 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def _only_if_missing(error: AnalysisException) -> None:
+    """Let an error pass that says nothing was written yet; raise any other again."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """All rows written by :func:`write_batch` (empty when nothing was written)."""
     try:
         return spark.read.parquet(path).drop("batch_id")
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_if_missing(error)
         return spark.createDataFrame([], schema)
 
 
@@ -51,7 +59,8 @@ def _compaction(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     """The newest compacted snapshot of an upsert log and the last batch it covers."""
     try:
         marks = spark.read.parquet(f"{path.rstrip('/')}/_compacted")
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_if_missing(error)
         return None, -1
     upto = marks.select(F.max("upto")).first()[0]
     return marks.where(F.col("upto") == upto).drop("upto"), upto
@@ -66,7 +75,8 @@ def read_upserted(spark: SparkSession, path: str, keys: list[str], schema: Struc
     base, upto = _compaction(spark, path)
     try:
         batches = spark.read.parquet(path).where(F.col("batch_id") > upto)
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_if_missing(error)
         batches = None
     if batches is None and base is None:
         return spark.createDataFrame([], schema)
@@ -130,8 +140,9 @@ def ingest_statement_files(spark: SparkSession, landing: str, schema: StructType
     always judged whole within one micro-batch.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(statements.accepted_statements(batch), batch_id, f"{output}/statements")
-        write_batch(statements.statement_file_report(batch), batch_id, f"{output}/file_report")
+        judged = materialize(statements.judge_lines(batch), "judged_batch")
+        write_batch(statements.accepted_from_judged(judged), batch_id, f"{output}/statements")
+        write_batch(statements.file_report_from_judged(judged), batch_id, f"{output}/file_report")
 
     return _run(_file_stream(spark, landing, schema, files_per_batch), sink, checkpoint,
                 mode="append", available_now=available_now)
@@ -149,7 +160,7 @@ CHARGEPOINT_STATE_SCHEMA = ("chargepoint_id string, total decimal(38,12), n bigi
 
 
 def stream_chargepoint_stats(spark: SparkSession, landing: str, schema: StructType, output: str,
-                             checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+                             checkpoint: str, files_per_batch: int = 50, available_now: bool = True):
     """Keep per-charge-point duration sum, count and maximum current as sessions land."""
     state = (_file_stream(spark, landing, schema, files_per_batch)
              .groupBy(F.col("CPID").alias("chargepoint_id"))
@@ -172,7 +183,7 @@ POSITION_SCHEMA = ("symbol string, quantity_buy decimal(38,6), quantity_sell dec
 
 
 def stream_trade_positions(spark: SparkSession, landing: str, schema: StructType, output: str,
-                           checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+                           checkpoint: str, files_per_batch: int = 50, available_now: bool = True):
     """Keep per-symbol bought and sold totals current as trade rows land."""
     state = (trades.with_trade_value(_file_stream(spark, landing, schema, files_per_batch))
              .where(F.col("trade_type").isin(*trades.SIDES))
@@ -185,32 +196,33 @@ def read_trade_positions(spark: SparkSession, output: str) -> DataFrame:
         "symbol", "quantity_buy", "quantity_sell", "trade_value_buy", "trade_value_sell")
 
 
-MONTHLY_SALES_SCHEMA = ("product_code string, order_year int, order_month int, product_name string, "
-                        "product_line string, sales decimal(18,2)")
+MONTHLY_SALES_SCHEMA = ("product_code string, order_year int, order_month int, "
+                        "sales decimal(18,2)")
 
 
 def stream_product_monthly_sales(spark: SparkSession, landing: str, schema: StructType,
-                                 headers: DataFrame, products: DataFrame, output: str,
-                                 checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+                                 headers: DataFrame, output: str,
+                                 checkpoint: str, files_per_batch: int = 50, available_now: bool = True):
     """Keep monthly product sales current as order lines land, late ones included.
 
-    Lines are joined to the order headers and products as they stand (a
-    stream-static join); the state keeps one running total per product and
-    month, so a late line updates its month however old it is.
+    Lines are joined to the order headers as they stand (a stream-static join);
+    the state keeps one running total per product code and month, so a late line
+    updates its month however old it is. Names are looked up when the totals are
+    read, so a renamed product keeps its total.
     """
     h = headers.select("orderNumber", F.year("orderDate").alias("order_year"),
                        F.month("orderDate").alias("order_month"))
-    p = products.select(F.col("productCode"), F.col("productName").alias("product_name"),
-                        F.col("productLine").alias("product_line"))
     state = (sales.line_amount(_file_stream(spark, landing, schema, files_per_batch))
-             .join(h, "orderNumber").join(p, "productCode")
-             .groupBy(F.col("productCode").alias("product_code"), "order_year", "order_month",
-                      "product_name", "product_line")
+             .join(h, "orderNumber")
+             .groupBy(F.col("productCode").alias("product_code"), "order_year", "order_month")
              .agg(F.sum("amount").cast("decimal(18,2)").alias("sales")))
     return _run(state, lambda b, i: write_batch(b, i, output), checkpoint, available_now=available_now)
 
 
-def read_product_monthly_sales(spark: SparkSession, output: str) -> DataFrame:
-    return read_upserted(spark, output, ["product_code", "order_year", "order_month"],
-                         MONTHLY_SALES_SCHEMA).select(
-        "product_code", "product_name", "product_line", "sales", "order_year", "order_month")
+def read_product_monthly_sales(spark: SparkSession, output: str, products: DataFrame) -> DataFrame:
+    """Monthly totals so far, with the products' names as they are now."""
+    names = products.select(F.col("productCode").alias("product_code"), F.col("productName").alias("product_name"),
+                            F.col("productLine").alias("product_line"))
+    return (read_upserted(spark, output, ["product_code", "order_year", "order_month"], MONTHLY_SALES_SCHEMA)
+            .join(names, "product_code")
+            .select("product_code", "product_name", "product_line", "sales", "order_year", "order_month"))

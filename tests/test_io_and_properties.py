@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from fintally.operators.ordering import running_aggregates, sequence_number
 from fintally.plans import balances, sales, statements, trades
-from fintally.sinks.files import read_snapshot, refresh_partitions, write_parquet, write_snapshot
+from fintally.functions import decimal_numeral
+from fintally.sinks.files import (read_delimited, read_snapshot, refresh_partitions, write_delimited,
+                                  write_parquet, write_partitioned_parquet, write_snapshot, written_rows)
 from fintally.sources.csv_files import read_csv_by_header
 from fintally.sources.workbooks import read_workbooks
 from fintally.streaming import incremental
@@ -232,3 +234,45 @@ def test_min_of_running_sum_across_slices(spark):
                       F.min(F.when(F.col("m"), F.col("s"))).over(w.rowsBetween(Window.unboundedPreceding, -1))
                       .alias("lo_before"))
     assert rows_of(got) == rows_of(want)
+
+
+def test_delimited_text_keeps_line_breaks(spark, tmp_path):
+    """Texts are made up to hold every character that could end a cell or a row."""
+    texts = ["a\r\nb", "a\rb", "a\nb", 'q"u,o', " blank ", "", None, "\\N x"]
+    path = str(tmp_path / "texts")
+    write_delimited(spark.createDataFrame(list(enumerate(texts)), "i int, t string"), path)
+    assert {(r.i, r.t) for r in read_delimited(spark, path, "i int, t string").collect()} == set(enumerate(texts))
+    assert written_rows(spark, path) == len(texts)
+
+
+def test_empty_rerun_empties_only_its_own_date(spark, tmp_path):
+    rows = spark.createDataFrame([(1,), (2,)], "v int")
+    root = str(tmp_path / "snapshots")
+    assert write_snapshot(rows.limit(0), root, "2024-01-01").count() == 0
+    write_snapshot(rows, root, "2024-01-01")
+    write_snapshot(rows, root, "2024-01-02")
+    assert write_snapshot(rows.limit(0), root, "2024-01-02").count() == 0
+    assert read_snapshot(spark, root, "2024-01-01").count() == 2
+
+
+def test_partitioned_write_records_its_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+    stored = write_partitioned_parquet(spark.range(100).selectExpr("id", "id % 3 AS part"), path, ["part"])
+    assert stored.count() == written_rows(spark, path) == 100
+
+
+def test_wide_csv_exports_below_a_backup_folder(spark, tmp_path):
+    """The root may lie in a folder named backup; only those below it are skipped."""
+    root = tmp_path / "backup" / "exports"
+    for folder in ("one", "backup"):
+        (root / folder).mkdir(parents=True)
+        names = [f"extra{i}" for i in range(100)] + ["Balance"]
+        (root / folder / "x.csv").write_text(",".join(names) + "\n" + ",".join(["0"] * 100 + ["7"]) + "\n")
+    rows = read_csv_by_header(spark, str(root), ["Balance"], exclude_folders=("backup",)).collect()
+    assert [(r.source_file, r.Balance, r.missing_columns) for r in rows] == [("one/x.csv", "7", [])]
+
+
+def test_numerals_end_at_the_end(spark):
+    row = spark.createDataFrame([("12\n", "12")], "a string, b string").select(
+        decimal_numeral("a"), decimal_numeral("b")).first()
+    assert row[0] is None and row[1] == 12

@@ -1,6 +1,7 @@
 """Statement cleaning and balance histories against independent DuckDB SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fintally.plans import balances as B
 from fintally.plans import statements as S
@@ -89,3 +90,12 @@ def test_lenient_and_shape_dates(spark):
     for i, (_, want, shape_ok) in enumerate(cases):
         assert parsed[i] == want
         assert (i not in invalid) == shape_ok
+
+
+def test_rejecting_cells_match_the_file_report(spark, sf_dir):
+    cells = (S.statement_rejecting_cells_job(spark, sf_dir).groupBy("source_file")
+             .agg(F.count_if(F.col("column_name") == 'date').alias("dates"), F.count_if(F.col("column_name") != 'date').alias("amounts")))
+    listed = {tuple(r) for r in cells.collect()}
+    report = S.statement_file_report_job(spark, sf_dir).where("NOT accepted")
+    assert listed == {tuple(r) for r in report.select("source_file", "bad_date_cells", "bad_amount_cells").collect()}
+    assert listed
