@@ -30,6 +30,7 @@ SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 SEEK_FOOTER = 9
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FRAME_BYTES = 1 << 20
+FRAMES_PER_TASK = 32
 INDEX_SCHEMA = "record_id string, bundle string, frame int, offset bigint, length bigint"
 RECORD_SCHEMA = ("record_id string, record_type string, refers_to string, target_uri string, "
                  "payload_digest string, payload_bytes bigint, payload binary")
@@ -188,7 +189,10 @@ def read_archive(index: DataFrame, folder: str, with_payload: bool = True) -> Da
     whichever task wrote it. Without payloads only the records' fields return,
     though stored payloads are still checked against their digests.
     """
-    frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
+    frames = materialize(index.groupBy("bundle", "frame").agg(
+        F.collect_list(F.struct("offset", "length")).alias("places")), "archive_frames")
+    # the list of frames is tiny next to what they hold, so its size can't tell how many tasks to use
+    frames = frames.repartition(-(-frames.count() // FRAMES_PER_TASK) or 1, "bundle", "frame")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = shared_file_system(folder)
