@@ -9,6 +9,8 @@ is encoded by itself, in whatever task, and the chunks' ids are joined in order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -19,6 +21,7 @@ from fintally.sources.tables import materialize
 
 SPACE_MARK = "▁"
 CHUNK_CHARS = 1 << 16
+TEXTS_AT_ONCE = 2000
 
 
 def _unsliced(array: pa.Array) -> pa.Array:
@@ -26,6 +29,12 @@ def _unsliced(array: pa.Array) -> pa.Array:
     return array.take(pa.array(range(len(array)))) if array.offset else array
 
 
+def _in_parts(work: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.Array:
+    """``work`` on a few texts at a time, which bounds the memory that their words take."""
+    starts = range(0, max(1, len(column)), TEXTS_AT_ONCE)
+    return pa.concat_arrays([work(column.slice(start, TEXTS_AT_ONCE)) for start in starts])
+
+
 class Codec:
     """Encodes and decodes with one model; made anew in each Python worker."""
 
@@ -94,7 +103,7 @@ def encoded(text: Column, codec) -> Column:
     """Ids of a text column; NULL stays NULL and an empty text has none."""
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        return codec.value.load().encode(texts)
+        return _in_parts(codec.value.load().encode, texts)
 
     return ids_of(text)
 
@@ -103,7 +112,7 @@ def decoded(ids: Column, codec) -> Column:
     """Text of an id column; NULL stays NULL."""
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        return codec.value.load().decode(lists)
+        return _in_parts(codec.value.load().decode, lists)
 
     return text_of(ids)
 
