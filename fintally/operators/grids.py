@@ -38,7 +38,7 @@ def cut_at_marker(grid: DataFrame, marker: str, column: int = 1) -> DataFrame:
 def has_marker(grid: DataFrame, marker: str, column: int = 1) -> DataFrame:
     """One row per sheet of ``grid`` with a boolean ``has_marker``."""
     return grid.groupBy(*SHEET).agg(
-        F.max((cell(column) == marker).cast("int")).cast("boolean").alias("has_marker"))
+        F.coalesce(F.bool_or(cell(column) == marker), F.lit(False)).alias("has_marker"))
 
 
 def label_sections(grid: DataFrame, markers: list[str], column: int = 1) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.functions import decimal_numeral, fiscal_year_label, integer_numeral, iso_date
+from fintally.functions.returns import annual_return
 from fintally.operators.grids import by_name, sheet_records
 from fintally.sinks.files import write_parquet
-from fintally.sources.tables import job_folder, read_table
+from fintally.sources.tables import job_folder, materialize, read_table
+from fintally.sources.workbooks import decode_workbooks
 
 BOND_PREFIX = "bonds/"
 MONEY = "decimal(18,2)"
@@ -115,6 +117,35 @@ def bond_holdings_by_account(grid: DataFrame) -> DataFrame:
                  F.min("investment_date").alias("first_investment")))
 
 
+def bond_annual_returns(grid: DataFrame) -> DataFrame:
+    """Money invested and received, and the annual return, of every bond bought in each workbook.
+
+    Blank amounts count 0. Payments without a date are in the sums but not in the
+    return. Repayments that name no bond belong to none.
+    """
+    zero = F.lit(0).cast(MONEY)
+    paid = purchases(grid).select("source_file", F.col("isin_code").alias("isin"), F.lit(True).alias("bought"),
+                                  F.col("investment_date").alias("day"),
+                                  F.coalesce("invested_amount", zero).alias("amount"))
+    got = repayments(grid).where(F.col("bond_id").isNotNull()).select(
+        "source_file", F.col("bond_id").alias("isin"), F.lit(False).alias("bought"),
+        F.col("repayment_date").alias("day"),
+        (F.coalesce("interest_payment", zero) + F.coalesce("principal_repaid", zero)).cast(MONEY).alias("amount"))
+    bought = F.col("bought")
+    flow = F.struct(F.unix_date("day").alias("day"),
+                    F.when(bought, -F.col("amount")).otherwise(F.col("amount")).cast("double").alias("amount"))
+    return (paid.unionByName(got).groupBy("source_file", "isin")
+            .agg(F.coalesce(F.sum(F.when(bought, F.col("amount"))), zero).cast(MONEY).alias("invested"),
+                 F.coalesce(F.sum(F.when(~bought, F.col("amount"))), zero).cast(MONEY).alias("received"),
+                 F.min(F.when(bought, F.col("day"))).alias("first_purchase"),
+                 F.max(F.when(~bought, F.col("day"))).alias("last_repayment"),
+                 F.collect_list(F.when(F.col("day").isNotNull(), flow)).alias("flows"),
+                 F.bool_or(bought).alias("held"))
+            .where("held")
+            .select("source_file", "isin", "invested", "received", "first_purchase", "last_repayment",
+                    annual_return(F.col("flows")).alias("annual_return")))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of input tables
 
@@ -154,3 +185,9 @@ def bond_income_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bond_holdings_by_account_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bond_holdings_by_account(_grid(spark, data_dir))
+
+
+def bond_annual_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns of all bonds straight from the workbook files."""
+    files = read_table(spark, data_dir, "workbook_files").where(F.col("path").startswith(BOND_PREFIX))
+    return bond_annual_returns(materialize(decode_workbooks(files, ["Transactions", "Repayment"]), "bond_workbooks"))

@@ -16,10 +16,13 @@ sort-merge join with skew splitting remains the fallback.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.functions import full_name
+from fintally.operators.ordering import running_aggregates
 from fintally.sinks.files import (read_delimited, refresh_partitions, write_delimited,
                                   write_partitioned_parquet)
 from fintally.sources.tables import read_table, run_folder
@@ -160,6 +163,36 @@ def customer_payment_totals(headers: DataFrame, details: DataFrame, customers: D
                     F.coalesce("paid", F.lit(0).cast(MONEY)).alias("payment_amount")))
 
 
+def receivables_aging(headers: DataFrame, details: DataFrame, customers: DataFrame, payments: DataFrame,
+                      as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """What each customer still owes on ``as_of``, by the age of the unpaid orders.
+
+    A customer's payments settle the orders from the oldest on, whatever they were meant for;
+    ``credit`` is what is left of them. Cancelled orders and what is dated after ``as_of`` don't count.
+    An order without a date is settled first and counts as the oldest.
+    """
+    day = F.lit(as_of).cast("date")
+
+    def by_then(date: str):
+        return F.coalesce(F.col(date) <= day, F.lit(True))
+
+    orders = (order_customer_summary(headers, details, customers)
+              .where(by_then("order_date") & F.coalesce(F.col("status") != "Cancelled", F.lit(True)))
+              .select("customer_number", "order_date", "order_number",
+                      F.coalesce("order_amount", F.lit(0)).cast(MONEY).alias("amount")))
+    paid = (payments.where(by_then("paymentDate")).groupBy(F.col("customerNumber").alias("_payer"))
+            .agg(F.sum("amount").alias("_paid")))
+    billed = running_aggregates(orders, ["customer_number"], [F.col("order_date").asc_nulls_first(), F.col("order_number").asc()],
+                                {"billed": ("sum", "amount", False)}, stage_input=True)
+    paid_in = F.coalesce("_paid", F.lit(0))
+    age = F.coalesce(F.datediff(day, "order_date"), F.lit(1 << 30))
+    due = F.greatest(F.least(F.col("amount"), F.col("billed") - paid_in), F.lit(0))
+    ages = {"due_30": age <= 30, "due_60": age.between(31, 60), "due_90": age.between(61, 90), "due_older": age > 90}
+    return (billed.join(paid, F.col("customer_number") == F.col("_payer"), "left").groupBy("customer_number")
+            .agg(*[F.coalesce(F.sum(F.when(old, due)), F.lit(0)).cast(MONEY).alias(name) for name, old in ages.items()],
+                 F.greatest(F.max(paid_in) - F.sum("amount"), F.lit(0)).cast(MONEY).alias("credit")))
+
+
 def monthly_distinct_customers_approx(headers: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Approximate distinct ordering customers per month.
 
@@ -360,6 +393,10 @@ def customer_payment_totals_job(spark: SparkSession, data_dir: str) -> DataFrame
     return read_delimited(spark, path, CUSTOMER_PAYMENT_SCHEMA.replace("decimal(12,2)", "decimal(18,2)"))
 
 
+def receivables_aging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return receivables_aging(*_load(spark, data_dir, "order_headers", "order_details", "customers", "payments"))
+
+
 def manager_sales_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     h, d, c, e = _load(spark, data_dir, "order_headers", "order_details", "customers", "employees")
     return manager_sales_rollup(h, d, c, e)
@@ -480,3 +517,17 @@ SELECT CAST(year(orderDate) AS INTEGER) AS order_year, CAST(month(orderDate) AS
        COUNT(DISTINCT customerNumber) AS customers
 FROM order_headers GROUP BY 1, 2
 """
+
+RECEIVABLES_AGING_SQL = """
+WITH o AS (
+  SELECT h.customerNumber AS c, h.orderDate AS d, h.orderNumber AS n, COALESCE(SUM(quantityOrdered * priceEach), 0) AS amount
+  FROM order_headers h JOIN order_details USING (orderNumber) JOIN customers USING (customerNumber)
+  WHERE h.orderDate <= DATE '2025-12-31' AND h.status <> 'Cancelled' GROUP BY 1, 2, 3),
+p AS (SELECT customerNumber AS c, SUM(amount) AS paid FROM payments WHERE paymentDate <= DATE '2025-12-31' GROUP BY 1),
+r AS (
+  SELECT c, DATE '2025-12-31' - d AS age, amount, COALESCE(paid, 0) AS paid,
+         GREATEST(0, LEAST(amount, SUM(amount) OVER (PARTITION BY c ORDER BY d, n) - COALESCE(paid, 0))) AS due
+  FROM o LEFT JOIN p USING (c))
+SELECT c AS customer_number, COALESCE(SUM(due) FILTER (WHERE age <= 30), 0), COALESCE(SUM(due) FILTER (WHERE age BETWEEN 31 AND 60), 0),
+       COALESCE(SUM(due) FILTER (WHERE age BETWEEN 61 AND 90), 0), COALESCE(SUM(due) FILTER (WHERE age > 90), 0),
+       GREATEST(0, MAX(paid) - SUM(amount)) FROM r GROUP BY 1"""

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from fintally.functions import decimal_numeral, holding_term, integer_numeral
 from fintally.operators.grids import (by_name, cut_at_marker, has_marker, label_sections,
                                       promote_header, slice_rows, split_at_first_markers)
-from fintally.sources.tables import read_table
+from fintally.sinks.files import write_parquet
+from fintally.sources.tables import job_folder, materialize, read_table
+from fintally.sources.workbooks import decode_workbooks
 
 TAX_PREFIX = "tax/"
 STOP_MARKER = "Equity - Buyback"
@@ -64,6 +66,14 @@ def long_term_gains(lots: DataFrame) -> DataFrame:
             .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(MONEY).alias(m) for m in measures]))
 
 
+def gains_by_term(lots: DataFrame) -> DataFrame:
+    """Number of lots and their sums per report, holding term and symbol (a sum of only NULLs is 0)."""
+    measures = ["quantity", "buy_value", "sell_value", "profit"]
+    return (lots.groupBy("source_file", "term", "symbol")
+            .agg(F.count(F.lit(1)).alias("lots"),
+                 *[F.coalesce(F.sum(m), F.lit(0)).cast(MONEY).alias(m) for m in measures]))
+
+
 def total_profit(grid: DataFrame, gains: DataFrame) -> DataFrame:
     """Long-term profit per accepted tax report, 0 when it has no long lots."""
     accepted = (has_marker(_tax_sheets(grid).where(F.col("sheet_no") == 0), STOP_MARKER)
@@ -130,6 +140,18 @@ def total_profit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_profit(grid, long_term_gains(tax_lots(grid)))
 
 
+def tax_workbook_gains_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gains per report, term and symbol straight from the workbook files.
+
+    Reports without the stop marker are listed in the stored table ``rejected_reports``.
+    """
+    files = read_table(spark, data_dir, "workbook_files").where(F.col("path").startswith(TAX_PREFIX))
+    grid = materialize(decode_workbooks(files).where(F.col("sheet_no") == 0), "tax_workbooks")
+    write_parquet(rejected_tax_reports(grid), f"{job_folder(spark, 'tax_workbook_gains')}/rejected_reports",
+                  mode="overwrite")
+    return gains_by_term(tax_lots(grid))
+
+
 def tax_section_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax_section_summary(_grid(spark, data_dir))
 

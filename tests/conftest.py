@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["statement_lines", "trades", "workbook_rows", "charge_sessions", "brand_pairs",
           "order_details", "order_headers", "customers", "payments", "products",
-          "product_lines", "employees"]
+          "product_lines", "employees", "dividends", "broker_ledger"]
 
 
 def data_root() -> str:
