@@ -133,7 +133,7 @@ def encode_texts(docs: DataFrame, codec, text_col: str = "text", chunk_chars: in
     cut = F.regexp_extract_all(F.col(f"_row.`{text_col}`"), F.lit(rf"(?s) *.{{0,{chunk_chars}}}[^ ]+(?: +\z)?| +\z"), F.lit(0))
     chunks = (giants.select("_key", F.posexplode(cut).alias("_place", "_chunk")).repartition("_key", "_place")
               # the space that a later chunk begins with is the one that encoding puts there
-              .select("_key", "_place", encoded(F.when(F.col("_place") > 0, F.substring("_chunk", 2, chunk_chars * 1000))
+              .select("_key", "_place", encoded(F.when(F.col("_place") > 0, F.substr("_chunk", F.lit(2)))
                                                 .otherwise(F.col("_chunk")), codec).alias("_ids")))
     joined = chunks.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("_place", "_ids"))).alias("_parts"))
     return short.unionByName(giants.join(joined, "_key").select("_row.*", F.flatten("_parts._ids").alias("tokens")))
