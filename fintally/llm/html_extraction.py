@@ -53,6 +53,8 @@ CONTAINERS = frozenset("html body div section center table tbody tr td".split())
 #: Longer texts never count as labels of the template.
 LONGEST_LABEL = 200
 LONGEST_GROUP = 3
+#: Shares in which the tasks' expressions of one host are merged.
+HOST_SHARES = 32
 TEXT = "#"
 
 
@@ -219,8 +221,8 @@ def learn_wrappers(pages: DataFrame, host: Column, html_col: str = "html") -> Da
     """``(host, paths)``: where the article stands on each host's pages.
 
     All pages take part. Each task aligns its own pages first and passes on one
-    expression per host, so a host with a third of all pages costs no more to
-    finish than any other.
+    expression per host. Those of a host that many tasks have met are merged in shares, then the
+    shares, and each merge reads them one at a time, so no task holds them all.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, dict] = {}
@@ -232,16 +234,25 @@ def learn_wrappers(pages: DataFrame, host: Column, html_col: str = "html") -> Da
                                           pa.array(map(json.dumps, wrappers.values()), pa.string())],
                                          names=["host", "wrapper"])
 
-    def combine(wrappers: pa.Table) -> pa.Table:
-        whole = None
-        for text in wrappers.column("wrapper"):
-            part = json.loads(text.as_py())
-            whole = merge(whole, part) if whole else part
-        return pa.table({"host": wrappers.column("host")[:1], "paths": pa.array([article_paths(whole)], pa.list_(pa.string()))})
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, whole = None, None
+        for batch in batches:
+            for name, text in zip(batch.column("host").to_pylist(), batch.column("wrapper")):
+                part = json.loads(text.as_py())
+                whole = merge(whole, part) if whole else part
+        yield pa.RecordBatch.from_arrays([pa.array([name], pa.string()), pa.array([json.dumps(whole)], pa.string())],
+                                         names=["host", "wrapper"])
+
+    @F.arrow_udf("array<string>")
+    def paths(wrappers: pa.Array) -> pa.Array:
+        return pa.array([article_paths(json.loads(text.as_py())) for text in wrappers], pa.list_(pa.string()))
 
+    wrapper = "host string, wrapper string"
     return (pages.where(F.col(html_col).isNotNull()).select(host.alias("host"), F.col(html_col).alias("page"))
-            .mapInArrow(align, "host string, wrapper string")
-            .groupBy("host").applyInArrow(combine, "host string, paths array<string>"))
+            .mapInArrow(align, wrapper).withColumn("share", F.pmod(F.spark_partition_id(), F.lit(HOST_SHARES)))
+            .groupBy("host", "share").applyInArrow(combine, wrapper)
+            .groupBy("host").applyInArrow(combine, wrapper)
+            .select("host", paths("wrapper").alias("paths")))
 
 
 def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
