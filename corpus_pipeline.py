@@ -22,8 +22,16 @@ from fintally.llm.subword_tokens import encode_texts, load_codec
 from fintally.sources.tables import materialize, read_table
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
+def _number_rows(docs: DataFrame) -> DataFrame:
+    """Store the documents with ``_row``, a number of their own; ids can repeat."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+
+
+def _keep_first(numbered: DataFrame, groups: DataFrame) -> DataFrame:
+    """Keep one row of each group, that with the smallest id. ``groups`` has ``_row`` and ``_group`` of every row."""
+    first = F.min(F.struct("doc_id", "_row"))
+    kept = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(first.alias("_first"))
+    return numbered.join(kept.select("_first._row"), "_row", "left_semi").drop("_row")
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +40,16 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each text. Rows that repeat that id and text stay too."""
-    return _keep(docs, exact_duplicates(docs).where("kept").select("doc_id"))
+    """Keep one row of each text, that with the smallest id."""
+    numbered = _number_rows(docs)
+    return _keep_first(numbered, exact_duplicates(numbered, "_row").select("_row", F.col("keep_id").alias("_group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose SimHash fingerprints differ in up to two bits."""
-    return _keep(docs, near_duplicates(docs, shingle_words=3, max_bits=2)
-                 .where("doc_id = component_id").select("doc_id"))
+    """Keep one row, that with the smallest id, of each group whose SimHash fingerprints differ in up to two bits."""
+    numbered = _number_rows(docs)
+    return _keep_first(numbered, near_duplicates(numbered, "_row", shingle_words=3, max_bits=2)
+                       .select("_row", F.col("component_id").alias("_group")))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -104,3 +104,18 @@ def test_pipeline_stages_on_odd_rows(spark):
         assert mixed.columns == table.columns
         tokens = corpus_pipeline.tokenize(spark, mixed, "")
         assert tokens.columns == [*table.columns, "tokens"] and tokens.count() == mixed.count()
+
+
+COPIES = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
+
+def made_up_text(seed: int) -> str:
+    return " ".join(random.Random(seed).choices("the quick brown fox jumps over a lazy dog".split(), k=30))
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_one_row_stays_of_each_text(spark, stage):
+    """Also of a table that was loaded twice, and if another text uses the id of a copy."""
+    rows = [(i, made_up_text(i), "en", "s", 9) for i in range(9)] * 2 + [(5, made_up_text(2), "en", "s", 9)]
+    got = stage(spark, spark.createDataFrame(rows, COPIES), "").collect()
+    assert sorted(tuple(r) for r in got) == rows[:9]
