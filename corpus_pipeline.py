@@ -28,8 +28,9 @@ def _number_rows(docs: DataFrame) -> DataFrame:
 
 
 def _keep_first(numbered: DataFrame, groups: DataFrame) -> DataFrame:
-    """Keep one row of each group, that with the smallest id. ``groups`` has ``_row`` and ``_group`` of every row."""
-    first = F.min(F.struct("doc_id", "_row"))
+    """Keep one row of each group, that with the smallest id; a NULL id stays only if the group has no other.
+    ``groups`` has ``_row`` and ``_group`` of every row."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
     kept = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(first.alias("_first"))
     return numbered.join(kept.select("_first._row"), "_row", "left_semi").drop("_row")
 

@@ -119,3 +119,11 @@ def test_one_row_stays_of_each_text(spark, stage):
     rows = [(i, made_up_text(i), "en", "s", 9) for i in range(9)] * 2 + [(5, made_up_text(2), "en", "s", 9)]
     got = stage(spark, spark.createDataFrame(rows, COPIES), "").collect()
     assert sorted(tuple(r) for r in got) == rows[:9]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_documents_without_an_id_stay(spark, stage):
+    """Unless a document with an id has the same text."""
+    rows = [(i, made_up_text(text), "en", "s", 9) for i, text in [(None, 1), (None, 2), (None, 2), (None, 3), (7, 3)]]
+    got = stage(spark, spark.createDataFrame(rows, COPIES), "").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [rows[0], rows[1], rows[4]]))
