@@ -6,8 +6,8 @@ a byte that did not follow there costs an escape and is tried at the next
 shorter context. The language that encodes a text in the fewest bits wins.
 
 The counts are frozen after training, so the code length of a byte depends only
-on the bytes before it. All of them are worked out once, into one table that
-holds every language side by side, and scoring a text is a lookup per byte.
+on the bytes before it. Those of all byte sequences that were seen are worked out once, into
+sorted tables that hold every language side by side, and scoring a text is a lookup per byte.
 """
 
 from __future__ import annotations
@@ -24,54 +24,80 @@ from fintally.sources.tables import materialize
 
 UNKNOWN = "und"
 CONTEXT_BYTES = 3
-#: Bytes that get a symbol of their own; rarer ones share the last symbol.
-SYMBOLS = 40
-PATHS = SYMBOLS ** (CONTEXT_BYTES + 1)
 #: Code lengths are kept in units of 1/256 bit, so sums are exact in any order.
 UNITS = 256
 #: Texts are read in pieces of this many bytes, so a very long text needs no more memory.
 PIECE = 1 << 18
+#: Training counts the byte sequences of about this many bytes at once.
+COUNTED = 1 << 22
+
+
+@dataclass
+class Order:
+    """What is known of contexts of one length. A path is a context and the byte after it, read as one number.
+
+    ``bits[i, language]`` is the code length of the last byte of ``paths[i]``, and ``escapes[i, language]``
+    that of the escape from ``contexts[i]``. Paths and contexts are sorted and are those that any language has.
+    """
+
+    paths: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
 
 
 @dataclass
 class LanguageModel:
-    """``symbols`` maps a byte to its symbol; ``bits[path, language]`` is the code length of
-    the last symbol of a path after the ones before it (5 MB for each language)."""
+    """``orders[n]`` has the contexts of ``n`` bytes."""
 
     languages: list[str]
-    symbols: np.ndarray
-    bits: np.ndarray
+    orders: list[Order]
 
 
-def _paths(data: bytes, symbols: np.ndarray) -> Iterator[np.ndarray]:
-    """For every byte the number that its symbol and those of the context bytes before it make."""
+def _paths(data: bytes) -> Iterator[np.ndarray]:
+    """For every byte the number that it and the context bytes before it make. ASCII letters count as lower case."""
     for start in range(0, len(data), PIECE):
         before = data[max(0, start - CONTEXT_BYTES):start].rjust(CONTEXT_BYTES)
         piece = data[start:start + PIECE]
-        seen = symbols[np.frombuffer(before + piece, np.uint8)]
-        path = np.zeros(len(piece), np.int32)
+        seen = np.frombuffer((before + piece).lower(), np.uint8)
+        path = np.zeros(len(piece), np.uint32)
         for i in range(CONTEXT_BYTES + 1):
-            path *= SYMBOLS
-            path += seen[i:i + len(piece)]
+            path <<= 8
+            path |= seen[i:i + len(piece)]
         yield path
 
 
-def _code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Code length in bits of every path, from the counts of one language's paths.
+def _last_bytes(paths: np.ndarray, count: int) -> np.ndarray:
+    return paths & np.uint32((1 << 8 * count) - 1)
+
+
+def _code_lengths(counts: list[tuple[np.ndarray, np.ndarray]]) -> list[Order]:
+    """Code lengths of all paths, from each language's paths and their counts.
 
     A context seen n times with d different followers gives a follower its count
     over n + d and the escape d over n + d (PPM method C). Below the empty
-    context all symbols are equally likely.
+    context all 256 bytes are equally likely.
     """
-    price = np.full((1, SYMBOLS), np.log2(SYMBOLS))
+    orders: list[Order] = []
+    every = np.unique(np.concatenate([paths for paths, _ in counts])) if counts else np.zeros(0, np.uint32)
+    shorter_paths, shorter = np.arange(256, dtype=np.uint32), np.full((256, len(counts)), 8.0)
     for order in range(CONTEXT_BYTES + 1):
-        own = counts.reshape(-1, SYMBOLS ** order, SYMBOLS).sum(axis=0)
-        total, kinds = own.sum(axis=1, keepdims=True), (own > 0).sum(axis=1, keepdims=True)
-        shorter = np.tile(price, (len(own) // len(price), 1))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            escape = np.where(total > 0, np.log2((total + kinds) / kinds), 0.0)
-            price = np.where(own > 0, np.log2((total + kinds) / own), shorter + escape)
-    return price.ravel()
+        paths = np.unique(_last_bytes(every, order + 1))
+        contexts, context = np.unique(paths >> 8, return_inverse=True)
+        price = shorter[np.searchsorted(shorter_paths, _last_bytes(paths, max(order, 1)))]
+        escapes = np.zeros((len(contexts), len(counts)))
+        for i, (own_paths, n) in enumerate(counts):
+            own = np.bincount(np.searchsorted(paths, _last_bytes(own_paths, order + 1)), n, len(paths))
+            total, kinds = np.bincount(context, own, len(contexts)), np.bincount(context, own > 0, len(contexts))
+            met = total > 0
+            escapes[met, i] = np.log2((total[met] + kinds[met]) / kinds[met])
+            price[:, i] += escapes[context, i]
+            seen = own > 0
+            price[seen, i] = np.log2((total + kinds)[context[seen]] / own[seen])
+        orders.append(Order(paths, np.rint(price * UNITS).astype(np.uint16),
+                            contexts, np.rint(escapes * UNITS).astype(np.uint16)))
+        shorter_paths, shorter = paths, price
+    return orders
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
@@ -81,8 +107,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
     About ``docs_per_language`` documents of each language are read at most, chosen
     by a hash of the id, so training takes the same time for any number of rows
     and a rare language keeps all its documents. Rows with a NULL text or language
-    teach nothing. Context counts are summed in Spark; the driver receives one
-    number for every path that occurs in a language, which is a bounded table.
+    teach nothing. All 256 byte values are told apart. Context counts are summed in Spark; the driver receives
+    one number for every sequence of four bytes that occurs in a language's sample.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rates = materialize(known.groupBy(F.col(lang_col).alias("_lang")).agg(
@@ -92,52 +118,58 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
                          .select(F.col(lang_col).alias("lang"), F.encode(F.col(text_col), "UTF-8").alias("data")),
                          "language_sample")
 
-    def bytes_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            totals = np.zeros(256, np.int64)
-            for data in batch.column(0):
-                totals += np.bincount(np.frombuffer(data.as_py().lower(), np.uint8), minlength=256)
-            yield pa.RecordBatch.from_arrays([pa.array(range(256)), pa.array(totals)], names=["byte", "n"])
-
-    common = (sample.select("data").mapInArrow(bytes_seen, "byte bigint, n bigint").groupBy("byte")
-              .agg(F.sum("n").alias("n")).where("n > 0").orderBy(F.desc("n"), "byte").limit(SYMBOLS - 1).collect())
-    symbols = np.full(256, SYMBOLS - 1, np.uint8)
-    for i, row in enumerate(common):
-        symbols[row.byte] = i
-    symbols[ord("A"):ord("Z") + 1] = symbols[ord("a"):ord("z") + 1]
+    def counted(lang: str, parts: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found.astype(np.int64)), pa.array(n)],
+                                          names=["lang", "path", "n"])
 
     def paths_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist())
             for lang in np.unique(langs):
-                counts = np.zeros(PATHS, np.int64)
+                parts, held = [], 0
                 for i in np.flatnonzero(langs == lang):
-                    for path in _paths(batch.column(1)[int(i)].as_py(), symbols):
-                        np.add.at(counts, path, 1)
-                found = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([str(lang)] * len(found)), pa.array(found), pa.array(counts[found])],
-                    names=["lang", "path", "n"])
+                    for path in _paths(batch.column(1)[int(i)].as_py()):
+                        parts.append(path)
+                        held += len(path)
+                        if held >= COUNTED:
+                            yield counted(str(lang), parts)
+                            parts, held = [], 0
+                if parts:
+                    yield counted(str(lang), parts)
 
     seen = (sample.mapInArrow(paths_seen, "lang string, path bigint, n bigint")
             .groupBy("lang", "path").agg(F.sum("n").alias("n")).toArrow())
-    langs = np.array(seen.column("lang").to_pylist())
-    paths, n = seen.column("path").to_numpy(), seen.column("n").to_numpy()
-    languages = np.unique(langs).tolist()
-    bits = np.zeros((PATHS, len(languages)), np.uint16)
-    for i, lang in enumerate(languages):
-        counts = np.zeros(PATHS)
-        counts[paths[langs == lang]] = n[langs == lang]
-        bits[:, i] = np.rint(_code_lengths(counts) * UNITS)
-    return LanguageModel(languages, symbols, bits)
+    langs = seen.column("lang").combine_chunks().dictionary_encode()
+    of, names = langs.indices.to_numpy(), langs.dictionary.to_pylist()
+    paths, n = seen.column("path").to_numpy().astype(np.uint32), seen.column("n").to_numpy()
+    languages = sorted(names)
+    return LanguageModel(languages, _code_lengths([(paths[own], n[own]) for own in
+                                                   (of == names.index(lang) for lang in languages)]))
+
+
+def _find(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values stand in the sorted table, and where those do."""
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    found = table[at] == values
+    return found, at[found]
 
 
 def score_text(text: str, model: LanguageModel) -> tuple[str, float]:
     """The language that needs the fewest bits for the whole text, and its probability
     if all languages are equally likely beforehand."""
     total = np.zeros(len(model.languages), np.int64)
-    for path in _paths(text.encode("utf-8", "replace"), model.symbols):
-        total += model.bits[path].sum(axis=0, dtype=np.int64)
+    for left in _paths(text.encode("utf-8", "replace")):
+        for order in reversed(range(CONTEXT_BYTES + 1)):  # what no language has seen is tried at the next shorter context
+            known = model.orders[order]
+            left = _last_bytes(left, order + 1)
+            found, at = _find(left, known.paths)
+            total += known.bits[at].sum(axis=0, dtype=np.int64)
+            left = left[~found]
+            if not len(left):
+                break
+            total += known.escapes[_find(left >> 8, known.contexts)[1]].sum(axis=0, dtype=np.int64)
+        total += 8 * UNITS * len(left)
     best = int(total.argmin())
     return model.languages[best], float(1 / np.exp2((total[best] - total) / UNITS).sum())
 

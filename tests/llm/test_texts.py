@@ -60,6 +60,17 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(asked, nothing).collect()} == {"und"}
 
 
+def test_rare_scripts_are_told_apart(spark):
+    """However many other bytes are more frequent."""
+    plain = " ".join(f"{a}{b}" for a in "abcdefghijklmnopqrstuvwxyz0123456789" for b in "abcdefghijklmnopqrstuvwxyz.,:;?!") * 9
+    known = [(1, plain, "en"), (2, "то је била једна кућа поред реке и њена врата", "sr"),
+             (3, "це була одна хата біля річки та її двері", "uk"), (4, "това беше една къща до реката и вратата й", "bg")]
+    model = train(spark.createDataFrame(known, "doc_id int, text string, lang string"))
+    asked = spark.createDataFrame([("једна врата",), ("одна річка біля хати",), ("къщата беше до вратата",), ("ab cd ef gh ij 日",)],
+                                  "text string")
+    assert [r.lang_pred for r in identify_languages(asked, model).collect()] == ["sr", "uk", "bg", "en"]
+
+
 def test_source_mix(spark):
     draw = random.Random(2)
     rows = [(i, draw.choice(["a", "b", "B", None, "tiny"] if i < 40 else ["a", "b", "B", None]),
