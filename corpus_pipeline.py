@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fintally.llm.exact_dedup import exact_duplicates
 from fintally.llm.jobs import TOKEN_MODEL, cyclic_weights
-from fintally.llm.language_id import UNKNOWN, identify_languages, train
+from fintally.llm.language_id import UNKNOWN, has_letter, identify_languages, train
 from fintally.llm.simhash_dedup import near_duplicates
 from fintally.llm.source_mixing import plan_mix, take_copies
 from fintally.llm.subword_tokens import encode_texts, load_codec
@@ -36,8 +36,12 @@ def _keep_first(numbered: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told; NULL texts and texts without a letter go."""
-    return identify_languages(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Keep the documents whose language can be told; NULL texts and texts without a letter go.
+    If no document is labelled, no language can be learned, and all others stay."""
+    model = train(docs)
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
+    return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

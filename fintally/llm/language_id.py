@@ -174,6 +174,11 @@ def score_text(text: str, model: LanguageModel) -> tuple[str, float]:
     return model.languages[best], float(1 / np.exp2((total[best] - total) / UNITS).sum())
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for NULL."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs``.
 
@@ -191,7 +196,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
                                            pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
-    readable: Column = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
+    readable = has_letter(F.col(text_col)) & F.lit(bool(model.languages))
     guess = predict(F.when(readable, F.col(text_col)))
     return (docs.withColumn("_guess", guess)
             .withColumns({"lang_pred": F.coalesce("_guess.lang", F.lit(UNKNOWN)),

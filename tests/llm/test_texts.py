@@ -138,3 +138,9 @@ def test_documents_without_an_id_stay(spark, stage):
     rows = [(i, made_up_text(text), "en", "s", 9) for i, text in [(None, 1), (None, 2), (None, 2), (None, 3), (7, 3)]]
     got = stage(spark, spark.createDataFrame(rows, COPIES), "").collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [rows[0], rows[1], rows[4]]))
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some text", None, "s", 9), (2, None, None, "s", 0), (3, "12 ?!", None, "s", 5), (4, "日本", None, "s", 2)]
+    got = corpus_pipeline.drop_unreadable(spark, spark.createDataFrame(rows, COPIES), "").collect()
+    assert sorted(tuple(r) for r in got) == [rows[0], rows[3]]
