@@ -3,8 +3,9 @@
 A host's pages share a template. Their token streams (tags and texts) are aligned
 one after the other into one expression without alternatives: what only some pages have becomes
 optional, what stands in a row becomes repeated, and a text that differs between
-pages becomes a slot. The expression then tells which of its slots hold the
-article, and every page of the host is read with that answer.
+pages becomes a slot. The expression then tells which of its slots can hold an
+article, and every page of the host is read with that answer: its marked article if it has one,
+else all text that is not the template's.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections import defaultdict
+import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,14 +39,20 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 ENDS_PARAGRAPH = frozenset("""address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6
                               header hr main nav ol p pre section table ul""".split())
 ARTICLE = frozenset(["article", "main"])
-#: Elements, and words in their class, id or role, whose text is not part of an article.
+ARTICLE_NAMES = frozenset(["main", "main-content"])
+#: Elements, and classes, ids and roles, whose text is not part of an article.
 ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
 ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
     comments consent cookie cookies disclaimer discussion footer login menu modal nav navbar navigation newsletter notice
     notification pager pagination popup promo promoted promotion related replies search share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget""".split())
+#: A class such as ``left-sidebar-box`` means the same as ``sidebar``; ``has-sidebar`` does not.
+PLACE_WORDS = frozenset("""area article bar block bottom box button buttons container form global group icons inner item items
+    left link links list main outer page panel post primary right secondary section site top unit wrap wrapper""".split())
 #: Outside the article only; inside, they hold its title.
-HEADER_WORDS = frozenset(["header", "masthead"])
+HEADER_NAMES = frozenset("header masthead site-header main-header global-header top-header".split())
+#: These are never asides, whatever their classes say.
+NEVER_ASIDE = frozenset(["html", "body"]) | ARTICLE
 #: A new list item, row or paragraph does not end one outside of these.
 HOLDS = frozenset("table ul ol dl div article section main aside td th form button".split())
 #: Elements nested deeper than this count as part of the one at this depth.
@@ -59,9 +67,24 @@ TEXT = "#"
 
 
 def _name(tag: str, more: str) -> str:
-    """Tag with the words of its class, id and role; digits, which often number a page, are left out."""
-    words = {w for m in NAMES.finditer(more) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return ".".join([tag, *sorted(words)])
+    """Tag with its classes, id and role; digits, which often number a page, are left out."""
+    names = {"-".join(re.findall("[a-z]+", name)) for m in NAMES.finditer(more)
+             for name in (m[1] or m[2] or m[3] or "").lower().split()}
+    return ".".join([tag, *sorted(names - {""})])
+
+
+@lru_cache(1 << 14)
+def _marks_article(name: str) -> bool:
+    tag, *names = name.split(".")
+    return tag in ARTICLE or not ARTICLE_NAMES.isdisjoint(names)
+
+
+@lru_cache(1 << 14)
+def _named_aside(name: str) -> bool:
+    """Whether a whole class, id or role of the element says that it is an aside."""
+    tag, *names = name.split(".")
+    return tag not in NEVER_ASIDE and not _marks_article(name) and any(
+        not ASIDE_WORDS.isdisjoint(words) and words <= ASIDE_WORDS | PLACE_WORDS for words in (set(n.split("-")) for n in names))
 
 
 def read_tokens(page: str) -> Iterator[tuple[str, str]]:
@@ -104,7 +127,9 @@ def read_tokens(page: str) -> Iterator[tuple[str, str]]:
 
 def page_expression(page: str) -> dict:
     """One page's token stream as an expression: elements with their content in order, where
-    like elements in a row are already one repeated element."""
+    like elements in a row are already one repeated element. ``page`` tells texts of different pages apart,
+    and ``share`` has the length of the text in an element named as an aside, and that of its page."""
+    number = zlib.crc32(page.encode("utf-8", "replace"))
     path = [{"name": "", "items": []}]
     deeper = 0
     for kind, value in read_tokens(page):
@@ -121,11 +146,29 @@ def page_expression(page: str) -> dict:
             path[-1]["items"].append(done)
             _fold(path[-1]["items"])
         elif kind == "text" and (text := " ".join(value.split())):
-            path[-1]["items"].append({"name": TEXT, "text": text if len(text) <= LONGEST_LABEL else None, "chars": len(text)})
+            path[-1]["items"].append({"name": TEXT, "text": text if len(text) <= LONGEST_LABEL else None, "chars": len(text),
+                                      "page": number})
             _fold(path[-1]["items"])
+    asides: list[dict] = []
+    total = _weigh(path[0], asides)
+    for aside in asides:
+        aside["share"].append(total)
     return path[0]
 
 
+def _weigh(node: dict, asides: list[dict]) -> int:
+    """Length of the text in a node; collects the elements that are named as asides."""
+    if node["name"] == TEXT:
+        return node["chars"]
+    if node["name"].partition(".")[0] in ASIDE_TAGS:
+        return 0
+    chars = sum(_weigh(item, asides) for item in node["items"])
+    if _named_aside(node["name"]):
+        node["share"] = [chars]
+        asides.append(node)
+    return chars
+
+
 def _names(items: list[dict]) -> list[str]:
     return [item["name"] for item in items]
 
@@ -142,10 +185,12 @@ def _fold(items: list[dict]) -> None:
 
 def merge(a: dict, b: dict) -> dict:
     """One expression that fits whatever either of two equally named ones fits."""
-    flags = {k: True for k in ("optional", "repeated") if k in a or k in b}
+    flags: dict = {k: True for k in ("optional", "repeated") if k in a or k in b}
     if a["name"] == TEXT:
         return flags | {"name": TEXT, "text": a["text"] if a["text"] == b["text"] else None,
-                        "chars": a["chars"] + b["chars"]}
+                        "chars": a["chars"] + b["chars"], "page": a["page"] if a["page"] == b["page"] else None}
+    if "share" in a:
+        flags["share"] = [x + y for x, y in zip(a["share"], b["share"])]
     ours, theirs = a["items"], b["items"]
     if (left := _names(ours)) == (right := _names(theirs)):
         return flags | {"name": a["name"], "items": [merge(x, y) for x, y in zip(ours, theirs)]}
@@ -161,60 +206,77 @@ def merge(a: dict, b: dict) -> dict:
     return flags | {"name": a["name"], "items": items}
 
 
+def _section(path: tuple[str, ...]) -> int:
+    """Depth of the innermost container on a path."""
+    return next((i for i in range(len(path), 0, -1) if path[i - 1].partition(".")[0] in CONTAINERS), 0)
+
+
 def article_paths(wrapper: dict) -> list[str]:
-    """Paths of the wrapper's elements whose own text belongs to the article.
+    """Paths of the wrapper's elements whose own text can belong to an article.
 
-    If the template marks an article, that is all text in it. Otherwise it is the text in the
-    innermost single container with most of what differs between pages, so labels that every
-    page repeats have no say in the choice. Menus, adverts, comments and other
-    asides are left out by the names of their elements either way.
+    That is all text in elements that mark an article, and outside of them all that is not
+    the same on different pages. Labels that pages repeat belong to it where they stand in one container with such
+    text; the paths of others start with ``?``. Menus, adverts, comments and other asides are left out by the names
+    of their elements, unless an element so named holds four fifths of its pages' text.
     """
-    slots, containers = [], {()}
+    slots: list[tuple[tuple[str, ...], bool, bool]] = []
 
     def walk(node: dict, path: tuple[str, ...], marked: bool) -> None:
         for item in node["items"]:
             if item["name"] == TEXT:
-                slots.append((path, marked, item["text"] is None, item["chars"]))
+                slots.append((path, marked, item["text"] is None or item["page"] is not None))
                 continue
-            tag, *words = item["name"].split(".")
-            inside = marked or tag in ARTICLE or "main" in words
-            outer = not inside and (tag in HEADER_WORDS or not HEADER_WORDS.isdisjoint(words))
-            if tag not in ASIDE_TAGS and ASIDE_WORDS.isdisjoint(words) and not outer:
-                if path in containers and tag in CONTAINERS and "repeated" not in item:
-                    containers.add((*path, item["name"]))
+            tag, *names = item["name"].split(".")
+            inside = marked or _marks_article(item["name"])
+            chars, total = item.get("share", (1, 1))
+            outer = not inside and (tag == "header" or not HEADER_NAMES.isdisjoint(names))
+            if tag not in ASIDE_TAGS and 5 * chars >= 4 * total and (not outer or tag in NEVER_ASIDE):
                 walk(item, (*path, item["name"]), inside)
 
     walk(wrapper, (), False)
-    if not (found := {path for path, marked, *_ in slots if marked}):
-        telling = [slot for slot in slots if slot[2]] or slots
-        weight: dict[tuple[str, ...], int] = defaultdict(int)
-        for path, _, _, chars in telling:
-            for depth in range(len(path) + 1):
-                weight[path[:depth]] += chars
-        most = max((path for path in containers if 5 * weight[path] >= 4 * weight[()]), key=len)
-        found = {path for path, *_ in slots if path[:len(most)] == most}
-    return sorted("/".join(path) for path in found)
+    sections = {path[:_section(path)] for path, marked, telling in slots if telling and not marked}
+    frames = {path for path in sections if not path or path[-1].partition(".")[0] in ("html", "body")}
+
+    def kept(path: tuple[str, ...]) -> bool:
+        own = _section(path)
+        return path[:own] in sections or any(path[:i] in sections - frames for i in range(own))
+
+    return sorted({("" if marked or kept(path) else "?") + "/".join(path) for path, marked, _ in slots})
+
+
+@lru_cache(1 << 10)
+def _ranks(paths: frozenset[str]) -> dict[str, int]:
+    """0 for paths in a marked article, 1 for other text of articles, 2 for labels."""
+    return {path.removeprefix("?"): 2 if path[:1] == "?" else 0 if any(map(_marks_article, path.split("/"))) else 1
+            for path in sorted(paths, key=lambda path: path[:1] != "?")}
 
 
 def article_text(page: str | None, paths: frozenset[str]) -> str:
     """Text at the given paths: character references decoded, white space folded, and one
-    space between blocks."""
-    parts, path, inside, deeper = [], [], "" in paths, 0
+    space between blocks. A page with a marked article gives that, one without gives its other text, and one
+    with nothing but labels gives these."""
+    ranks = _ranks(paths)
+    parts: list[tuple[int, str]] = []
+    path: list[str] = []
+    rank, deeper, best = ranks.get(""), 0, 2
     for kind, value in read_tokens(page or ""):
         if kind == "text":
-            if inside:
-                parts.append(html.unescape(value))
+            if rank is not None and rank <= best:
+                text = html.unescape(value)
+                parts.append((rank, text))
+                if not text.isspace():
+                    best = rank
             continue
         if value.partition(".")[0] not in INLINE:
-            parts.append(" ")
+            parts.append((-1, " "))
         if kind == "open" and len(path) >= DEEPEST:
             deeper += 1
         elif kind == "close" and deeper:
             deeper -= 1
         elif kind != "void":
             path.append(value) if kind == "open" else path.pop()
-            inside = "/".join(path) in paths
-    return " ".join("".join(parts).split())
+            rank = ranks.get("/".join(path))
+    return " ".join("".join(text for rank, text in parts if rank in (-1, best)).split())
 
 
 def learn_wrappers(pages: DataFrame, host: Column, html_col: str = "html") -> DataFrame:

@@ -118,3 +118,30 @@ def test_wrapper_marks_optional_and_repeated_parts():
         ("ul", False, False), ("h2", False, True), ("p", False, False)]
     assert whole["items"][0]["items"][0]["repeated"]
     assert article_text("<p>z", frozenset(article_paths(whole))) == "z"
+
+
+def texts_of(spark, pages: list[tuple[str | None, str]]) -> list[str]:
+    rows = [(i, url, page) for i, (url, page) in enumerate(pages)]
+    got = extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+@pytest.mark.parametrize("url", ["http://a.org/", None])
+def test_templates_of_one_host_do_not_cost_each_other_text(spark, url):
+    """Marked pages, pages without a mark, a rare template, and a title beside the text."""
+    site = "<body><div class=brand>Site name</div>"
+    pages = [(f"{site}<article><h1>A{i}</h1><p>{'marked text ' * 30}{i}</article>", f"A{i} {'marked text ' * 30}{i}")
+             for i in range(5)]
+    pages += [(f"{site}<div class=title>Title {i}</div><div class=text><h2>Summary</h2><p>{'plain text ' * 40}{i}</div>",
+               f"Title {i} Summary {'plain text ' * 40}{i}") for i in range(5)]
+    pages += [(f"{site}<section><p>short note</section>", "short note")] * 2
+    assert texts_of(spark, [(url, page) for page, _ in pages]) == [text for _, text in pages]
+
+
+@pytest.mark.parametrize("start", [
+    "<html class=no-comments><body class='page has-sidebar'><div>", "<body class=sidebar><main class=search>",
+    "<body><article class='post comments-open'>", "<body><div class='content share-enabled'>", "<body><div class=widget>"])
+def test_layout_classes_do_not_hide_the_page(spark, start):
+    pages = [f"{start}<h1>Head {i}</h1><p>{'some words ' * 9}{i}<div class='left-sidebar-box'>Ads {i}</div>" for i in range(3)]
+    assert texts_of(spark, [("http://a.org/", page) for page in pages]) == [
+        f"Head {i} {'some words ' * 9}{i}" for i in range(3)]
