@@ -10,7 +10,10 @@ Each module holds one operator that takes and returns DataFrames:
 * ``vector_search``: nearest neighbours by cosine;
 * ``subword_tokens``: SentencePiece encoding and decoding;
 * ``html_extraction``: the main text of web pages;
-* ``language_id``: language identification learned from labelled documents.
+* ``language_id``: language identification learned from labelled documents;
+* ``token_counts``: numbers of tokens under a byte-level BPE vocabulary;
+* ``periodic_runs``: passages that are repeated many times in a row;
+* ``target_resampling``: a draw of the documents most like a target set.
 
 ``jobs`` applies them to the corpus tables. Nothing outside this package
 imports it.

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from fintally.llm.exact_dedup import exact_duplicates
 from fintally.llm.html_extraction import extract_articles
 from fintally.llm.language_id import identify_languages, train
+from fintally.llm.periodic_runs import collapse_runs
 from fintally.llm.simhash_dedup import near_duplicates
 from fintally.llm.source_mixing import plan_mix
 from fintally.llm.substring_dedup import remove_repeated_passages
 from fintally.llm.subword_tokens import decoded, encode_texts, load_codec
+from fintally.llm.target_resampling import draw_documents
+from fintally.llm.token_counts import count_tokens, load_counter
 from fintally.llm.url_filter import judge_urls
 from fintally.llm.vector_search import nearest_neighbours
 from fintally.llm.warc_archive import plan_records, read_archive, write_archive
@@ -25,6 +28,9 @@ from fintally.operators.ordering import sequence_number
 from fintally.sources.tables import read_table, run_folder
 
 TOKEN_MODEL = "piece_bpe_32k.model"
+COUNT_VOCABULARY = "byte_bpe_50k.json"
+#: Texts with more tokens than this do not fit a model's context.
+TOKEN_LIMIT = 1024
 #: Listed addresses: a domain or one folder of it, and what to do with its pages.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
@@ -100,3 +106,32 @@ def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of what is left."""
     left = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for the model's context."""
+    counter = load_counter(spark, os.path.join(os.environ["TOKENIZER_DIR"], COUNT_VOCABULARY))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return (count_tokens(docs, counter)
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), "n_tokens")
+            .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
+
+
+def run_digests(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """For every document the number of its periodic runs, the longest one, and digests of all runs and of what is left.
+    Of runs of one length, that with the smallest start, then period, counts as the longest."""
+    found = collapse_runs(docs.select(id_col, "text"))
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run.length.alias("length"), (-run.start).alias("start"), (-run.period).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return (found.withColumn("_run", longest)
+            .select(id_col, F.size("runs").cast("bigint").alias("n_runs"), (-F.col("_run.start")).alias("start"), "_run.length",
+                    (-F.col("_run.period")).alias("period"),
+                    F.floor(F.lit(1000) * F.col("_run.length") / -F.col("_run.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed_text", 256).alias("collapsed_sha256")))
+
+
+def target_draw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of the documents that is drawn for being most like the benchmark's texts."""
+    return draw_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
