@@ -8,9 +8,11 @@ quiet one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from fintally.operators.ordering import running_aggregates
 from fintally.sinks.files import write_csv_report, write_parquet
 from fintally.sources.tables import read_table
 
@@ -50,6 +52,74 @@ def chargepoint_duration_quantiles(sessions: DataFrame, accuracy: int = 10000) -
                     F.col("_q")[1].alias("p90_duration")))
 
 
+DAY_SECONDS = 86_400
+
+
+def session_seconds(sessions: DataFrame) -> DataFrame:
+    """``chargepoint_id, charging_event, start, end`` in seconds, without time zones or clock changes.
+
+    A session whose times are no HH:MM:SS is left out; one that ends before it starts ends at its start.
+    """
+    def seconds(side: str) -> Column:
+        parts = F.split(f"{side}Time", ":")
+        return F.unix_date(f"{side}Date") * F.lit(DAY_SECONDS).cast("bigint") + sum(
+            parts[i].cast("int") * size for i, size in enumerate((3600, 60, 1)))
+
+    clock = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+    readable = sessions.where(F.col("StartTime").rlike(clock) & F.col("EndTime").rlike(clock)
+                              & F.col("StartDate").isNotNull() & F.col("EndDate").isNotNull())
+    return readable.select(F.col("CPID").alias("chargepoint_id"), F.col("ChargingEvent").alias("charging_event"),
+                           seconds("Start").alias("start"), F.greatest(seconds("Start"), seconds("End")).alias("end"))
+
+
+def wall_time(seconds: Column) -> Column:
+    """Seconds of :func:`session_seconds` as the time on the clock."""
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))).cast("timestamp")
+
+
+def daily_spans(sessions: DataFrame) -> DataFrame:
+    """First start and last end of the sessions that start on one day at one charge point.
+
+    No stretch of a day or more can be idle between them, so these spans say as much about long
+    idle times as the sessions do.
+    """
+    return (sessions.groupBy("chargepoint_id", F.floor(F.col("start") / DAY_SECONDS).alias("day"))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end")))
+
+
+def idle_alarms(spans: DataFrame, idle_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Idle times of more than ``idle_seconds`` (a day at least) that follow a session: ``chargepoint_id, idle_since, idle_until``.
+
+    ``idle_until`` is NULL while no session has followed; such an idle time runs to the latest time known of any charge point.
+    """
+    own = Window.partitionBy("chargepoint_id").orderBy("day")
+    now = spans.select(F.max("end")).scalar()
+    ends = spans.select("chargepoint_id", F.max("end").over(own).alias("since"), F.lead("start").over(own).alias("until"))
+    return (ends.where(F.coalesce("until", now) - F.col("since") > idle_seconds)
+            .select("chargepoint_id", wall_time(F.col("since")).alias("idle_since"), wall_time(F.col("until")).alias("idle_until")))
+
+
+def overlapping_charge_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions that share time with others at the same charge point, which can't all be true, with the number of those others.
+
+    A session overlaps all that start before its end, but for those that ended by its start. Both are running counts over the charge
+    point's times, so no pairs are built and a busy charge point spreads over many tasks. Repeated rows count once.
+    """
+    own = session_seconds(sessions).where(F.col("end") > F.col("start")).groupBy("chargepoint_id", "charging_event").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"))
+    # at one moment: what ends, then who starts and asks for it, then who ends and asks for starts, then what starts
+    marks = F.array(*[F.struct(F.col(at).alias("at"), F.lit(step).alias("step"))
+                      for at, step in (("end", 0), ("start", 1), ("end", 2), ("start", 3))])
+    counted = running_aggregates(
+        own.select("chargepoint_id", "charging_event", "start", "end", F.explode(marks).alias("mark")).select("*", "mark.*").drop("mark"),
+        ["chargepoint_id"], [F.col("at").asc(), F.col("step").asc()],
+        {"ended": ("sum", (F.col("step") == 0).cast("bigint"), False), "started": ("sum", (F.col("step") == 3).cast("bigint"), False)})
+    per_session = counted.where("step IN (1, 2)").groupBy("chargepoint_id", "charging_event", "start", "end").agg(
+        (F.max(F.when(F.col("step") == 2, F.col("started"))) - F.max(F.when(F.col("step") == 1, F.col("ended"))) - 1).alias("overlaps"))
+    return per_session.where("overlaps > 0").select(
+        "chargepoint_id", "charging_event", wall_time(F.col("start")).alias("start_time"), wall_time(F.col("end")).alias("end_time"), "overlaps")
+
+
 def read_session_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read charge session CSV files with a header, inferring column types."""
     return (spark.read.option("header", "true").option("inferSchema", "true")
@@ -83,6 +153,10 @@ def chargepoint_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return chargepoint_stats(_sessions(spark, data_dir))
 
 
+def overlapping_charge_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlapping_charge_sessions(_sessions(spark, data_dir))
+
+
 def chargepoint_daily_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return chargepoint_daily_usage(_sessions(spark, data_dir))
 
@@ -104,3 +178,17 @@ CHARGEPOINT_DAILY_USAGE_SQL = """
 SELECT CPID AS cpid, StartDate AS start_date, COUNT(DISTINCT ChargingEvent) AS sessions,
        SUM(Energy) AS energy_kwh, SUM(PluginDuration) AS plugin_hours
 FROM (SELECT DISTINCT * FROM charge_sessions) GROUP BY 1, 2"""
+
+_SESSIONS_CTE = """sessions AS (
+  SELECT CPID, ChargingEvent, MIN(s) AS s, MAX(GREATEST(s, e)) AS e FROM (
+    SELECT *, StartDate + CAST(StartTime AS TIME) AS s, EndDate + CAST(EndTime AS TIME) AS e FROM charge_sessions) GROUP BY 1, 2)"""
+
+OVERLAPPING_CHARGE_SESSIONS_SQL = f"""WITH {_SESSIONS_CTE}
+SELECT a.CPID, a.ChargingEvent, a.s, a.e, COUNT(*) AS overlaps
+FROM sessions a JOIN sessions b ON a.CPID = b.CPID AND a.ChargingEvent <> b.ChargingEvent AND a.s < b.e AND b.s < a.e
+WHERE a.s < a.e AND b.s < b.e GROUP BY 1, 2, 3, 4"""
+
+IDLE_ALARMS_SQL = f"""WITH {_SESSIONS_CTE}, busy AS (
+  SELECT CPID, MAX(e) OVER (PARTITION BY CPID ORDER BY s, e) AS since, LEAD(s) OVER (PARTITION BY CPID ORDER BY s, e) AS until FROM sessions)
+SELECT CPID AS chargepoint_id, since AS idle_since, until AS idle_until FROM busy
+WHERE COALESCE(until, (SELECT MAX(e) FROM sessions)) - since > INTERVAL 24 HOUR"""

@@ -17,15 +17,17 @@ sort-merge join with skew splitting remains the fallback.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.functions import full_name
+from fintally.functions import full_name, strip_ws
 from fintally.operators.ordering import running_aggregates
 from fintally.sinks.files import (read_delimited, refresh_partitions, write_delimited,
                                   write_partitioned_parquet)
-from fintally.sources.tables import read_table, run_folder
+from fintally.sources.tables import materialize, read_table, run_folder
 
 MONEY = "decimal(18,2)"
 PARTITIONS = ["order_year", "order_month"]
@@ -311,6 +313,74 @@ def refresh_order_summary(spark: SparkSession, table_path: str, headers: DataFra
     return refresh_partitions(order_customer_summary(headers, lines, customers), table_path, PARTITIONS)
 
 
+#: Columns that refer to a key: table, column, and the table and column that should hold the key.
+REFERENCES = [("order_details", "orderNumber", "order_headers", "orderNumber"),
+              ("order_details", "productCode", "products", "productCode"),
+              ("order_headers", "customerNumber", "customers", "customerNumber"),
+              ("payments", "customerNumber", "customers", "customerNumber"),
+              ("customers", "salesRepEmployeeNumber", "employees", "employeeNumber"),
+              ("employees", "reportsTo", "employees", "employeeNumber"),
+              ("products", "productLine", "product_lines", "productLine")]
+
+
+def missing_keys(tables: dict[str, DataFrame], references: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Every key that a table refers to but that the target table lacks, with the number of rows it affects.
+
+    Referring rows are counted per key first, so a key with very many rows reaches the join as one.
+    """
+    missing = []
+    for table, column, target, target_column in references:
+        used = (tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("missing_key"))
+                .agg(F.count(F.lit(1)).alias("affected_rows")))
+        held = tables[target].select(F.col(target_column).cast("string").alias("missing_key"))
+        missing.append(used.join(held, "missing_key", "left_anti").select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing_key", "affected_rows"))
+    return reduce(DataFrame.unionByName, missing)
+
+
+#: A set of products is frequent if this share of all orders holds it, in thousandths, and at least two do.
+FREQUENT_PER_MILLE = 5
+
+
+def products_bought_together(headers: DataFrame, details: DataFrame, per_mille: int = FREQUENT_PER_MILLE) -> DataFrame:
+    """Sets of two or more products that are often ordered together, with support and lift.
+
+    Frequent sets grow from frequent items in trees that Spark deals out by item, so no order's pairs are listed. An order is
+    the set of its different products, which the product table bounds.
+    """
+    baskets = materialize(details.where(F.col("productCode").isNotNull())
+                          .join(headers.select("orderNumber"), "orderNumber", "left_semi")
+                          .groupBy("orderNumber").agg(F.collect_set("productCode").alias("items")), "baskets")
+    total = baskets.count()
+    enough = max(2, -(-total * per_mille // 1000))
+    # a little below the limit, which the exact filter then applies
+    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (enough - 0.5) / max(1, total))).fit(baskets).freqItemsets
+    sets = materialize(found.where(F.col("freq") >= enough).select(F.sort_array("items").alias("items"), "freq"), "frequent_sets")
+    share = F.col("freq") / F.lit(float(max(1, total)))
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), share.alias("_share"))
+    return (sets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("item")).join(single, "item")
+            .groupBy("items", "freq").agg(F.product("_share").alias("_chance"))
+            .select(F.array_join("items", ",").alias("products"), F.size("items").alias("size"), F.col("freq").alias("orders"),
+                    share.alias("support"), (share / F.col("_chance")).alias("lift")))
+
+
+def sales_totals_by_level(headers: DataFrame, details: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales per representative, product line and month with the subtotals of every combination, in one pass.
+
+    ``per_rep``, ``per_line`` and ``per_month`` tell which of the three a row is broken down by; the others are NULL. Sales of customers
+    without a representative and of products without a line count under NULL. Lines are summed before any join, and the
+    subtotals are built from one row per representative, line and month.
+    """
+    sold = (line_amount(details).groupBy("orderNumber", "productCode").agg(F.sum("amount").cast(MONEY).alias("amount"))
+            .join(headers.select("orderNumber", "customerNumber", F.trunc("orderDate", "month").alias("order_month")), "orderNumber")
+            .join(customers.select("customerNumber", F.col("salesRepEmployeeNumber").alias("sales_rep_code")), "customerNumber", "left")
+            .join(products.select("productCode", strip_ws("productLine").alias("product_line")), "productCode", "left"))
+    keys = ["sales_rep_code", "product_line", "order_month"]
+    lowest = sold.groupBy(*keys).agg(F.sum("amount").cast(MONEY).alias("amount"))
+    return (lowest.cube(*keys).agg(*[(F.grouping(key) == 0).alias(name) for key, name in zip(keys, ("per_rep", "per_line", "per_month"))],
+                                   F.sum("amount").cast(MONEY).alias("sales")))
+
+
 def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its row count, repeated rows included."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
@@ -412,6 +482,18 @@ def monthly_distinct_customers_approx_job(spark: SparkSession, data_dir: str) ->
     return monthly_distinct_customers_approx(h)
 
 
+def sales_missing_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missing_keys(dict(zip(SALES_TABLES, _load(spark, data_dir, *SALES_TABLES))), REFERENCES)
+
+
+def products_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products_bought_together(*_load(spark, data_dir, "order_headers", "order_details"))
+
+
+def sales_totals_by_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_totals_by_level(*_load(spark, data_dir, "order_headers", "order_details", "customers", "products"))
+
+
 def row_count_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_count_audit({n: read_table(spark, data_dir, n) for n in SALES_TABLES})
 
@@ -531,3 +613,16 @@ r AS (
 SELECT c AS customer_number, COALESCE(SUM(due) FILTER (WHERE age <= 30), 0), COALESCE(SUM(due) FILTER (WHERE age BETWEEN 31 AND 60), 0),
        COALESCE(SUM(due) FILTER (WHERE age BETWEEN 61 AND 90), 0), COALESCE(SUM(due) FILTER (WHERE age > 90), 0),
        GREATEST(0, MAX(paid) - SUM(amount)) FROM r GROUP BY 1"""
+
+SALES_MISSING_KEYS_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({column} AS VARCHAR) AS missing_key, COUNT(*) AS affected_rows
+FROM {table} WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {target}) GROUP BY {column}"""
+                                            for table, column, target, key in REFERENCES)
+
+SALES_TOTALS_BY_LEVEL_SQL = """
+SELECT c.salesRepEmployeeNumber AS sales_rep_code, trim(p.productLine) AS product_line,
+       CAST(date_trunc('month', h.orderDate) AS DATE) AS order_month, GROUPING(c.salesRepEmployeeNumber) = 0 AS per_rep,
+       GROUPING(trim(p.productLine)) = 0 AS per_line, GROUPING(CAST(date_trunc('month', h.orderDate) AS DATE)) = 0 AS per_month,
+       CAST(SUM(d.quantityOrdered * d.priceEach) AS DECIMAL(18,2)) AS sales
+FROM order_details d JOIN order_headers h USING (orderNumber) LEFT JOIN customers c USING (customerNumber)
+LEFT JOIN products p USING (productCode) GROUP BY CUBE (1, 2, 3)"""

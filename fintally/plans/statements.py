@@ -130,6 +130,25 @@ def statement_rejecting_cells(lines: DataFrame) -> DataFrame:
             .select("source_file", "row_no", "account", "cell.column_name", "cell.raw_text"))
 
 
+def statement_lost_values(lines: DataFrame) -> DataFrame:
+    """Accepted lines whose date or amount is missing after cleaning, with the raw cells.
+
+    A blank date is kept as missing. An amount is lost where a cell was no numeral and became 0, or
+    where neither side of the line holds any amount.
+    """
+    cells = _checked_cells(lines)
+    dash = F.col("account").startswith(DASH_PREFIX)
+    # the dash dialect's own '-' has been turned into 0 here
+    flows = {c: F.when(dash, F.col(c)).otherwise(F.col(f"{c}2")) for c in ("dr", "cr")}
+    empty = [F.coalesce(flow, F.lit("-")) == "-" for flow in flows.values()]
+    junk = [~dash & ~blank & ~F.coalesce(f"{c}_ok", F.lit(False)) for c, blank in zip(flows, empty)]
+    rejects = F.greatest(*[F.coalesce(f"{c}_rejects", F.lit(False)) for c in JUDGED_CELLS])
+    marked = cells.select("source_file", "row_no", "account", F.col("pd").isNull().alias("date_lost"),
+                          (junk[0] | junk[1] | (empty[0] & empty[1])).alias("amount_lost"),
+                          *[F.col(f"raw_{c}").alias(f"{c}_text") for c in ("date", "debit", "credit")], rejects.alias("_rejects"))
+    return reject_files(marked, "_rejects").where("date_lost OR amount_lost").drop("_rejects")
+
+
 def accepted_from_judged(judged: DataFrame) -> DataFrame:
     """Cleaned lines of every file without a rejecting cell, from judged lines."""
     bad = (F.col("bad_date_cells") + F.col("bad_amount_cells")) > 0
@@ -299,6 +318,10 @@ def statement_rejecting_cells_job(spark: SparkSession, data_dir: str) -> DataFra
     return statement_rejecting_cells(_lines(spark, data_dir))
 
 
+def statement_lost_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statement_lost_values(_lines(spark, data_dir))
+
+
 def statement_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return statement_file_report(_lines(spark, data_dir))
 
@@ -415,6 +438,15 @@ SELECT account, source_file, COUNT(*) AS lines, SUM(bad_date)::BIGINT AS bad_dat
        SUM(sign_dropped)::BIGINT AS sign_dropped_cells, SUM(bad_date) + SUM(bad_amount) = 0 AS accepted
 FROM judged GROUP BY account, source_file"""
 
+STATEMENT_LOST_VALUES_SQL = f"""WITH {CLEAN_STATEMENTS_CTE}, cells AS (
+  SELECT p.source_file, p.row_no, p.account, j.date IS NULL AS date_lost,
+         j.zeroed > 0 OR (COALESCE(IF(starts_with(p.account, 'RVL-'), dr, dr2), '-') = '-'
+                          AND COALESCE(IF(starts_with(p.account, 'RVL-'), cr, cr2), '-') = '-') AS amount_lost
+  FROM prepared p JOIN judged j USING (source_file, row_no))
+SELECT c.*, l.date AS date_text, l.debit AS debit_text, l.credit AS credit_text
+FROM cells c JOIN statement_lines l USING (source_file, row_no)
+WHERE (date_lost OR amount_lost) AND source_file NOT IN (SELECT source_file FROM bad_files)"""
+
 UNKNOWN_ACCOUNT_LINES_SQL = """
 SELECT source_file, row_no, account, date, description, debit, credit, balance, ref_no
 FROM statement_lines

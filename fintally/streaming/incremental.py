@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fintally.plans import sales, statements, trades
+from fintally.plans import chargepoints, sales, statements, trades
 from fintally.sources.tables import materialize
 
 EXACT = "decimal(38,12)"
@@ -226,3 +226,51 @@ def read_product_monthly_sales(spark: SparkSession, output: str, products: DataF
     return (read_upserted(spark, output, ["product_code", "order_year", "order_month"], MONTHLY_SALES_SCHEMA)
             .join(names, "product_code")
             .select("product_code", "product_name", "product_line", "sales", "order_year", "order_month"))
+
+
+# ---------------------------------------------------------------------------
+# Idle charge points
+
+
+SPAN_KEYS, ALARM_KEYS = ["chargepoint_id", "day"], ["chargepoint_id", "idle_since"]
+SPAN_SCHEMA = "chargepoint_id string, day bigint, start bigint, end bigint"
+ALARM_SCHEMA = "chargepoint_id string, idle_since timestamp, idle_until timestamp, withdrawn boolean"
+
+
+def _before(spark: SparkSession, path: str, batch_id: int, keys: list[str], schema: str) -> DataFrame:
+    """Latest rows per key as they were before a batch, also if that batch is replayed."""
+    try:
+        rows = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    except AnalysisException as error:
+        _only_if_missing(error)
+        return spark.createDataFrame([], schema)
+    return _latest_per_key(rows, keys).drop("batch_id")
+
+
+def stream_idle_alarms(spark: SparkSession, landing: str, schema: StructType, output: str, checkpoint: str,
+                       files_per_batch: int = 50, available_now: bool = True):
+    """Raise an alarm for every charge point without a session for a day, while sessions arrive in any order.
+
+    The stream keeps one span per charge point and day. After every batch the alarms that follow from the spans are
+    compared with those published, and only differences are written: new alarms while the charge point is still idle, their end when
+    a session follows, and a withdrawal where a late row shows that there was one. A batch that is replayed after a
+    failure compares with the state before it and replaces its own output, so no alarm is lost or raised twice.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, f"{output}/spans")
+        now = chargepoints.idle_alarms(materialize(read_upserted(spark, f"{output}/spans", SPAN_KEYS, SPAN_SCHEMA), "idle_spans"))
+        now = now.withColumn("withdrawn", F.lit(False))
+        published = _before(spark, f"{output}/alarms", batch_id, ALARM_KEYS, ALARM_SCHEMA).select(
+            *ALARM_KEYS, F.struct("idle_until", "withdrawn").alias("old"))
+        both = now.select(*ALARM_KEYS, F.struct("idle_until", "withdrawn").alias("new")).join(published, ALARM_KEYS, "full")
+        gone = F.struct(F.lit(None).cast("timestamp").alias("idle_until"), F.lit(True).alias("withdrawn"))
+        changed = both.withColumn("new", F.coalesce("new", gone)).where(~F.col("new").eqNullSafe(F.col("old")))
+        write_batch(changed.select(*ALARM_KEYS, "new.*"), batch_id, f"{output}/alarms")
+
+    sessions = chargepoints.session_seconds(_file_stream(spark, landing, schema, files_per_batch))
+    return _run(chargepoints.daily_spans(sessions), sink, checkpoint, available_now=available_now)
+
+
+def read_idle_alarms(spark: SparkSession, output: str) -> DataFrame:
+    """The alarms that hold after everything that has arrived."""
+    return read_upserted(spark, f"{output}/alarms", ALARM_KEYS, ALARM_SCHEMA).where("NOT withdrawn").drop("withdrawn")

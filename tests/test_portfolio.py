@@ -3,8 +3,8 @@
 import io
 import zipfile
 from collections import defaultdict
-from datetime import date
-from decimal import Decimal
+from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
@@ -118,3 +118,79 @@ def test_bond_returns_from_workbook_files(spark, sf_dir):
     for r in rows:
         if r.received and r.annual_return is not None and r.last_repayment > r.first_purchase:
             assert (r.annual_return > 0) == (r.received > r.invested)
+
+
+def slow_lots(con) -> tuple[dict, list]:
+    """What is left of every buy, and each sell with the buys it used up, one trade at a time."""
+    trades = con.execute("""SELECT DISTINCT ON (trade_id) trade_id, symbol, trade_type, trade_date, quantity, price, order_execution_time
+                            FROM trades WHERE trade_date <= DATE '2025-03-31' ORDER BY trade_id, source_file""").fetchall()
+    usable = [t for t in trades if t[2] in ("buy", "sell") and t[4] and t[4] > 0 and t[5] is not None]
+    usable.sort(key=lambda t: (t[1], t[3], t[6] is None, t[6] or datetime.min, t[0]))
+    lots, sells = defaultdict(list), []
+    for number, symbol, side, day, quantity, price, _ in usable:
+        if side == "buy":
+            lots[symbol].append([number, day, quantity, price])
+            continue
+        used, wanted = [], quantity
+        for lot in lots[symbol]:
+            part = min(lot[2], wanted)
+            if part:
+                lot[2] -= part
+                wanted -= part
+                used.append((*lot[:2], part, lot[3]))
+        sells.append((symbol, number, day, price, used))
+    last = {t[1]: t[5] for t in usable}
+    return lots, sells, last, usable
+
+
+def test_open_gains_equal_brute_force(spark, sf_dir, duck):
+    lots, _, last, _ = slow_lots(duck)
+    want = defaultdict(lambda: [0, 0])
+    for symbol, own in lots.items():
+        for _, day, left, price in own:
+            if left:
+                total = want[symbol, "long" if (date(2025, 3, 31) - day).days > 365 else "short"]
+                total[0] += left
+                total[1] += left * price
+    got = {(r.symbol, r.term): tuple(r)[2:] for r in portfolio.unrealized_share_gains_job(spark, sf_dir).collect()}
+    assert got == {(s, term): (q, cost, q * last[s], q * last[s] - cost) for (s, term), (q, cost) in want.items()}
+
+
+def test_wash_sales_equal_brute_force(spark, sf_dir, duck):
+    _, sells, _, usable = slow_lots(duck)
+    want = {}
+    for symbol, number, day, price, used in sells:
+        gain = sum(part * (price - paid) for _, _, part, paid in used)
+        bought = sum(t[4] for t in usable if t[1] == symbol and t[2] == "buy" and abs((t[3] - day).days) <= 30)
+        again = bought - sum(part for _, at, part, _ in used if abs((day - at).days) <= 30)
+        if gain < 0 and again > 0:
+            want[number] = (symbol, day, sum(part for _, _, part, _ in used), -gain, again)
+    got = {r.sell_trade_id: (r.symbol, *tuple(r)[2:]) for r in portfolio.wash_sales_job(spark, sf_dir).collect()}
+    assert got == want and want
+
+
+def test_share_returns_equal_brute_force(spark, sf_dir, duck):
+    flows, held, last = defaultdict(lambda: defaultdict(Decimal)), defaultdict(Decimal), {}
+    sums = defaultdict(lambda: [Decimal(0), Decimal(0), Decimal(0)])
+    rows = duck.execute("""SELECT DISTINCT ON (trade_id) symbol, lower(trade_type), trade_date, quantity, price, order_execution_time, trade_id
+                           FROM trades ORDER BY trade_id, source_file""").fetchall()
+    for symbol, side, day, quantity, price, time, number in rows:
+        sign = {"buy": 1, "sell": -1}[side]
+        flows[symbol][day] -= sign * quantity * price
+        held[symbol] += sign * quantity
+        sums[symbol][side == "sell"] += quantity * price
+        last[symbol] = max(last.get(symbol, ()), (day, time is None, time or datetime.min, number, price))
+    for symbol, day, amount in duck.execute("SELECT Symbol, Date, Net_Dividend_Amount FROM dividends").fetchall():
+        if symbol in held:
+            flows[symbol][day] += amount or 0
+            sums[symbol][2] += amount or 0
+    got = portfolio.share_annual_returns_job(spark, sf_dir).collect()
+    assert {r.symbol for r in got} == set(held)
+    for r in got:
+        assert [r.invested, r.received, r.dividends] == [x.quantize(Decimal("0.01"), ROUND_HALF_UP) for x in sums[r.symbol]]
+        worth, own = max(held[r.symbol], 0) * last[r.symbol][-1], flows[r.symbol]
+        assert r.held_quantity == held[r.symbol] and abs(r.held_value - worth) <= Decimal("0.005")
+        own[date(2025, 3, 31)] += worth
+        days = np.array([(day - min(own)).days for day in own])
+        rate = internal_rate(days, np.array([float(x) for x in own.values()])) if r.held_quantity >= 0 else None
+        assert r.annual_return == (rate if rate is None else pytest.approx(rate, abs=1e-9))

@@ -1,8 +1,13 @@
 """Sales summaries against independent DuckDB SQL."""
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
+from pyspark.sql import functions as F
 
 from fintally.plans import sales as S
+from fintally.sources.tables import read_table
 from tests.conftest import assert_same_rows, rows_of
 
 CASES = [
@@ -140,3 +145,33 @@ def test_rollup_matches_chain_walk(spark, sf_dir, duck):
         assert float(got[e].team_sales) == pytest.approx(float(want_sales))
         if not looped:
             assert got[e].depth == len(anc)
+
+
+@pytest.mark.parametrize("job,sql", [(S.sales_missing_keys_job, S.SALES_MISSING_KEYS_SQL),
+                                     (S.sales_totals_by_level_job, S.SALES_TOTALS_BY_LEVEL_SQL)])
+def test_audits_and_totals_match_reference_sql(spark, sf_dir, duck, job, sql):
+    assert_same_rows(job(spark, sf_dir), duck, sql)
+
+
+@pytest.mark.parametrize("per_mille", [1, 5])
+def test_product_sets_equal_brute_force(spark, sf_dir, duck, per_mille):
+    headers, details = read_table(spark, sf_dir, "order_headers"), read_table(spark, sf_dir, "order_details")
+    orders = duck.execute("SELECT list(DISTINCT productCode) FROM order_details WHERE orderNumber IN "
+                          "(SELECT orderNumber FROM order_headers) GROUP BY orderNumber").fetchall()
+    counts = Counter(found for (items,) in orders for size in (1, 2, 3) for found in combinations(sorted(items), size))
+    want = {",".join(items): n for items, n in counts.items() if len(items) > 1 and n >= 2 and 1000 * n >= per_mille * len(orders)}
+    rows = S.products_bought_together(headers, details, per_mille).collect()
+    assert {r.products: r.orders for r in rows if r.size <= 3} == want
+    for r in rows:
+        assert r.support == pytest.approx(r.orders / len(orders))
+        if r.size == 2:
+            a, b = r.products.split(",")
+            assert r.lift == pytest.approx(r.orders * len(orders) / (counts[(a,)] * counts[(b,)]))
+
+
+def test_products_bought_together_in_few_orders(spark):
+    details = spark.createDataFrame([(i, c) for i, items in enumerate(["AB", "ABC", "A", "D"]) for c in items * 2], "orderNumber int, productCode string")
+    headers = spark.range(4).select(F.col("id").alias("orderNumber"))
+    (row,) = S.products_bought_together(headers, details).collect()
+    assert (row.products, row["size"], row.orders, row.support, round(row.lift, 2)) == ("A,B", 2, 2, 0.5, 1.33)
+    assert S.products_bought_together(headers.limit(0), details).count() == 0
