@@ -1,11 +1,11 @@
 """Main text of web pages, found with a wrapper learned for every host.
 
-A host's pages share a template. Their token streams (tags and texts) are aligned
-one after the other into one expression without alternatives: what only some pages have becomes
-optional, what stands in a row becomes repeated, and a text that differs between
-pages becomes a slot. The expression then tells which of its slots can hold an
-article, and every page of the host is read with that answer: its marked article if it has one,
-else all text that is not the template's.
+Every page is read without its asides first: menus, comments, adverts and the like, known by the tags and names of
+their elements. What is left still has the host's template in it. The token streams (tags and texts) of a host's
+pages are aligned one after the other into one expression without alternatives: what only some pages have becomes
+optional, what comes again becomes repeated, and a text that differs between
+pages becomes a slot. The expression then tells which texts are the template's, and every page
+of the host is read with that answer.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,26 +42,24 @@ ENDS_PARAGRAPH = frozenset("""address article aside blockquote details div dl fi
 ARTICLE = frozenset(["article", "main"])
 ARTICLE_NAMES = frozenset(["main", "main-content"])
 #: Elements, and classes, ids and roles, whose text is not part of an article.
-ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
-ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies disclaimer discussion footer login menu modal nav navbar navigation newsletter notice
-    notification pager pagination popup promo promoted promotion related replies search share sharing sidebar signup
+ASIDE_TAGS = frozenset("head nav footer aside button select dialog menu".split())
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+ASIDE_WORDS = COMMENT_WORDS | frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
+    consent cookie cookies disclaimer discussion footer login menu modal nav navbar navigation newsletter notice
+    notification pager pagination popup promo promoted promotion related search share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget""".split())
 #: A class such as ``left-sidebar-box`` means the same as ``sidebar``; ``has-sidebar`` does not.
-PLACE_WORDS = frozenset("""area article bar block bottom box button buttons container form global group icons inner item items
-    left link links list main outer page panel post primary right secondary section site top unit wrap wrapper""".split())
+PLACE_WORDS = frozenset("""area article bar block body bottom box button buttons container form global group icons inner item items
+    left link links list main outer page panel post primary right secondary section site text thread top unit wrap wrapper""".split())
 #: Outside the article only; inside, they hold its title.
 HEADER_NAMES = frozenset("header masthead site-header main-header global-header top-header".split())
-#: These are never asides, whatever their classes say.
-NEVER_ASIDE = frozenset(["html", "body"]) | ARTICLE
 #: A new list item, row or paragraph does not end one outside of these.
 HOLDS = frozenset("table ul ol dl div article section main aside td th form button".split())
-#: Elements nested deeper than this count as part of the one at this depth.
+#: Text in elements nested deeper than this counts as text of the one at this depth.
 DEEPEST = 100
+#: Classes of more words than this name a single page or are made by a program, and don't tell templates apart.
+CLASS_WORDS = 3
 CONTAINERS = frozenset("html body div section center table tbody tr td".split())
-#: Longer texts never count as labels of the template.
-LONGEST_LABEL = 200
-LONGEST_GROUP = 3
 #: Shares in which the tasks' expressions of one host are merged.
 HOST_SHARES = 32
 TEXT = "#"
@@ -79,12 +78,25 @@ def _marks_article(name: str) -> bool:
     return tag in ARTICLE or not ARTICLE_NAMES.isdisjoint(names)
 
 
+def _says(name: str, words: frozenset[str]) -> bool:
+    """Whether a whole class, id or role of the element is made of these words and words for places."""
+    return any(not words.isdisjoint(own) and own <= ASIDE_WORDS | PLACE_WORDS
+               for own in (set(n.split("-")) for n in name.split(".")[1:]))
+
+
 @lru_cache(1 << 14)
-def _named_aside(name: str) -> bool:
-    """Whether a whole class, id or role of the element says that it is an aside."""
+def _role(name: str) -> str:
+    """What the element's tag and names say: ``aside``, ``header``, ``perhaps`` an aside, ``article`` or nothing."""
     tag, *names = name.split(".")
-    return tag not in NEVER_ASIDE and not _marks_article(name) and any(
-        not ASIDE_WORDS.isdisjoint(words) and words <= ASIDE_WORDS | PLACE_WORDS for words in (set(n.split("-")) for n in names))
+    if tag in ("html", "body"):
+        return ""
+    if tag in ASIDE_TAGS or tag != "main" and _says(name, COMMENT_WORDS):
+        return "aside"
+    if _marks_article(name):
+        return "article"
+    if tag == "header" or not HEADER_NAMES.isdisjoint(names):
+        return "header"
+    return "perhaps" if tag == "form" or _says(name, ASIDE_WORDS) else ""
 
 
 def read_tokens(page: str) -> Iterator[tuple[str, str]]:
@@ -125,85 +137,136 @@ def read_tokens(page: str) -> Iterator[tuple[str, str]]:
         yield "close", name
 
 
+def content_tokens(page: str) -> Iterator[tuple[str, str]]:
+    """The tokens of a page without its asides.
+
+    Some classes that name asides are also given to the frame around a whole page. Such an element is a frame, not an
+    aside, if nothing outside of the elements so named has a sign of the article: a main heading or a paragraph of a
+    marked article, else any paragraph, else any text. Comments are always left out, and headers outside of a marked article.
+    """
+    tokens = list(read_tokens(page))
+    signs = np.zeros((3, len(tokens) + 1), np.int64)
+    ends, doubtful, skipped = {}, {-1: []}, set()
+    path: list[tuple[int, str]] = []
+    holders, hidden, marked = [-1], 0, 0
+    for i, (kind, value) in enumerate(tokens):
+        if kind == "open":
+            role = "" if hidden else _role(value)
+            if role == "aside" or role == "header" and not marked:
+                skipped.add(i)
+                hidden += 1
+                role = "hidden"
+            elif role == "perhaps":
+                doubtful[holders[-1]].append(i)
+                doubtful[i] = []
+                holders.append(i)
+            marked += role == "article"
+            path.append((i, role))
+            tag = value.partition(".")[0]
+            signs[:2, i + 1] = not hidden and (tag in ("h1", "main") or tag == "p" and marked > 0), not hidden and tag == "p"
+        elif kind == "close":
+            start, role = path.pop()
+            ends[start] = i
+            hidden -= role == "hidden"
+            marked -= role == "article"
+            if role == "perhaps":
+                holders.pop()
+        elif kind == "text":
+            signs[2, i + 1] = not hidden and not value.isspace()
+    signs = signs.cumsum(axis=1)
+    waiting = [(-1, 0, len(tokens))]
+    while waiting:
+        holder, start, end = waiting.pop()
+        own = doubtful[holder]
+        for counts in signs:
+            inside = [counts[ends[i] + 1] - counts[i] for i in own]
+            if total := counts[end] - counts[start]:
+                break
+        for i, count in zip(own, inside):
+            if count and total == sum(inside):
+                waiting.append((i, i, ends[i] + 1))
+            else:
+                skipped.add(i)
+    i = 0
+    while i < len(tokens):
+        if i in skipped:
+            i = ends[i]
+        else:
+            yield tokens[i]
+        i += 1
+
+
+def _wrapper_name(name: str) -> str:
+    tag, *names = name.split(".")
+    return ".".join([tag, *(n for n in names if n.count("-") < CLASS_WORDS)])
+
+
 def page_expression(page: str) -> dict:
-    """One page's token stream as an expression: elements with their content in order, where
-    like elements in a row are already one repeated element. ``page`` tells texts of different pages apart,
-    and ``share`` has the length of the text in an element named as an aside, and that of its page."""
+    """One page's content as an expression: elements with their content in order, where
+    like elements are already one repeated element. ``page`` tells texts of different pages apart."""
     number = zlib.crc32(page.encode("utf-8", "replace"))
     path = [{"name": "", "items": []}]
-    deeper = 0
-    for kind, value in read_tokens(page):
+    depth = 0
+    for kind, value in content_tokens(page):
         if kind == "open":
-            if len(path) > DEEPEST:
-                deeper += 1
-                continue
-            path.append({"name": value, "items": []})
+            depth += 1
+            if depth <= DEEPEST:
+                path.append({"name": _wrapper_name(value), "items": []})
         elif kind == "close":
-            if deeper:
-                deeper -= 1
-                continue
-            done = path.pop()
-            path[-1]["items"].append(done)
-            _fold(path[-1]["items"])
+            if depth <= DEEPEST:
+                done = path.pop()
+                path[-1]["items"].append(_gathered(done))
+            depth -= 1
         elif kind == "text" and (text := " ".join(value.split())):
-            path[-1]["items"].append({"name": TEXT, "text": text if len(text) <= LONGEST_LABEL else None, "chars": len(text),
-                                      "page": number})
-            _fold(path[-1]["items"])
-    asides: list[dict] = []
-    total = _weigh(path[0], asides)
-    for aside in asides:
-        aside["share"].append(total)
-    return path[0]
-
-
-def _weigh(node: dict, asides: list[dict]) -> int:
-    """Length of the text in a node; collects the elements that are named as asides."""
-    if node["name"] == TEXT:
-        return node["chars"]
-    if node["name"].partition(".")[0] in ASIDE_TAGS:
-        return 0
-    chars = sum(_weigh(item, asides) for item in node["items"])
-    if _named_aside(node["name"]):
-        node["share"] = [chars]
-        asides.append(node)
-    return chars
+            path[-1]["items"].append({"name": TEXT, "text": zlib.crc32(text.encode("utf-8", "replace")), "page": number})
+    return _gathered(path[0])
 
 
 def _names(items: list[dict]) -> list[str]:
     return [item["name"] for item in items]
 
 
-def _fold(items: list[dict]) -> None:
-    """Merge the last items with equal ones right before them into repeated items."""
-    for size in range(1, LONGEST_GROUP + 1):
-        if len(items) >= 2 * size and _names(items[-size:]) == _names(items[-2 * size:-size]):
-            last = items[-size:]
-            del items[-size:]
-            items[-size:] = [merge(a, b) | {"repeated": True} for a, b in zip(items[-size:], last)]
-            return
+def _gathered(node: dict) -> dict:
+    """The node with items of one name merged into a repeated one.
+
+    If others stand between them, all of its items are a repeated group of optional parts, which fits them in any order. So a node never
+    has more items than there are names, however many pages are merged.
+    """
+    names = _names(node["items"])
+    if len(set(names)) == len(names):
+        return node
+    found: dict[str, dict] = {}
+    mixed = node.get("mixed", False)
+    for i, item in enumerate(node["items"]):
+        if item["name"] in found:
+            mixed = mixed or names[i - 1] != item["name"]
+            found[item["name"]] = merge(found[item["name"]], item) | {"repeated": True}
+        else:
+            found[item["name"]] = item
+    items = list(found.values())
+    return node | ({"items": [item | {"optional": True} for item in items], "mixed": True} if mixed else {"items": items})
 
 
 def merge(a: dict, b: dict) -> dict:
     """One expression that fits whatever either of two equally named ones fits."""
-    flags: dict = {k: True for k in ("optional", "repeated") if k in a or k in b}
+    flags: dict = {k: True for k in ("optional", "repeated", "mixed") if k in a or k in b}
     if a["name"] == TEXT:
         return flags | {"name": TEXT, "text": a["text"] if a["text"] == b["text"] else None,
-                        "chars": a["chars"] + b["chars"], "page": a["page"] if a["page"] == b["page"] else None}
-    if "share" in a:
-        flags["share"] = [x + y for x, y in zip(a["share"], b["share"])]
+                        "page": a["page"] if a["page"] == b["page"] else None}
     ours, theirs = a["items"], b["items"]
     if (left := _names(ours)) == (right := _names(theirs)):
         return flags | {"name": a["name"], "items": [merge(x, y) for x, y in zip(ours, theirs)]}
     items: list[dict] = []
+    if "mixed" in flags:  # in any order, so equal names fit each other wherever they stand
+        known = {item["name"]: item for item in theirs}
+        items = [merge(item, known.pop(item["name"])) if item["name"] in known else item | {"optional": True} for item in ours]
+        return flags | {"name": a["name"], "items": items + [item | {"optional": True} for item in known.values()]}
     for what, i, j, m, n in SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
         if what == "equal":
-            added = [merge(x, y) for x, y in zip(ours[i:j], theirs[m:n])]
+            items += [merge(x, y) for x, y in zip(ours[i:j], theirs[m:n])]
         else:
-            added = [x | {"optional": True} for x in ours[i:j] + theirs[m:n]]
-        for item in added:
-            items.append(item)
-            _fold(items)
-    return flags | {"name": a["name"], "items": items}
+            items += [x | {"optional": True} for x in ours[i:j] + theirs[m:n]]
+    return _gathered(flags | {"name": a["name"], "items": items})
 
 
 def _section(path: tuple[str, ...]) -> int:
@@ -212,28 +275,20 @@ def _section(path: tuple[str, ...]) -> int:
 
 
 def article_paths(wrapper: dict) -> list[str]:
-    """Paths of the wrapper's elements whose own text can belong to an article.
+    """Paths of the wrapper's elements that hold text; those of the template's own texts start with ``?``.
 
-    That is all text in elements that mark an article, and outside of them all that is not
-    the same on different pages. Labels that pages repeat belong to it where they stand in one container with such
-    text; the paths of others start with ``?``. Menus, adverts, comments and other asides are left out by the names
-    of their elements, unless an element so named holds four fifths of its pages' text.
+    All text in elements that mark an article can belong to it, and outside of them all that is not
+    the same on different pages. Labels that pages repeat belong to it where they stand in one container with such text.
     """
     slots: list[tuple[tuple[str, ...], bool, bool]] = []
-
-    def walk(node: dict, path: tuple[str, ...], marked: bool) -> None:
+    waiting: list[tuple[dict, tuple[str, ...], bool]] = [(wrapper, (), False)]
+    while waiting:
+        node, path, marked = waiting.pop()
         for item in node["items"]:
             if item["name"] == TEXT:
                 slots.append((path, marked, item["text"] is None or item["page"] is not None))
-                continue
-            tag, *names = item["name"].split(".")
-            inside = marked or _marks_article(item["name"])
-            chars, total = item.get("share", (1, 1))
-            outer = not inside and (tag == "header" or not HEADER_NAMES.isdisjoint(names))
-            if tag not in ASIDE_TAGS and 5 * chars >= 4 * total and (not outer or tag in NEVER_ASIDE):
-                walk(item, (*path, item["name"]), inside)
-
-    walk(wrapper, (), False)
+            else:
+                waiting.append((item, (*path, item["name"]), marked or _marks_article(item["name"])))
     sections = {path[:_section(path)] for path, marked, telling in slots if telling and not marked}
     frames = {path for path in sections if not path or path[-1].partition(".")[0] in ("html", "body")}
 
@@ -253,30 +308,44 @@ def _ranks(paths: frozenset[str]) -> dict[str, int]:
 
 def article_text(page: str | None, paths: frozenset[str]) -> str:
     """Text at the given paths: character references decoded, white space folded, and one
-    space between blocks. A page with a marked article gives that, one without gives its other text, and one
-    with nothing but labels gives these."""
+    space between blocks.
+
+    A marked article is the page's text if it holds most of what is not the template's. Otherwise the marks stand for something
+    less, and all such text counts, but for marked elements that are nothing but links to other pages. A page with nothing but
+    the template's texts gives these.
+    """
     ranks = _ranks(paths)
     parts: list[tuple[int, str]] = []
     path: list[str] = []
-    rank, deeper, best = ranks.get(""), 0, 2
-    for kind, value in read_tokens(page or ""):
+    rank, depth, links, length = ranks.get(""), 0, 0, [0, 0, 0]
+    linked = 0
+    for kind, value in content_tokens(page or ""):
         if kind == "text":
-            if rank is not None and rank <= best:
+            if rank is not None:
                 text = html.unescape(value)
                 parts.append((rank, text))
-                if not text.isspace():
-                    best = rank
+                size = len("".join(text.split()))
+                length[rank] += size
+                linked += size if links and not rank else 0
             continue
-        if value.partition(".")[0] not in INLINE:
+        tag = value.partition(".")[0]
+        if tag not in INLINE:
             parts.append((-1, " "))
-        if kind == "open" and len(path) >= DEEPEST:
-            deeper += 1
-        elif kind == "close" and deeper:
-            deeper -= 1
-        elif kind != "void":
-            path.append(value) if kind == "open" else path.pop()
-            rank = ranks.get("/".join(path))
-    return " ".join("".join(text for rank, text in parts if rank in (-1, best)).split())
+        if kind != "void":
+            links += (tag == "a") * (1 if kind == "open" else -1)
+            depth += kind == "open"
+            if depth <= DEEPEST:
+                path.append(_wrapper_name(value)) if kind == "open" else path.pop()
+                rank = ranks.get("/".join(path))
+            depth -= kind == "close"
+    marked, other, _ = length
+    if not marked and not other:
+        chosen = {2}
+    elif marked - linked >= other:
+        chosen = {0}
+    else:
+        chosen = {1} if marked == linked else {0, 1}
+    return " ".join("".join(text for rank, text in parts if rank == -1 or rank in chosen).split())
 
 
 def learn_wrappers(pages: DataFrame, host: Column, html_col: str = "html") -> DataFrame:
@@ -332,10 +401,8 @@ def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "ht
             texts.append(article_text(page.as_py(), known.setdefault(own, frozenset(own))))
         return pa.array(texts, pa.string())
 
-    host = url_host(F.col(url_col))
-    wrappers = materialize(learn_wrappers(pages, host, html_col), "page_wrappers")
-    return (pages.withColumn("_host", host)
-            .join(wrappers.select(F.col("host").alias("_named"), F.col("paths").alias("_paths")),
-                  F.col("_host") == F.col("_named"), "left")
-            .withColumn("text", text_of(F.col(html_col), F.col("_paths")))
-            .withColumn("n_chars", F.length("text").cast("bigint")).drop("_host", "_named", "_paths"))
+    wrappers = materialize(learn_wrappers(pages, url_host(F.col(url_col)), html_col), "page_wrappers")
+    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in ("text", "n_chars")]).alias("row"),
+                        url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("page"))
+    return (rows.join(wrappers, "host", "left").select("row.*", text_of(F.col("page"), F.col("paths")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("bigint")))

@@ -197,7 +197,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                                            pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
     readable = has_letter(F.col(text_col)) & F.lit(bool(model.languages))
-    guess = predict(F.when(readable, F.col(text_col)))
-    return (docs.withColumn("_guess", guess)
-            .withColumns({"lang_pred": F.coalesce("_guess.lang", F.lit(UNKNOWN)),
-                          "score": F.coalesce("_guess.score", F.lit(0.0))}).drop("_guess"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    return (docs.select(F.struct(*kept).alias("row"), predict(F.when(readable, F.col(text_col))).alias("guess"))
+            .select("row.*", F.coalesce("guess.lang", F.lit(UNKNOWN)).alias("lang_pred"),
+                    F.coalesce("guess.score", F.lit(0.0)).alias("score")))

@@ -199,6 +199,5 @@ def collapse_runs(docs: DataFrame, text_col: str = "text", min_length: int = 6)
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, values),
                                            pa.array(left, pa.binary()).cast(pa.string())], ["runs", "collapsed_text"])
 
-    rows = docs.drop("runs", "collapsed_text")
-    both = collapsed(F.col(text_col))
-    return rows.select("*", both.alias("_collapsed")).select(*[F.col(f"`{c}`") for c in rows.columns], "_collapsed.*")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("runs", "collapsed_text")]
+    return docs.select(F.struct(*kept).alias("row"), collapsed(F.col(text_col)).alias("both")).select("row.*", "both.*")

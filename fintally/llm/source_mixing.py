@@ -51,7 +51,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, source_col: str = "source", id
     take the same copies.
 
     A document without words has size 0. NULL is a source like any other. Rows that share
-    both id and source count as one document. Sizes are summed in each task before the shuffle and
+    both id and source, also a NULL id, count as one document, so number the rows of a table whose ids can repeat. Sizes are summed in each task before the shuffle and
     documents are ranked over range partitions, so one source may hold any part of the rows.
     """
     sizes = materialize(docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"),
@@ -76,7 +76,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, source_col: str = "source", id
 
 def take_copies(docs: DataFrame, plan: DataFrame, source_col: str = "source", id_col: str = "doc_id") -> DataFrame:
     """Every document as many times as ``plan`` (of :func:`plan_mix`) says, with the columns of ``docs``."""
-    copies = plan.where("copies > 0").select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"),
-                                             F.sequence(F.lit(1), F.col("copies")).alias("_copies"))
-    return (docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns], F.explode("_copies").alias("_copy")).drop("_copy"))
+    copies = plan.where("copies > 0").select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                                             F.sequence(F.lit(1), F.col("copies")).alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("of_id"), F.col(source_col).alias("of_source"))
+    return (rows.join(copies, F.col("of_id").eqNullSafe(F.col("id")) & F.col("of_source").eqNullSafe(F.col("source")))
+            .select("row", F.explode("copies")).select("row.*"))

@@ -12,7 +12,7 @@ anchor occurs in a single document can't repeat, and only the others are compare
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,19 +37,19 @@ class Words:
         self.ends = np.cumsum(lengths + 1) - 1
         self.starts = self.ends - lengths
 
-    def hashes(self, count: int, at: np.ndarray | None = None) -> np.ndarray:
-        """Hash of the ``count`` words from each position, or from those in ``at``."""
+    def hashes(self, count: int, at: np.ndarray | None = None, digest: Callable = xxhash.xxh64_digest) -> np.ndarray:
+        """Hash of the ``count`` words from each position, or from those in ``at``; a row has one number for every 64 bits."""
         at = np.arange(max(0, len(self.words) - count + 1)) if at is None else at
-        digest, joined = xxhash.xxh64_digest, self.joined
+        joined = self.joined
         found = b"".join([digest(joined[i:j]) for i, j in zip(self.starts[at].tolist(),
                                                               self.ends[at + count - 1].tolist())])
-        return np.frombuffer(found, ">i8").astype(np.int64)
+        return np.frombuffer(found, ">i8").astype(np.int64).reshape(len(at), -1)
 
     def anchors(self, window: int, anchor: int) -> np.ndarray:
         """The smallest hash among the anchor-long sequences of every window."""
         if len(self.words) < window:
             return np.zeros(0, np.int64)
-        return np.lib.stride_tricks.sliding_window_view(self.hashes(anchor), window - anchor + 1).min(axis=1)
+        return np.lib.stride_tricks.sliding_window_view(self.hashes(anchor)[:, 0], window - anchor + 1).min(axis=1)
 
 
 def _shared_anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
@@ -64,19 +64,22 @@ def _shared_anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
             .agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor"))
 
 
-def _repeated_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    """``(id, at)``: word positions where a window starts that an earlier document has too."""
+def _repeated_windows(docs: DataFrame, window: int, anchor: int, window_digest: Callable) -> DataFrame:
+    """``(id, at)``: word positions where a window starts that an earlier document has too.
+
+    Windows are told apart by 128 bits, so even among a million billion of them no two different ones are likely to agree.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(build_filter(_shared_anchors(docs, window, anchor)))
 
     def settle(gathered: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         """Mark the windows that a smaller id in this task has, so each one asks the others once."""
         hashes, ids, at = (np.concatenate(x) for x in zip(*gathered))
-        order = np.lexsort((ids, hashes))
+        order = np.lexsort((ids, hashes[:, 1], hashes[:, 0]))
         hashes, ids, at = hashes[order], ids[order], at[order]
-        new = np.concatenate(([True], hashes[1:] != hashes[:-1]))[:len(hashes)]
+        new = np.concatenate(([True], (hashes[1:] != hashes[:-1]).any(axis=1)))[:len(hashes)]
         first = ids[new][np.cumsum(new) - 1]
-        return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids), pa.array(at), pa.array(ids > first)],
-                                          names=["window", "id", "at", "settled"])
+        return pa.RecordBatch.from_arrays([pa.array(hashes[:, 0]), pa.array(hashes[:, 1]), pa.array(ids), pa.array(at),
+                                           pa.array(ids > first)], names=["window", "more", "id", "at", "settled"])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, count = [], 0
@@ -85,7 +88,7 @@ def _repeated_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
                 words = Words(text.as_py())
                 at = np.flatnonzero(may_contain(shared.value, words.anchors(window, anchor)))
                 if len(at):
-                    gathered.append((words.hashes(window, at), np.full(len(at), doc), at.astype(np.int32)))
+                    gathered.append((words.hashes(window, at, window_digest), np.full(len(at), doc), at.astype(np.int32)))
                     count += len(at)
                 if count >= GATHERED:
                     yield settle(gathered)
@@ -93,16 +96,16 @@ def _repeated_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
         if gathered:
             yield settle(gathered)
 
-    found = docs.mapInArrow(candidates, "window bigint, id bigint, at int, settled boolean")
+    found = docs.mapInArrow(candidates, "window bigint, more bigint, id bigint, at int, settled boolean")
     # settled windows need no partner and are dealt out by their place
     spread = F.when(F.col("settled"), F.xxhash64("id", "at")).otherwise(F.col("window"))
-    first = F.min("id").over(Window.partitionBy("settled", "spread"))
-    return (found.select("settled", "id", "at", spread.alias("spread")).withColumn("first", first)
+    first = F.min("id").over(Window.partitionBy("settled", "spread", "more"))
+    return (found.select("settled", "id", "at", "more", spread.alias("spread")).withColumn("first", first)
             .where(F.col("settled") | (F.col("first") < F.col("id"))).select("id", "at"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 13, anchor: int = 6) -> DataFrame:
+                             window: int = 13, anchor: int = 6, window_digest: Callable = xxhash.xxh3_128_digest) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_text`` to every row of ``docs``.
 
     ``kept_text`` is what is left, its words joined by one space. Windows are judged on the
@@ -116,8 +119,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"),
                                                          F.col(text_col).alias("text"))
-    removed = (_repeated_windows(texts, window, anchor).groupBy(F.col("id").alias("_id"))
-               .agg(F.collect_list("at").alias("_starts")))
+    removed = (_repeated_windows(texts, window, anchor, window_digest).groupBy("id")
+               .agg(F.collect_list("at").alias("starts")))
 
     @F.arrow_udf("struct<n_words: bigint, n_removed: bigint, kept_text: string>")
     def cut(column: pa.Array, starts: pa.Array) -> pa.Array:
@@ -137,6 +140,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pa.StructArray.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                                            pa.array(columns[2], pa.string())], ["n_words", "n_removed", "kept_text"])
 
-    return (docs.join(removed, F.col(id_col) == F.col("_id"), "left")
-            .withColumn("_cut", cut(F.col(text_col), F.col("_starts")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")], "_cut.*"))
+    added = ("n_words", "n_removed", "kept_text")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added]).alias("row"),
+                       F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("words"))
+    return rows.join(removed, "id", "left").select("row", cut(F.col("words"), F.col("starts")).alias("cut")).select("row.*", "cut.*")

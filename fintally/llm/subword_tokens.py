@@ -9,7 +9,8 @@ is encoded by itself, in whatever task, and the chunks' ids are joined in order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from fintally.sources.tables import materialize
 
 SPACE_MARK = "▁"
+WORD_END = re.compile("(?<! ) ")
 CHUNK_CHARS = 1 << 16
 TEXTS_AT_ONCE = 2000
 
@@ -35,6 +37,15 @@ def _in_parts(work: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.Arra
     return pa.concat_arrays([work(column.slice(start, TEXTS_AT_ONCE)) for start in starts])
 
 
+def _chunks(text: str, size: int) -> Iterator[str]:
+    """The text cut before the first space that follows a word at or after each ``size`` characters."""
+    start, last = 0, len(text.rstrip(" "))
+    while (gap := WORD_END.search(text, start + size, last)) is not None:
+        yield text[start:gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
 class Codec:
     """Encodes and decodes with one model; made anew in each Python worker."""
 
@@ -130,8 +141,11 @@ def encode_texts(docs: DataFrame, codec, text_col: str = "text", chunk_chars: in
 
     giants = materialize(docs.where(long).select(F.struct(*docs.columns).alias("_row"))
                          .withColumn("_key", F.monotonically_increasing_id()), "giant_texts")
-    cut = F.regexp_extract_all(F.col(f"_row.`{text_col}`"), F.lit(rf"(?s) *.{{0,{chunk_chars}}}[^ ]+(?: +\z)?| +\z"), F.lit(0))
-    chunks = (giants.select("_key", F.posexplode(cut).alias("_place", "_chunk")).repartition("_key", "_place")
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([list(_chunks(text.as_py(), chunk_chars)) for text in texts], pa.list_(pa.string()))
+
+    chunks = (giants.select("_key", F.posexplode(cut(F.col(f"_row.`{text_col}`"))).alias("_place", "_chunk")).repartition("_key", "_place")
               # the space that a later chunk begins with is the one that encoding puts there
               .select("_key", "_place", encoded(F.when(F.col("_place") > 0, F.substr("_chunk", F.lit(2)))
                                                 .otherwise(F.col("_chunk")), codec).alias("_ids")))

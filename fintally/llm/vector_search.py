@@ -127,6 +127,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors, each times a power of two that brings its largest component near 1.
+
+    No cosine changes by that, not even in its last digit, and neither tiny nor huge vectors lose their length.
+    """
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))[1])
+
+
 def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
                        vector_col: str = "embedding", max_replicas: int = 4, replica_ratio: float = 1.1,
                        probe_ratio: float = 1.2) -> DataFrame:
@@ -154,18 +162,18 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_col: s
     asked = materialize(vectors.where(is_query), "query_vectors")
     total = distinct.count()
     draw = F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = distinct.where(draw < F.lit(SAMPLE / max(1, total))).select(F.col("vector").cast("array<float>")).toArrow()
+    sample = distinct.where(draw < F.lit(SAMPLE / max(1, total))).select("vector").toArrow()
     if not total or not sample.num_rows:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     lists = int(np.clip(total // LIST_SIZE, 1, MAX_LISTS))
     shared = spark.sparkContext.broadcast(
-        CentroidGraph.fit(_unit(_matrix(sample.column(0).combine_chunks())), lists))
+        CentroidGraph.fit(_unit(_scaled(_matrix(sample.column(0).combine_chunks()))).astype(np.float32), lists))
     parts = -(-total * max_replicas // (lists * PART_SIZE))
 
     def near_lists(ratio: float, most: int | None = None):
         @F.arrow_udf("array<int>")
         def chosen(column: pa.Array) -> pa.Array:
-            unit = _unit(_matrix(column)).astype(np.float32)
+            unit = _unit(_scaled(_matrix(column))).astype(np.float32)
             return pa.array(shared.value.within(unit, ratio, most), pa.list_(pa.int32()))
         return chosen
 
@@ -179,13 +187,13 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_col: s
         found = {"query": [], "ids": [], "score": []}
         if queries.num_rows and members.num_rows:
             asked_for = queries.column("vector").combine_chunks()
-            q, m = _matrix(asked_for), _matrix(members.column("vector").combine_chunks())
+            q, m = _matrix(asked_for), _scaled(_matrix(members.column("vector").combine_chunks()))
             lengths, ids = np.linalg.norm(m, axis=1), members.column("ids").combine_chunks()
-            for i, vector in enumerate(q):
+            for original, vector in zip(q, _scaled(q)):
                 score = np.einsum("ij,j->i", m, vector) / (lengths * np.linalg.norm(vector))
                 cut = np.sort(score)[-min(k + 1, len(score))]
                 for j in np.flatnonzero(score >= cut):
-                    found["query"].append(vector)
+                    found["query"].append(original)
                     found["ids"].append(ids[int(j)].as_py())
                     found["score"].append(score[j])
         return pa.table({"query": pa.array(found["query"], pa.list_(pa.float64())),

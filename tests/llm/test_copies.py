@@ -10,10 +10,13 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fintally.llm.components import connected_components
 from fintally.llm.exact_dedup import exact_duplicates
+from fintally.llm.language_id import identify_languages, train
+from fintally.llm.periodic_runs import collapse_runs
 from fintally.llm.simhash_dedup import near_duplicates, simhash
+from fintally.llm.source_mixing import plan_mix, take_copies
 from fintally.llm.substring_dedup import remove_repeated_passages
+from fintally.operators.graphs import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, size int"
@@ -125,3 +128,33 @@ def test_empty_tables_and_clashing_columns(spark):
         assert exact_duplicates(table).count() == count
         assert near_duplicates(table).count() == count
         assert remove_repeated_passages(table).count() == count
+
+
+ODD_COLUMNS = "doc_id bigint, text string, source string, _id int, _row int, _key int, _host int, row int, id int, copies int, words int"
+
+
+def test_every_column_of_the_input_survives(spark):
+    """Whatever its name, in a very long text too."""
+    rows = [(i, text, "s", *range(8)) for i, text in enumerate(["a b " * 2_000_000, "x y " * 9, None])]
+    docs = spark.createDataFrame(rows, ODD_COLUMNS)
+    model = train(docs.withColumn("lang", F.lit("en")))
+    for table in (remove_repeated_passages(docs), identify_languages(docs, model), collapse_runs(docs),
+                  take_copies(docs, plan_mix(docs, docs.select("source", F.lit(1).alias("weight")).distinct()))):
+        got = table.select(*docs.columns).collect()
+        assert {tuple(r)[3:] for r in got} == {tuple(range(8))} and {r.doc_id for r in got} >= {0}
+    assert exact_duplicates(docs).count() == near_duplicates(docs).count() == 3
+
+
+def test_windows_of_one_hash_are_told_apart(spark):
+    """Half of the bits are the same for all windows here."""
+    draw = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(i, " ".join(draw.choices(["a", "b", "c"], k=60)) + (f" {passage}" if i % 9 == 0 else "")) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+
+    def collide(data: bytes) -> bytes:
+        return b"\0" * 8 + xxhash.xxh3_64_digest(data)
+
+    want = {r.doc_id: r.n_removed for r in remove_repeated_passages(docs).collect()}
+    assert {r.doc_id: r.n_removed for r in remove_repeated_passages(docs, window_digest=collide).collect()} == want
+    assert want[9] >= 20 and not want[1]

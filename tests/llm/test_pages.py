@@ -145,3 +145,88 @@ def test_layout_classes_do_not_hide_the_page(spark, start):
     pages = [f"{start}<h1>Head {i}</h1><p>{'some words ' * 9}{i}<div class='left-sidebar-box'>Ads {i}</div>" for i in range(3)]
     assert texts_of(spark, [("http://a.org/", page) for page in pages]) == [
         f"Head {i} {'some words ' * 9}{i}" for i in range(3)]
+
+
+STORY = "The river rose again last night and the old bridge is closed. "
+
+
+def test_comments_and_notices_are_never_the_article(spark):
+    """However long they are beside a short article."""
+    notice = "We keep what you read here for thirty days and share it with our partners. " * 4
+    pages = [f"<body><div class=top-line>{notice}</div><div class=text><p>Short news {i}</div><div id=comments>"
+             + f"<p>I don't agree at all {i}!" * 40 + "</div>" for i in range(4)]
+    pages += [f"<body><article><p>Short piece {i}</article><article class=comment-body><p>{STORY * 9}{i}</article>" for i in range(3)]
+    assert texts_of(spark, [("http://a.org/", page) for page in pages]) == [f"Short news {i}" for i in range(4)] + [
+        f"Short piece {i}" for i in range(3)]
+
+
+def test_a_link_card_does_not_hide_the_story(spark):
+    pages = [f"<body><div class=story><h1>Flood {i}</h1><p>{STORY * 5}{i}</div><article><a href=/{i}>Read on: fire {i}</a></article>"
+             for i in range(4)]
+    assert texts_of(spark, [("http://a.org/", page) for page in pages]) == [f"Flood {i} {STORY * 5}{i}" for i in range(4)]
+
+
+def test_menus_are_left_out_at_any_depth(spark):
+    pages = ["<div>" * 400 + f"<nav><a>Menu {i}</a></nav><p>Deep text {i}<div class=sidebar><p>Ads {i}</div>" for i in range(3)]
+    assert texts_of(spark, [("http://a.org/", page) for page in pages]) == [f"Deep text {i}" for i in range(3)]
+
+
+def test_the_frame_of_a_page_is_no_aside(spark):
+    """A form or a box with an aside's name around everything, beside real asides."""
+    pages = [f"<body><form><div class='page widget'><h1>Head {i}</h1><p>{STORY}</div><div class=newsletter><p>Join {i}</div></form>"
+             for i in range(3)]
+    pages += [f"<body><div class=panel-box><p>{STORY}{i}</div><div class=sidebar><article>Other news {i}</article></div>" for i in range(3)]
+    assert texts_of(spark, [("http://a.org/", page) for page in pages]) == [f"Head {i} {STORY.strip()}" for i in range(3)] + [
+        f"{STORY}{i}" for i in range(3)]
+
+
+def test_unmarked_pages_need_the_whole_host(spark):
+    """One page alone can't tell the template's texts from its own."""
+    pages = [f"<body><div class=brand>The Daily River</div><div class=text><p>{STORY}{i}</div><div class=imprint>Printed in town</div>"
+             for i in range(5)]
+    assert texts_of(spark, [("http://a.org/", page) for page in pages]) == [f"{STORY}{i}" for i in range(5)]
+    alone = texts_of(spark, [(f"http://a{i}.org/", page) for i, page in enumerate(pages)])
+    assert alone == [f"The Daily River {STORY}{i} Printed in town" for i in range(5)]
+
+
+def count_items(node: dict) -> int:
+    return 1 + sum(map(count_items, node.get("items", [])))
+
+
+def test_a_wrapper_stops_growing():
+    """Pages of blocks in any order and number, with a class of their own each."""
+    draw = random.Random(3)
+    whole, sizes = None, []
+    for i in range(2000):
+        blocks = "".join(f"<{tag}>{draw.random()}</{tag}>" for tag in draw.choices("h2 p ul table blockquote figure pre div".split(), k=40))
+        name = "-".join(draw.choices("abcdefgh", k=5))
+        own = page_expression(f"<body><div class='post {name}'>{blocks}</div>")
+        whole = merge(whole, own) if whole else own
+        sizes.append(count_items(whole))
+    assert sizes[-1] == sizes[100] < 60
+
+
+def test_pages_in_odd_tables(spark):
+    one = spark.createDataFrame([("http://a.org", "<p>x" + " y" * 2_000_000, 1, 2, 3, 4)],
+                                "url string, html string, _host int, host int, row int, paths int")
+    (row,) = extract_articles(one).collect()
+    assert row.n_chars == 4_000_001 and (row._host, row.host, row.row, row.paths) == (1, 2, 3, 4)
+    assert extract_articles(one.limit(0)).count() == 0
+
+
+def test_cosines_of_tiny_and_huge_vectors(spark):
+    rows = [(0, [1e-200, 2e-200]), (1, [2e200, 1e200]), (2, [3.0, 6.0]), (3, [-1e-300, 0.0]), (4, [5e-324, 5e-324])]
+    table = spark.createDataFrame([(*row, 7, 7) for row in rows], "vec_id bigint, embedding array<double>, id int, score int")
+    got = {(r.query_id, r.vec_id): r.score for r in nearest_neighbours(table, F.lit(True)).collect()}
+    angle = {0: np.arctan2(2, 1), 1: np.arctan2(1, 2), 2: np.arctan2(6, 3), 3: np.pi, 4: np.pi / 4}
+    assert got == {(a, b): pytest.approx(np.cos(angle[a] - angle[b]), abs=1e-12) for a in angle for b in angle if a != b}
+
+
+def test_long_urls_and_odd_tables(spark):
+    urls = ["http://a.net/" + "/" * 100_000, "http://example.net/en/" + "x/" * 50_000, "http://" + "a." * 20_000 + "org/fr/", "http://org/fr/" + "y" * 99]
+    pages = spark.createDataFrame([(i, url, 1, 2, 3, 4) for i, url in enumerate(urls)], "_id int, url string, rule int, _url int, _hit int, row int")
+    rules = spark.createDataFrame(RULES, "rule string, verdict string")
+    got = judge_urls(pages, rules).orderBy("_id").collect()
+    assert [r.rule for r in got] == ["net/", "example.net/en/", "org/fr/", "org/fr/"]
+    assert {(r._url, r._hit, r.row) for r in got} == {(2, 3, 4)}
+    assert judge_urls(pages.limit(0), rules).count() == 0 and judge_urls(pages, rules.limit(0)).where("rule IS NULL").count() == 4

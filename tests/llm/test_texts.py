@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import time
 import zlib
 
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fintally.llm.jobs import TOKEN_MODEL, cyclic_weights
-from fintally.llm.language_id import identify_languages, train
+from fintally.llm.language_id import identify_languages, score_text, train
 from fintally.llm.source_mixing import plan_mix, take_copies
 from fintally.llm.subword_tokens import decoded, encode_texts, load_codec
 from fintally.sources.tables import read_table
@@ -40,6 +42,14 @@ def test_tokens_are_those_of_the_library(spark, model_file, chunk_chars):
         assert ids == (None if text is None else library.encode(text))
 
 
+def test_one_long_row_takes_seconds(spark, model_file):
+    texts = [" " * 5_000_000, "a" + " " * 3_000_000 + "b c", "word " * 600_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "_key int, text string")
+    codec, start = load_codec(spark, model_file), time.monotonic()
+    got = encode_texts(docs, codec).select("_key", "text", decoded(F.col("tokens"), codec)).collect()
+    assert time.monotonic() - start < 60 and len(got) == 3 and all(text == back for _, text, back in got)
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -49,6 +59,41 @@ def test_languages_of_held_out_documents(spark, sf_dir):
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.98 * len(rows)
 
 
+def slow_code_length(known: bytes, text: bytes) -> float:
+    """Bits that a text takes under the statistics of another one, worked out byte by byte from the definition."""
+    known, text = b"   " + known.lower(), b"   " + text.lower()
+    followers: dict[bytes, dict[int, int]] = {}
+    for i in range(3, len(known)):
+        for order in range(4):
+            own = followers.setdefault(known[i - order:i], {})
+            own[known[i]] = own.get(known[i], 0) + 1
+    bits = 0.0
+    for i in range(3, len(text)):
+        for order in (3, 2, 1, 0):
+            own = followers.get(text[i - order:i])
+            if own is None:
+                continue
+            total = sum(own.values()) + len(own)
+            if text[i] in own:
+                bits += math.log2(total / own[text[i]])
+                break
+            bits += math.log2(total / len(own))
+        else:
+            bits += 8
+    return bits
+
+
+def test_scores_are_exact_code_lengths(spark):
+    known = {"en": "the cat and the dog sat on the mat", "de": "der hund und die katze saßen da", "xx": "aaaa aba"}
+    model = train(spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(known.items())],
+                                        "doc_id int, text string, lang string"))
+    for text in ["the", "und da", "Katze", "ab", "日本 x", "hat der dog", "zzzz q"]:
+        bits = {lang: slow_code_length(own.encode(), text.encode()) for lang, own in known.items()}
+        lang, score = score_text(text, model)
+        assert bits[lang] <= min(bits.values()) + 0.1
+        assert score == pytest.approx(1 / sum(2 ** (bits[lang] - own) for own in bits.values()), abs=0.02)
+
+
 def test_languages_of_odd_texts(spark):
     known = [(i, text, lang) for i, (text, lang) in enumerate(
         [("the cat and the dog " * 9, "en"), ("der hund und die katze " * 9, "de"), (None, "en"), ("?", None)])]
