@@ -189,3 +189,31 @@ def test_unlabelled_documents_stay(spark):
     rows = [(1, "some text", None, "s", 9), (2, None, None, "s", 0), (3, "12 ?!", None, "s", 5), (4, "日本", None, "s", 2)]
     got = corpus_pipeline.drop_unreadable(spark, spark.createDataFrame(rows, COPIES), "").collect()
     assert sorted(tuple(r) for r in got) == [rows[0], rows[3]]
+
+
+def test_mix_counts_rows_without_an_id(spark):
+    """Three equal sources with weights 1, 2 and 3."""
+    rows = [(None if i % 2 else 7, f"{made_up_text(i)}", "en", source, 9) for source in "abc" for i in range(100)]
+    got = corpus_pipeline.mix_by_source(spark, spark.createDataFrame(rows, COPIES), "").groupBy("source").count().collect()
+    assert dict(got) == {"a": pytest.approx(50, abs=1), "b": pytest.approx(100, abs=1), "c": pytest.approx(150, abs=1)}
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["_id", "_row", "_key", "_host", "row", "group", "id", "copies"]
+    schema = COPIES + "".join(f", {name} int" for name in names)
+    docs = spark.createDataFrame([(i, made_up_text(i), "en", "s", 9, *range(8)) for i in range(30)], schema)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "")
+        assert {tuple(r) for r in docs.select(*names).collect()} == {tuple(range(8))}, name
+
+
+def test_whole_pipeline(spark, model_file, tmp_path):
+    """Copies, near copies and unreadable texts go; one source is left, so every other document stays once."""
+    long = [" ".join(f"{word}{i}" for word in made_up_text(i).split() * 40) for i in range(12)]
+    rows = [(i, text, "en", "s", 9) for i, text in enumerate(long)] + [
+        (20 + i, text.replace(" ", "\n", 3), "en", "s", 9) for i, text in enumerate(long)]
+    rows += [(40, long[3].upper(), "en", "s", 9), (41, "12 ?!", "en", "s", 9), (42, None, None, None, None)]
+    spark.createDataFrame(rows, COPIES).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.text, r.tokens) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    assert got == {i: (text, library.encode(text)) for i, text in enumerate(long)}
