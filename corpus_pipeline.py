@@ -23,16 +23,16 @@ from fintally.sources.tables import materialize, read_table
 
 
 def _number_rows(docs: DataFrame) -> DataFrame:
-    """Store the documents with ``_row``, a number of their own; ids can repeat."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    """Store the documents as ``doc``, each with ``row``, a number of its own; ids can repeat."""
+    return materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered_documents")
 
 
 def _keep_first(numbered: DataFrame, groups: DataFrame) -> DataFrame:
-    """Keep one row of each group, that with the smallest id; a NULL id stays only if the group has no other.
-    ``groups`` has ``_row`` and ``_group`` of every row."""
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(first.alias("_first"))
-    return numbered.join(kept.select("_first._row"), "_row", "left_semi").drop("_row")
+    """Keep one document of each group, that with the smallest id; a NULL id stays only if the group has no other.
+    ``groups`` has ``row`` and ``group`` of every document."""
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
+    kept = numbered.select("row", F.col("doc.doc_id").alias("id")).join(groups, "row").groupBy("group").agg(first.alias("first"))
+    return numbered.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,19 +47,22 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, that with the smallest id."""
     numbered = _number_rows(docs)
-    return _keep_first(numbered, exact_duplicates(numbered, "_row").select("_row", F.col("keep_id").alias("_group")))
+    groups = exact_duplicates(numbered.select("row", "doc.text"), "row")
+    return _keep_first(numbered, groups.select("row", F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group whose SimHash fingerprints differ in up to two bits."""
     numbered = _number_rows(docs)
-    return _keep_first(numbered, near_duplicates(numbered, "_row", shingle_words=3, max_bits=2)
-                       .select("_row", F.col("component_id").alias("_group")))
+    groups = near_duplicates(numbered.select("row", "doc.text"), "row", shingle_words=3, max_bits=2)
+    return _keep_first(numbered, groups.select("row", F.col("component_id").alias("group")))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source's documents until the sources meet their weights."""
-    return take_copies(docs, plan_mix(docs, cyclic_weights(docs)))
+    """Repeat or thin each source's documents until the sources meet their weights, also where ids are missing or repeat."""
+    numbered = _number_rows(docs).select("doc", "row", "doc.source")
+    plan = plan_mix(numbered.select("row", "source", "doc.text"), cyclic_weights(numbered), id_col="row")
+    return take_copies(numbered, plan, id_col="row").select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
