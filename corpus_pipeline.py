@@ -59,10 +59,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source's documents until the sources meet their weights, also where ids are missing or repeat."""
-    numbered = _number_rows(docs).select("doc", "row", "doc.source")
-    plan = plan_mix(numbered.select("row", "source", "doc.text"), cyclic_weights(numbered), id_col="row")
-    return take_copies(numbered, plan, id_col="row").select("doc.*")
+    """Repeat or thin each source's documents until the sources meet their weights, also where ids are missing or repeat.
+    A document is known by a hash of its id and text, so nothing has to be stored to find it again."""
+    own = F.md5(F.concat_ws("\n", F.col("doc_id").cast("string"), "text"))
+    keyed = docs.select(F.struct("*").alias("doc"), own.alias("key"), "source", "text")
+    plan = plan_mix(keyed, cyclic_weights(keyed), id_col="key")
+    return take_copies(keyed.select("doc", "key", "source"), plan, id_col="key").select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
