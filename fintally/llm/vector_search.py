@@ -23,6 +23,7 @@ SAMPLE = 50_000
 #: Centroids, at most. With more vectors the lists grow and are cut into parts.
 MAX_LISTS = 4096
 LIST_SIZE = 250
+#: Members of a list that one task compares, and queries, about.
 PART_SIZE = 20_000
 GRAPH_LINKS = 12
 #: Centroids that a walk keeps in view at first.
@@ -151,7 +152,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_col: s
     Equal vectors are searched once, as query and as candidate. Each keeps its
     ``k + 1`` smallest ids, which is all that a ranking can show, so a vector that a
     third of the rows share does not fill a list. Long lists are cut into parts
-    that different tasks compare with the same queries. An empty table, or one
+    that different tasks compare with the same queries, and many queries of a list into shares. An empty table, or one
     with a single row, gives no rows.
     """
     spark = table.sparkSession
@@ -169,6 +170,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_col: s
     shared = spark.sparkContext.broadcast(
         CentroidGraph.fit(_unit(_scaled(_matrix(sample.column(0).combine_chunks()))).astype(np.float32), lists))
     parts = -(-total * max_replicas // (lists * PART_SIZE))
+    shares = asked.count() // (3 * PART_SIZE) + 1  # a list is read by a third of all queries at most, about
 
     def near_lists(ratio: float, most: int | None = None):
         @F.arrow_udf("array<int>")
@@ -179,9 +181,11 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_col: s
 
     postings = distinct.select("vector", "ids", F.pmod(F.xxhash64("vector"), F.lit(parts)).alias("part"),
                                F.explode(near_lists(replica_ratio, max_replicas)("vector")).alias("list"))
+    postings = postings.select("*", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
     asking = (asked.select("vector").distinct()
               .select("vector", F.explode(near_lists(probe_ratio)("vector")).alias("list"))
-              .select("vector", "list", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("part")))
+              .select("vector", "list", F.pmod(F.xxhash64("vector"), F.lit(shares)).cast("int").alias("share"),
+                      F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("part")))
 
     def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
         found = {"query": [], "ids": [], "score": []}
@@ -200,7 +204,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_col: s
                          "ids": pa.array(found["ids"], pa.list_(pa.int64())),
                          "score": pa.array(found["score"], pa.float64())})
 
-    hits = (asking.groupBy("list", "part").cogroup(postings.groupBy("list", "part"))
+    hits = (asking.groupBy("list", "part", "share").cogroup(postings.groupBy("list", "part", "share"))
             .applyInArrow(compare, "query array<double>, ids array<bigint>, score double"))
     ranked = (hits.groupBy("query", "ids").agg(F.max("score").alias("score"))
               .select("query", "score", F.explode("ids").alias("vec_id"))

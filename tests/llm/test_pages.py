@@ -230,3 +230,11 @@ def test_long_urls_and_odd_tables(spark):
     assert [r.rule for r in got] == ["net/", "example.net/en/", "org/fr/", "org/fr/"]
     assert {(r._url, r._hit, r.row) for r in got} == {(2, 3, 4)}
     assert judge_urls(pages.limit(0), rules).count() == 0 and judge_urls(pages, rules.limit(0)).where("rule IS NULL").count() == 4
+
+
+def test_lists_and_queries_in_parts_find_the_same(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(900, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    whole = {tuple(r) for r in nearest_neighbours(table, F.col("id") % 3 == 0).collect()}
+    monkeypatch.setattr("fintally.llm.vector_search.PART_SIZE", 40)
+    assert {tuple(r) for r in nearest_neighbours(table, F.col("id") % 3 == 0).collect()} == whole
