@@ -99,9 +99,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     left_out = [sum(0xFF << 8 * i for i in places) for places in combinations(range(FINGERPRINT_BYTES), max_bits)]
     signed = [(m ^ (1 << 63)) - (1 << 63) for m in ((1 << 64) - 1 - out for out in left_out)]
-    # each fingerprint becomes many rows, so the few megabytes that they take are dealt to all tasks first
+    # each fingerprint becomes many rows, so the few megabytes that they take are dealt to all tasks first;
+    # by a hash of its own, since Spark leaves out a repartitioning by what the rows are grouped by already
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    postings = distinct.select("fingerprint").repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.array(*[
+    postings = distinct.select("fingerprint").repartition(tasks, F.xxhash64("fingerprint")).select("fingerprint", F.explode(F.array(*[
         F.struct(F.lit(i).alias("places"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("shared"))
         for i, m in enumerate(signed)])).alias("key"))
     lists = (postings.groupBy("key").agg(F.collect_list("fingerprint").alias("members"))
