@@ -6,14 +6,16 @@ a byte that did not follow there costs an escape and is tried at the next
 shorter context. The language that encodes a text in the fewest bits wins.
 
 The counts are frozen after training, so the code length of a byte depends only
-on the bytes before it. Those of all byte sequences that were seen are worked out once, into
-sorted tables that hold every language side by side, and scoring a text is a lookup per byte.
+on the bytes before it and can be looked up in sorted tables. Every language has tables
+of its own that hold what it has seen and no more, made in a task of its own.
+Texts are scored many at a time, so each distinct byte sequence is looked up once for all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +30,14 @@ CONTEXT_BYTES = 3
 UNITS = 256
 #: Texts are read in pieces of this many bytes, so a very long text needs no more memory.
 PIECE = 1 << 18
-#: Training counts the byte sequences of about this many bytes at once.
-COUNTED = 1 << 22
+#: Training and scoring read about this many bytes at once, of one text or of many.
+BLOCK = 1 << 22
 
 
-@dataclass
-class Order:
-    """What is known of contexts of one length. A path is a context and the byte after it, read as one number.
+class Order(NamedTuple):
+    """What a language knows of contexts of one length. A path is a context and the byte after it, read as one number.
 
-    ``bits[i, language]`` is the code length of the last byte of ``paths[i]``, and ``escapes[i, language]``
-    that of the escape from ``contexts[i]``. Paths and contexts are sorted and are those that any language has.
+    ``bits`` has the code length of the last byte of each path, and ``escapes`` that of the escape from each context.
     """
 
     paths: np.ndarray
@@ -46,12 +46,16 @@ class Order:
     escapes: np.ndarray
 
 
+#: How the four tables of an order are stored.
+STORED = Order(np.uint32, np.uint16, np.uint32, np.uint16)
+
+
 @dataclass
 class LanguageModel:
-    """``orders[n]`` has the contexts of ``n`` bytes."""
+    """``trees[i][n]`` has the contexts of ``n`` bytes that ``languages[i]`` has seen."""
 
     languages: list[str]
-    orders: list[Order]
+    trees: list[list[Order]]
 
 
 def _paths(data: bytes) -> Iterator[np.ndarray]:
@@ -71,33 +75,22 @@ def _last_bytes(paths: np.ndarray, count: int) -> np.ndarray:
     return paths & np.uint32((1 << 8 * count) - 1)
 
 
-def _code_lengths(counts: list[tuple[np.ndarray, np.ndarray]]) -> list[Order]:
-    """Code lengths of all paths, from each language's paths and their counts.
+def _context_tree(paths: np.ndarray, n: np.ndarray) -> list[Order]:
+    """The tables of one language from its longest paths and their counts.
 
     A context seen n times with d different followers gives a follower its count
     over n + d and the escape d over n + d (PPM method C). Below the empty
     context all 256 bytes are equally likely.
     """
-    orders: list[Order] = []
-    every = np.unique(np.concatenate([paths for paths, _ in counts])) if counts else np.zeros(0, np.uint32)
-    shorter_paths, shorter = np.arange(256, dtype=np.uint32), np.full((256, len(counts)), 8.0)
+    tree = []
     for order in range(CONTEXT_BYTES + 1):
-        paths = np.unique(_last_bytes(every, order + 1))
-        contexts, context = np.unique(paths >> 8, return_inverse=True)
-        price = shorter[np.searchsorted(shorter_paths, _last_bytes(paths, max(order, 1)))]
-        escapes = np.zeros((len(contexts), len(counts)))
-        for i, (own_paths, n) in enumerate(counts):
-            own = np.bincount(np.searchsorted(paths, _last_bytes(own_paths, order + 1)), n, len(paths))
-            total, kinds = np.bincount(context, own, len(contexts)), np.bincount(context, own > 0, len(contexts))
-            met = total > 0
-            escapes[met, i] = np.log2((total[met] + kinds[met]) / kinds[met])
-            price[:, i] += escapes[context, i]
-            seen = own > 0
-            price[seen, i] = np.log2((total + kinds)[context[seen]] / own[seen])
-        orders.append(Order(paths, np.rint(price * UNITS).astype(np.uint16),
-                            contexts, np.rint(escapes * UNITS).astype(np.uint16)))
-        shorter_paths, shorter = paths, price
-    return orders
+        own, at = np.unique(_last_bytes(paths, order + 1), return_inverse=True)
+        count = np.bincount(at, n)
+        contexts, context, kinds = np.unique(own >> 8, return_inverse=True, return_counts=True)
+        total = np.bincount(context, count) + kinds
+        units = [np.rint(np.log2(x) * UNITS) for x in (total[context] / count, total / kinds)]
+        tree.append(Order(*(table.astype(kind) for table, kind in zip((own, units[0], contexts, units[1]), STORED))))
+    return tree
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
@@ -107,8 +100,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
     About ``docs_per_language`` documents of each language are read at most, chosen
     by a hash of the id, so training takes the same time for any number of rows
     and a rare language keeps all its documents. Rows with a NULL text or language
-    teach nothing. All 256 byte values are told apart. Context counts are summed in Spark; the driver receives
-    one number for every sequence of four bytes that occurs in a language's sample.
+    teach nothing. All 256 byte values are told apart. Each language's tables are made in one task from the
+    counts of its sample; the driver receives them finished, some six bytes for every sequence that occurs there.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rates = materialize(known.groupBy(F.col(lang_col).alias("_lang")).agg(
@@ -132,20 +125,26 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
                     for path in _paths(batch.column(1)[int(i)].as_py()):
                         parts.append(path)
                         held += len(path)
-                        if held >= COUNTED:
+                        if held >= BLOCK:
                             yield counted(str(lang), parts)
                             parts, held = [], 0
                 if parts:
                     yield counted(str(lang), parts)
 
-    seen = (sample.mapInArrow(paths_seen, "lang string, path bigint, n bigint")
-            .groupBy("lang", "path").agg(F.sum("n").alias("n")).toArrow())
-    langs = seen.column("lang").combine_chunks().dictionary_encode()
-    of, names = langs.indices.to_numpy(), langs.dictionary.to_pylist()
-    paths, n = seen.column("path").to_numpy().astype(np.uint32), seen.column("n").to_numpy()
-    languages = sorted(names)
-    return LanguageModel(languages, _code_lengths([(paths[own], n[own]) for own in
-                                                   (of == names.index(lang) for lang in languages)]))
+    def fit(seen: pa.Table) -> pa.Table:
+        tree = _context_tree(seen.column("path").to_numpy().astype(np.uint32), seen.column("n").to_numpy())
+        tables = {name: pa.array([getattr(order, name).tobytes() for order in tree], pa.binary()) for name in Order._fields}
+        return pa.table({"lang": [seen.column("lang")[0].as_py()] * len(tree), "context_bytes": range(len(tree)), **tables})
+
+    stored = ", ".join(f"{name} binary" for name in Order._fields)
+    orders = (sample.mapInArrow(paths_seen, "lang string, path bigint, n bigint")
+              .groupBy("lang", "path").agg(F.sum("n").alias("n"))
+              .groupBy("lang").applyInArrow(fit, f"lang string, context_bytes bigint, {stored}").collect())
+    trees: dict[str, list[Order]] = {}
+    for row in sorted(orders, key=lambda row: (row.lang, row.context_bytes)):
+        tables = Order(*(np.frombuffer(row[name], kind) for name, kind in zip(Order._fields, STORED)))
+        trees.setdefault(row.lang, []).append(tables)
+    return LanguageModel(list(trees), list(trees.values()))
 
 
 def _find(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,23 +154,52 @@ def _find(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return found, at[found]
 
 
-def score_text(text: str, model: LanguageModel) -> tuple[str, float]:
-    """The language that needs the fewest bits for the whole text, and its probability
-    if all languages are equally likely beforehand."""
-    total = np.zeros(len(model.languages), np.int64)
-    for left in _paths(text.encode("utf-8", "replace")):
-        for order in reversed(range(CONTEXT_BYTES + 1)):  # what no language has seen is tried at the next shorter context
-            known = model.orders[order]
-            left = _last_bytes(left, order + 1)
-            found, at = _find(left, known.paths)
-            total += known.bits[at].sum(axis=0, dtype=np.int64)
-            left = left[~found]
-            if not len(left):
-                break
-            total += known.escapes[_find(left >> 8, known.contexts)[1]].sum(axis=0, dtype=np.int64)
-        total += 8 * UNITS * len(left)
-    best = int(total.argmin())
-    return model.languages[best], float(1 / np.exp2((total[best] - total) / UNITS).sum())
+def _code_lengths(paths: np.ndarray, tree: list[Order]) -> np.ndarray:
+    """What the last byte of every path costs a language."""
+    units, left = np.zeros(len(paths), np.int64), np.arange(len(paths))
+    for order in reversed(range(CONTEXT_BYTES + 1)):  # what was not seen is tried at the next shorter context
+        known, own = tree[order], _last_bytes(paths[left], order + 1)
+        found, at = _find(own, known.paths)
+        units[left[found]] += known.bits[at]
+        left, own = left[~found], own[~found]
+        met, at = _find(own >> 8, known.contexts)
+        units[left[met]] += known.escapes[at]
+    units[left] += 8 * UNITS
+    return units
+
+
+def score_texts(texts: Iterable[str | None], model: LanguageModel) -> list[tuple[str, float] | None]:
+    """For every text the language that needs the fewest bits for the whole of it, and its probability
+    if all languages are equally likely beforehand; None for None."""
+    totals: list[np.ndarray | None] = []
+    parts: list[np.ndarray] = []
+    owners: list[np.ndarray] = []
+
+    def add_up() -> None:
+        starts = np.cumsum([0] + [len(part) for part in parts[:-1]])
+        paths = pa.array(np.concatenate(parts)).dictionary_encode()
+        distinct, at = paths.dictionary.to_numpy(), paths.indices.to_numpy()
+        units = np.stack([np.add.reduceat(_code_lengths(distinct, tree)[at], starts) for tree in model.trees], axis=1)
+        for total, own in zip(owners, units):
+            total += own
+        parts.clear()
+        owners.clear()
+
+    held = 0
+    for text in texts:
+        totals.append(None if text is None else np.zeros(len(model.languages), np.int64))
+        for path in _paths((text or "").encode("utf-8", "replace")):
+            parts.append(path)
+            owners.append(totals[-1])
+            held += len(path)
+            if held >= BLOCK:
+                add_up()
+                held = 0
+    if parts:
+        add_up()
+    best = [None if total is None else int(total.argmin()) for total in totals]
+    return [None if i is None else (model.languages[i], float(1 / np.exp2((total[i] - total) / UNITS).sum()))
+            for i, total in zip(best, totals)]
 
 
 def has_letter(text: Column) -> Column:
@@ -191,8 +219,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [(None, None) if text is None else score_text(text, shared.value)
-                 for text in (x.as_py() for x in texts)]
+        found = [guess or (None, None) for guess in score_texts((x.as_py() for x in texts), shared.value)]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
                                            pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fintally.llm.jobs import TOKEN_MODEL, cyclic_weights
-from fintally.llm.language_id import identify_languages, score_text, train
+from fintally.llm.language_id import identify_languages, score_texts, train
 from fintally.llm.source_mixing import plan_mix, take_copies
 from fintally.llm.subword_tokens import decoded, encode_texts, load_codec
 from fintally.sources.tables import read_table
@@ -87,13 +87,25 @@ def test_scores_are_exact_code_lengths(spark):
     known = {"en": "the cat and the dog sat on the mat", "de": "der hund und die katze saßen da", "xx": "aaaa aba"}
     model = train(spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(known.items())],
                                         "doc_id int, text string, lang string"))
-    for text in ["the", "und da", "Katze", "ab", "日本 x", "hat der dog", "zzzz q"]:
+    texts = ["the", "und da", "Katze", "ab", "日本 x", "hat der dog", "zzzz q"]
+    for text, (lang, score) in zip(texts, score_texts(texts, model), strict=True):
         bits = {lang: slow_code_length(own.encode(), text.encode()) for lang, own in known.items()}
-        lang, score = score_text(text, model)
         assert bits[lang] <= min(bits.values()) + 0.1
         assert score == pytest.approx(1 / sum(2 ** (bits[lang] - own) for own in bits.values()), abs=0.02)
 
 
+def test_two_hundred_languages(spark):
+    """Every language has an alphabet of its own, made up for the test; the model grows with what was seen, not with its square."""
+    alphabets = {f"l{i:03}": [chr(0x4E00 + 40 * i + k) for k in range(40)] for i in range(200)}
+    draw = random.Random(1)
+    rows = [(lang, " ".join("".join(draw.choices(letters, k=4)) for _ in range(100))) for lang, letters in alphabets.items()]
+    docs = spark.createDataFrame(rows, "lang string, text string").withColumn("doc_id", F.monotonically_increasing_id())
+    model = train(docs)
+    assert sum(table.nbytes for tree in model.trees for order in tree for table in order) < 200 * 50_000
+    asked = docs.select("lang", F.substring("text", 50, 40).alias("text"))
+    assert identify_languages(asked, model).where("lang = lang_pred").count() == 200
+
+
 def test_languages_of_odd_texts(spark):
     known = [(i, text, lang) for i, (text, lang) in enumerate(
         [("the cat and the dog " * 9, "en"), ("der hund und die katze " * 9, "de"), (None, "en"), ("?", None)])]
