@@ -6,12 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fintally.sources.tables import materialize
-
 #: A block is 8 words of 32 bits (a cache line's half); a key sets one bit in each word.
 WORDS = 8
 BITS_PER_KEY = 12
 MAX_FILTER_BYTES = 64 << 20
+#: Keys that a filter of that size tells apart well.
+MAX_KEYS = 8 * MAX_FILTER_BYTES // BITS_PER_KEY
 #: Odd multipliers that pick one bit of each word from a key's hash.
 SALTS = (0x47B6137B, 0x44974D91, 0x8824AD5B, 0xA2B7289D, 0x705495C7, 0x2DF1424B, 0x9EFC4947, 0x5C6BFB31)
 
@@ -20,10 +20,10 @@ def build_filter(hashes: DataFrame) -> np.ndarray:
     """Filter of a single column of 64-bit key hashes: an array of blocks of 8 x 32 bits.
 
     Spark sets the bits of each block and sends only the blocks to the driver. The
-    filter never exceeds 64 MB; more keys make it fuller, so it lets more pass to the
-    exact step behind it, and the results stay the same.
+    filter never exceeds 64 MB; more than ``MAX_KEYS`` keys make it fuller, so it lets more pass to the
+    exact step behind it, and the results stay the same. ``hashes`` is read twice, so store what is costly to make.
     """
-    hashes = materialize(hashes.toDF("h").distinct(), "filter_keys")
+    hashes = hashes.toDF("h")
     count = hashes.count()
     blocks = int(np.clip(count * BITS_PER_KEY // (32 * WORDS) + 1, 1, MAX_FILTER_BYTES // (4 * WORDS)))
     low = F.col("h").bitwiseAND(F.lit(0x7FFFFFFF))

@@ -8,6 +8,8 @@ Most windows stand in one document only, and comparing them all would move more
 data than the texts themselves. So one short word sequence, its anchor, is chosen from
 every window by its smallest hash. Equal windows have equal anchors; a window whose
 anchor occurs in a single document can't repeat, and only the others are compared.
+Tasks know the anchors of several documents from a broadcast filter or, where these are too many for one, from a
+list that is joined to each document.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fintally.llm.bloom import build_filter, may_contain
+from fintally.llm.bloom import MAX_KEYS, build_filter, may_contain
+from fintally.sources.tables import materialize
 
 #: Windows that a task gathers before it compares them among themselves and passes them on.
 GATHERED = 2_000_000
@@ -52,24 +55,35 @@ class Words:
         return np.lib.stride_tricks.sliding_window_view(self.hashes(anchor)[:, 0], window - anchor + 1).min(axis=1)
 
 
-def _shared_anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    """Hashes of the anchors that occur in more than one document."""
+def _anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
+    """``(anchor, id)``: the hash of every anchor that a document has, once."""
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [np.unique(Words(text.as_py()).anchors(window, anchor)) for text in batch.column(1)]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(x) for x in own])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own)), pa.array(ids)], names=["anchor", "id"])
 
-    return (docs.mapInArrow(chosen, "anchor bigint, id bigint").groupBy("anchor")
-            .agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor"))
+    return docs.mapInArrow(chosen, "anchor bigint, id bigint")
 
 
-def _repeated_windows(docs: DataFrame, window: int, anchor: int, window_digest: Callable) -> DataFrame:
+def _repeated_windows(docs: DataFrame, window: int, anchor: int, window_digest: Callable, max_keys: int) -> DataFrame:
     """``(id, at)``: word positions where a window starts that an earlier document has too.
 
     Windows are told apart by 128 bits, so even among a million billion of them no two different ones are likely to agree.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(build_filter(_shared_anchors(docs, window, anchor)))
+    anchors = _anchors(docs, window, anchor)
+    shared = materialize(anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                         .where("low < high").select("anchor"), "shared_anchors")
+    if shared.count() <= max_keys:
+        known = docs.sparkSession.sparkContext.broadcast(build_filter(shared))
+        docs = docs.withColumn("shared", F.lit(None).cast("array<bigint>"))
+    else:
+        known = None
+        docs = docs.join(anchors.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("shared")), "id")
+
+    def repeats(found: np.ndarray, own: pa.ListScalar) -> np.ndarray:
+        """Which of a document's anchors other documents may have."""
+        return may_contain(known.value, found) if known else np.isin(found, own.values.to_numpy(zero_copy_only=False))
 
     def settle(gathered: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         """Mark the windows that a smaller id in this task has, so each one asks the others once."""
@@ -84,9 +98,9 @@ def _repeated_windows(docs: DataFrame, window: int, anchor: int, window_digest:
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, count = [], 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, text, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 words = Words(text.as_py())
-                at = np.flatnonzero(may_contain(shared.value, words.anchors(window, anchor)))
+                at = np.flatnonzero(repeats(words.anchors(window, anchor), own))
                 if len(at):
                     gathered.append((words.hashes(window, at, window_digest), np.full(len(at), doc), at.astype(np.int32)))
                     count += len(at)
@@ -105,7 +119,8 @@ def _repeated_windows(docs: DataFrame, window: int, anchor: int, window_digest:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 13, anchor: int = 6, window_digest: Callable = xxhash.xxh3_128_digest) -> DataFrame:
+                             window: int = 13, anchor: int = 6, window_digest: Callable = xxhash.xxh3_128_digest,
+                             max_keys: int = MAX_KEYS) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_text`` to every row of ``docs``.
 
     ``kept_text`` is what is left, its words joined by one space. Windows are judged on the
@@ -115,11 +130,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     at the same positions; rows with a NULL id are left as they are.
 
     A window that very many documents share is settled inside each task first, so the shuffle has
-    a few rows of it for every task, not one for every document.
+    a few rows of it for every task, not one for every document. Up to ``max_keys`` anchors of several
+    documents are broadcast as a filter of 64 MB at most; more are joined to the documents.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"),
                                                          F.col(text_col).alias("text"))
-    removed = (_repeated_windows(texts, window, anchor, window_digest).groupBy("id")
+    removed = (_repeated_windows(texts, window, anchor, window_digest, max_keys).groupBy("id")
                .agg(F.collect_list("at").alias("starts")))
 
     @F.arrow_udf("struct<n_words: bigint, n_removed: bigint, kept_text: string>")

@@ -52,7 +52,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     different url is judged once, so repeated urls cost nothing more, and of a very long url only
     as much is looked up as the longest rule has.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(build_filter(rules.select(F.xxhash64("rule"))))
+    shared = pages.sparkSession.sparkContext.broadcast(build_filter(rules.select(F.xxhash64("rule")).distinct()))
     longest = rules.select(F.max(F.length("rule"))).first()[0] or 0
 
     @F.arrow_udf("boolean")

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from fintally.llm.bloom import MAX_KEYS
 from fintally.llm.exact_dedup import exact_duplicates
 from fintally.llm.language_id import identify_languages, train
 from fintally.llm.periodic_runs import collapse_runs
@@ -105,7 +106,9 @@ def test_simhash_of_odd_texts():
     assert simhash("A b", 3) == simhash("a  B", 3) != simhash("É b", 3)
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("max_keys", [MAX_KEYS, 0])
+def test_repeated_passages(spark, max_keys):
+    """With a filter, and with more shared anchors than a filter may hold."""
     rows = made_up_texts()
     seen: dict[tuple, int] = {}
     want = set()
@@ -116,7 +119,7 @@ def test_repeated_passages(spark):
         for window in windows:
             seen.setdefault(window, i)
         want.add((i, 1, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
-    got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).drop("text").collect()
+    got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), max_keys=max_keys).drop("text").collect()
     assert {tuple(r) for r in got} == want and len(got) == len(rows)
     assert any(row[3] for row in want)
 
