@@ -51,8 +51,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, source_col: str = "source", id
     take the same copies.
 
     A document without words has size 0. NULL is a source like any other. Rows that share
-    both id and source, also a NULL id, count as one document, so number the rows of a table whose ids can repeat. Sizes are summed in each task before the shuffle and
-    documents are ranked over range partitions, so one source may hold any part of the rows.
+    both id and source, also a NULL id, count as one document, so number the rows of a table
+    whose ids can repeat. Sizes are summed in each task before the shuffle and documents are
+    ranked over range partitions, so one source may hold any part of the rows.
     """
     sizes = materialize(docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"),
                                     word_count(F.col(text_col)).alias("size"))

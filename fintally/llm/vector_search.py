@@ -74,7 +74,6 @@ class CentroidGraph:
                 return after, np.sqrt(np.maximum(0, 2 - 2 * moved))
             best, near = after, moved
 
-
     def within(self, vectors: np.ndarray, ratio: float, most: int | None) -> list[np.ndarray]:
         """For each unit vector the centroids at most ``ratio`` times as far as its nearest one,
         or the ``most`` nearest of them.
