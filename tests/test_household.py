@@ -11,6 +11,7 @@ import pytest
 
 from fintally.plans import household as H
 from fintally.plans import statements as S
+from fintally.sources.tables import materialize
 from tests.conftest import assert_same_rows, rows_of
 
 SCHEMA = ("account string, source_file string, row_no bigint, date date, description string, "
@@ -67,6 +68,24 @@ def test_transfers_of_the_given_accounts(spark, sf_dir):
     assert H.own_account_transfers(merged.limit(0)).count() == 0
 
 
+def plans_of_pairing(spark, monkeypatch) -> dict[str, list[str]]:
+    """The plans of all tables that pairing a few lines stores, by the table's name."""
+    plans: dict = {}
+
+    def store(df, name):
+        plans.setdefault(name, []).append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(H, "materialize", store)
+    lines = made_up_lines([("AB"[i % 2], "x.csv", i, 1 + i // 3, 5 * (i % 2), 5 * (1 - i % 2)) for i in range(60)])
+    assert H.own_account_transfers(spark.createDataFrame(lines, SCHEMA)).count() == 30
+    return plans
+
+
+def test_pairing_broadcasts_no_lines(spark, monkeypatch):
+    assert not [plan for plans in plans_of_pairing(spark, monkeypatch).values() for plan in plans if "Broadcast" in plan]
+
+
 def test_exports_are_merged_once(spark):
     lines = made_up_lines([("A", "a.csv", 1, 1, 1, 0), ("A", "a.csv", 2, 2, 2, 0), ("A", "a.csv", 3, 2, 2, 0),
                            ("A", "b.csv", 1, 2, 2, 0), ("A", "b.csv", 2, 3, 3, 0), ("B", "b.csv", 3, 1, 1, 0)])
