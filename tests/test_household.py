@@ -86,6 +86,10 @@ def test_pairing_broadcasts_no_lines(spark, monkeypatch):
     assert not [plan for plans in plans_of_pairing(spark, monkeypatch).values() for plan in plans if "Broadcast" in plan]
 
 
+def test_rounds_read_only_free_lines(spark, monkeypatch):
+    assert not [plan for plan in plans_of_pairing(spark, monkeypatch)["transfer_pairs"] if "Join" in plan]
+
+
 def test_exports_are_merged_once(spark):
     lines = made_up_lines([("A", "a.csv", 1, 1, 1, 0), ("A", "a.csv", 2, 2, 2, 0), ("A", "a.csv", 3, 2, 2, 0),
                            ("A", "b.csv", 1, 2, 2, 0), ("A", "b.csv", 2, 3, 3, 0), ("B", "b.csv", 3, 1, 1, 0)])
