@@ -99,3 +99,14 @@ def test_rejecting_cells_match_the_file_report(spark, sf_dir):
     report = S.statement_file_report_job(spark, sf_dir).where("NOT accepted")
     assert listed == {tuple(r) for r in report.select("source_file", "bad_date_cells", "bad_amount_cells").collect()}
     assert listed
+
+
+def test_only_repeated_lines_are_grouped_by_their_content(spark):
+    # made-up lines: one content in two files, one twice in a file, one without a date in three files
+    lines = [("A", "a", 1, "x", 5), ("A", "b", 1, "x", 5), ("A", "a", 1, "y", 5), ("A", "a", 1, "y", 5), ("B", "a", 1, "x", 5),
+             *[("A", file, None, "z", None) for file in "abcc"]]
+    table = spark.createDataFrame(lines, "account string, source_file string, day int, description string, debit int").selectExpr(
+        "account", "source_file", "date_from_unix_date(day) AS date", "description", "debit", "debit AS credit", "debit AS balance")
+    got = S.overlapping_export_lines(table)
+    assert sorted((r.description, r.files, r.occurrences) for r in got.collect()) == [("x", 2, 2), ("z", 3, 4)]
+    assert "LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()
