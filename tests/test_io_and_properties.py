@@ -276,3 +276,24 @@ def test_numerals_end_at_the_end(spark):
     row = spark.createDataFrame([("12\n", "12")], "a string, b string").select(
         decimal_numeral("a"), decimal_numeral("b")).first()
     assert row[0] is None and row[1] == 12
+
+
+def test_csv_folders_are_read_again_only_for_wide_files(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameReader
+
+    from fintally.sources.csv_files import FIRST_WIDTH
+
+    reads = []
+    for kind in ("csv", "text"):
+        monkeypatch.setattr(DataFrameReader, kind, lambda self, *a, _read=getattr(DataFrameReader, kind), _kind=kind, **k:
+                            reads.append(_kind) or _read(self, *a, **k))
+    (tmp_path / "acc").mkdir()
+    (tmp_path / "acc/a.csv").write_text('A,B\n1,"x,\ny"\n2,z\n')
+    assert [(r.row_no, r.A, r.B) for r in read_csv_by_header(spark, str(tmp_path), ["A", "B"]).orderBy("row_no").collect()] == [
+        (1, "1", "x,\ny"), (2, "2", "z")]
+    assert reads == ["csv"]
+    more = FIRST_WIDTH * 3
+    (tmp_path / "acc/b.csv").write_text(",".join([*[f"c{i}" for i in range(more)], "A"]) + "\n" + f'"{"long" * 2000}\n",' * more + "last\n")
+    assert {(r.source_file, r.A) for r in read_csv_by_header(spark, str(tmp_path), ["A"]).collect()} == {
+        ("acc/a.csv", "1"), ("acc/a.csv", "2"), ("acc/b.csv", "last")}
+    assert reads == ["csv"] * 3
