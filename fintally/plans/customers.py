customer_identity: compare customers over fewer keys

Symptom: Finding customers entered twice shuffled many times the size of the customer table.
Evidence: Each record was copied for every pair of seven name keys and seven address keys (2.6 million rows for 53,341 records), and all pieces of all texts were shuffled twice to rank them.
Fix: A text now keeps only as many rare pieces as two typing errors can't change together, and none that no other record has. Texts are dealt to tasks before they are cut into pieces, and the table of piece counts is stored before it is joined.
Effect: at 1 GB of input CPU 733 -> 516 s, shuffle 1.64 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.26 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 8445 -> 2261 s, shuffle 10.14 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.54 GB, longest task 45 -> 9 s, peak JVM execution memory of a task 436 -> 202 MB; with hot keys, at 1 GB of input CPU 789 -> 537 s, shuffle 1.64 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.26 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -36,24 +36,40 @@ def _without_one(texts: Column) -> Column:
         lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))))))
 
 
+def _edits_to_change(places: Column) -> Column:
+    """How many edits it takes at least to change all pieces that start at the given places of a text."""
+    none = F.struct(F.lit(0).alias("edits"), F.lit(0).alias("reached"))
+    return F.aggregate(F.array_sort(places), none, lambda done, place: F.when(place > done.reached, F.struct(
+        (done.edits + 1).alias("edits"), (place + PIECE_CHARS - 1).alias("reached"))).otherwise(done)).edits
+
+
 def _shared_keys(texts: DataFrame, column: str) -> DataFrame:
     """``(text, keys)`` for each different text of a column; texts within ``MAX_EDITS`` edits share a key.
 
-    The keys are the rarest pieces, one more than the edits can change. A text with too few pieces for that also gets
-    all texts that it becomes when up to two characters are deleted.
+    The keys are the rarest pieces, as many as it takes until ``MAX_EDITS`` edits can't change all of them. Pieces that
+    overlap change together, so that takes up to one more than the edits can change. Pieces of a single row are left
+    out, as no other row has them. A text with too few pieces also gets all texts that it becomes when up to
+    two characters are deleted.
     """
     padded = F.concat(F.lit("\u0002" * (PIECE_CHARS - 1)), F.col("text"), F.lit("\u0003" * (PIECE_CHARS - 1)))
-    different = materialize(texts.select(F.col(column).alias("text")).distinct(), "texts")
-    pieces = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("text") + PIECE_CHARS - 1),
-                                          lambda i: F.substring(padded, i, PIECE_CHARS)))
-    every = materialize(different.select("text", F.explode(pieces).alias("piece")), "text_pieces")
-    counts = every.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
-    rarest = (every.join(counts, "piece").groupBy("text")
+    pieces = F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("text") + PIECE_CHARS - 1),
+                                                    lambda i: F.substring(padded, i, PIECE_CHARS)))).alias("piece")
+    different = materialize(texts.groupBy(F.col(column).alias("text")).agg(F.count(F.lit(1)).alias("rows")), "texts")
+    # stored, so that its size is known when the join is planned
+    counts = materialize(different.select("rows", pieces).groupBy("piece").agg(F.sum("rows").alias("n")), "piece_counts")
+    # texts are dealt before their pieces are made, which then needn't be shuffled to bring them together again
+    slices = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rarest = (different.repartition(slices, "text").select("text", pieces).join(counts, "piece").groupBy("text")
               .agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("ranked")))
+    places = F.transform(F.slice("ranked.piece", 1, CHANGED + 1), lambda piece: F.position(piece, padded))
+    enough = F.filter(F.sequence(F.lit(MAX_EDITS + 1), F.lit(CHANGED)),
+                      lambda n: _edits_to_change(F.slice("places", 1, n)) > MAX_EDITS)
+    rare = F.slice("ranked", F.lit(1), F.coalesce(F.get(enough, F.lit(0)), F.lit(CHANGED + 1)))
     short = F.size("ranked") <= 2 * CHANGED
     deleted = F.transform(_without_one(_without_one(F.array("text"))), lambda t: F.concat(F.lit("\u0001"), t))
-    return rarest.select("text", F.concat(F.slice("ranked.piece", 1, CHANGED + 1),
-                                          F.when(short, deleted).otherwise(F.array().cast("array<string>"))).alias("keys"))
+    return rarest.withColumn("places", places).select("text", F.concat(
+        F.filter(rare, lambda r: r.n > 1).piece,
+        F.when(short, deleted).otherwise(F.array().cast("array<string>"))).alias("keys"))
 
 
 def customer_identity(records: DataFrame, id_col: str = "record", name_col: str = "customerName",
@@ -70,16 +86,18 @@ def customer_identity(records: DataFrame, id_col: str = "record", name_col: str
                         .agg(F.min("record").alias("node")), "different_customers")
     keyed = known
     for column in ("name", "address"):
-        keys = _shared_keys(known, column).select(F.col("text").alias(column), F.explode("keys").alias(f"{column}_key"))
+        keys = _shared_keys(known, column).select(F.col("text").alias(column), F.col("keys").alias(f"{column}_keys"))
         keyed = keyed.join(keys, column)
+    keyed = (keyed.select("node", "name", "address", "address_keys", F.explode("name_keys").alias("name_key"))
+             .select("node", "name", "address", "name_key", F.explode("address_keys").alias("address_key"))
+             .select("node", "name", "address", F.xxhash64("name_key", "address_key").alias("keys")))
     keyed = materialize(keyed, "customer_keys")
     a, b = keyed.alias("a"), keyed.alias("b")
 
     def near(column: str) -> Column:
         return F.levenshtein(F.col(f"a.{column}"), F.col(f"b.{column}"), MAX_EDITS) >= 0
 
-    links = (a.join(b, (F.col("a.name_key") == F.col("b.name_key")) & (F.col("a.address_key") == F.col("b.address_key"))
-                    & (F.col("a.node") < F.col("b.node")) & near("name") & near("address"))
+    links = (a.join(b, (F.col("a.keys") == F.col("b.keys")) & (F.col("a.node") < F.col("b.node")) & near("name") & near("address"))
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     groups = (known.join(connected_components(links).withColumnRenamed("component", "_first"), "node", "left")
               .select(F.col("name").alias("_name"), F.col("address").alias("_address"), F.coalesce("_first", "node").alias("_master")))

@@ -55,6 +55,24 @@ def test_identity_equals_all_pairs(spark):
     assert got == want and max(size for _, size in want.values()) > 9
 
 
+def test_near_texts_share_one_of_few_keys(spark):
+    draw = random.Random(4)
+    names = ["Oak Toys", "Elm", "aaaaaaaaaaaa", "Norvex Miniatures, Inc.", "ab ab ab ab ab", "Volmerdin Quay Models"]
+    rows = [(mistyped(draw, draw.choice(names)),) for _ in range(300)] + [("Norvex Miniatures, Inc.",)] * 3
+    keys = {r.text: r["keys"] for r in C._shared_keys(spark.createDataFrame(rows, "name string"), "name").collect()}
+    assert set(keys) == {name for name, in rows}
+    near = [pair for pair in combinations(keys, 2) if edits(*pair) <= 2]
+    assert len(near) > 100 and all(set(keys[a]) & set(keys[b]) for a, b in near)
+    long = [len(found) for text, found in keys.items() if len(text) > 20]
+    assert max(long) <= C.CHANGED + 1 and sum(long) < 0.8 * (C.CHANGED + 1) * len(long)
+
+
+def test_repeated_records_keep_their_customer(spark):
+    rows = [(1, "Oak Toys", "5 Elm Road"), (2, "OK TOYS", "5 Elm Roda"), (3, "Oak Toys", "81 Jobelnal Street"), (4, None, "5 Elm Road")]
+    got = C.customer_identity(spark.createDataFrame(2 * rows, "record bigint, customerName string, addressLine1 string"))
+    assert Counter(map(tuple, got.collect())) == Counter(2 * [(1, 1, 4), (2, 1, 4), (3, 3, 2), (4, 4, 2)])
+
+
 def test_history_can_rebuild_every_import(spark, sf_dir):
     customers, number = read_table(spark, sf_dir, "customers"), F.col("customerNumber")
     imports = {dt.date(2025, 1, 1): customers.where(number % 5 != 0),
