investment_income_by_year: store running values instead of computing them again

Symptom: Matching sold shares to their purchases shuffled many times the size of the trade table.
Evidence: Running sums were computed again for every use of them, with two to three shuffles of all rows each time. All 14 trade columns were carried to drop repeated trades, and pairs that can't repeat were grouped once more.
Fix: The running values are stored once. What a slice takes over from earlier ones is a table with at most one row per slice, so joining it shuffles nothing. Repeated trades are dropped with the needed columns only, and the grouping is gone.
Effect: at 1 GB of input CPU 728 -> 533 s, shuffle 3.32 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.21 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 235 -> 169 MB; at 6 GB of input CPU 2412 -> 1741 s, shuffle 20.14 -> 8.18 GB, spill 0.18 -> 0.30 GB, read 6.42 -> 6.51 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 571 -> 470 MB; with hot keys, at 1 GB of input CPU 681 -> 542 s, shuffle 3.30 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.18 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 235 -> 169 MB.

@@ -110,29 +110,21 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order: list[Column]
     ``specs`` maps an output column to (kind, value, exclusive) with kind one
     of 'sum', 'min' or 'last'; an exclusive aggregate leaves the current row
     out. Kind 'min_of_sum' takes (value, mask) and gives, for each row, the
-    smallest running sum of ``value`` seen at a row where ``mask`` holds. Rows are range-partitioned on (group, order) into balanced slices and
-    checkpointed; each slice computes its own running values, and the totals
-    of earlier slices of the same group (a table of at most slices x groups
-    rows) are carried in. A hot group is thus spread over many tasks.
-    ``stage_input`` stores a costly input once before it is sampled and
-    shuffled.
+    smallest running sum of ``value`` seen at a row where ``mask`` holds.
+
+    Rows are range-partitioned on (group, order) into balanced slices. Each slice computes its own running values,
+    which are stored. A group that goes on in the next slice takes the totals of its earlier slices along. At
+    most one group does so at the end of each slice, so that table never has more rows than there are slices.
+    A hot group is thus spread over many tasks. ``stage_input`` stores a costly input once before it is sampled
+    and shuffled.
     """
     group_cols = group_cols or []
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    values = {}
-    for name, (kind, v, _) in specs.items():
-        if kind == "min_of_sum":
-            v, mask = v
-            values[f"_m_{name}"] = F.col(mask) if isinstance(mask, str) else mask
-        values[f"_v_{name}"] = F.col(v) if isinstance(v, str) else v
-    source = df.select("*", *[v.alias(k) for k, v in values.items()])
-    if stage_input:
-        source = materialize(source, "running_input")
-    ranged = (_range_slices(source, keys, pieces)
+    source = materialize(df, "running_input") if stage_input else df
+    within = (_range_slices(source, keys, pieces)
               .sortWithinPartitions(*keys)
               .withColumn("_piece", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
-    ranged = materialize(ranged, "running_aggregates")
     upto = Window.partitionBy(*group_cols, "_piece").orderBy("_pos")
     incl = upto.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = upto.rowsBetween(Window.unboundedPreceding, -1)
@@ -144,47 +136,50 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order: list[Column]
             return F.min(c).over(w)
         return F.last(c, ignorenulls=True).over(w)
 
-    within = ranged
-    for name, (kind, _, exclusive) in specs.items():
-        v = F.col(f"_v_{name}")
+    def column(c: Column | str) -> Column:
+        return F.col(c) if isinstance(c, str) else c
+
+    running = ["_piece", "_is_last"]
+    for name, (kind, v, exclusive) in specs.items():
         if kind == "min_of_sum":
             # running sum inside the slice, then its running minimum over masked rows
+            v, mask = map(column, v)
             within = within.withColumn(f"_s_{name}", F.sum(v).over(incl))
-            masked = F.when(F.col(f"_m_{name}"), F.col(f"_s_{name}"))
-            within = within.withColumn(f"_in_{name}", F.min(masked).over(incl))
-            if exclusive:
-                within = within.withColumn(f"_ex_{name}", F.min(masked).over(excl))
-            continue
-        within = within.withColumn(f"_in_{name}", agg(kind, v, incl))
+            kind, v = "min", F.when(mask, F.col(f"_s_{name}"))
+            running.append(f"_s_{name}")
+        within = within.withColumn(f"_in_{name}", agg(kind, column(v), incl))
+        running.append(f"_in_{name}")
         if exclusive:
-            within = within.withColumn(f"_ex_{name}", agg(kind, v, excl))
-    summaries = []
-    for name, (kind, _, _) in specs.items():
-        summaries.append(F.max_by(f"_in_{name}", "_pos").alias(f"_t_{name}"))
-        if kind == "min_of_sum":
-            summaries.append(F.max_by(f"_s_{name}", "_pos").alias(f"_ts_{name}"))
-    per_piece = within.groupBy(*group_cols, "_piece").agg(*summaries)
-    before = Window.partitionBy(*group_cols).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+            within = within.withColumn(f"_ex_{name}", agg(kind, column(v), excl))
+            running.append(f"_ex_{name}")
+    # range bounds come from a sample; storing the running values once keeps them and the totals from the same pass
+    within = materialize(within.withColumn("_is_last", F.lead("_pos").over(upto).isNull())
+                         .select(*df.columns, *running), "running_aggregates")
+    slices = Window.partitionBy(*group_cols).orderBy("_piece")
+    before = slices.rowsBetween(Window.unboundedPreceding, -1)
+    totals = within.where("_is_last").withColumn("_goes_on", F.lag("_piece").over(slices).isNotNull())
     carried = []
     for name, (kind, _, _) in specs.items():
         if kind == "min_of_sum":
             # sum of earlier slices, then the least (earlier sum + slice minimum)
-            per_piece = per_piece.withColumn(f"_cs_{name}", F.sum(f"_ts_{name}").over(before))
+            totals = totals.withColumn(f"_cs_{name}", F.sum(f"_s_{name}").over(before))
             carried += [F.col(f"_cs_{name}"),
-                        F.min(F.coalesce(F.col(f"_cs_{name}"), F.lit(0)) + F.col(f"_t_{name}"))
+                        F.min(F.coalesce(F.col(f"_cs_{name}"), F.lit(0)) + F.col(f"_in_{name}"))
                         .over(before).alias(f"_c_{name}")]
         else:
-            carried.append(agg(kind, F.col(f"_t_{name}"), before).alias(f"_c_{name}"))
-    carry = per_piece.select(
-        *[F.col(g).alias(f"_k_{g}") for g in group_cols], F.col("_piece").alias("_k_piece"), *carried)
+            carried.append(agg(kind, F.col(f"_in_{name}"), before).alias(f"_c_{name}"))
+    carry = totals.select(
+        *[F.col(g).alias(f"_k_{g}") for g in group_cols], F.col("_piece").alias("_k_piece"), "_goes_on", *carried)
+    # stored, so that its size is known when the join is planned
+    carry = materialize(carry.where("_goes_on").drop("_goes_on"), "running_totals")
     cond = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in group_cols] + [
         F.col("_piece") == F.col("_k_piece")]
     joined = within.join(carry, cond, "left")
     out = []
-    for name, (kind, _, exclusive) in specs.items():
+    for name, (kind, v, exclusive) in specs.items():
         own, prior = F.col(f"_ex_{name}" if exclusive else f"_in_{name}"), F.col(f"_c_{name}")
         if kind == "sum":
-            dtype = joined.schema[f"_v_{name}"].dataType
+            dtype = df.select(column(v).alias(name)).schema[name].dataType
             if isinstance(dtype, DecimalType):
                 # keep the scale: two sums of this width add up without rounding
                 wide = f"decimal({min(dtype.precision + 10, 33)},{dtype.scale})"

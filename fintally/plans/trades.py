@@ -41,13 +41,13 @@ def with_trade_value(trades: DataFrame) -> DataFrame:
         (F.col("quantity") * F.col("price")).cast(VALUE).alias("trade_value"))
 
 
-def distinct_trades(trades: DataFrame) -> DataFrame:
-    """One row per trade_id: the copy from the smallest source_file.
+def distinct_trades(trades: DataFrame, columns: list[str] = TRADE_COLUMNS) -> DataFrame:
+    """One row per trade_id with ``columns``: the copy from the smallest source_file.
 
     An aggregation keyed by trade_id (combined map-side) rather than a window,
     so a trade repeated by many exports costs nothing extra.
     """
-    others = [c for c in TRADE_COLUMNS if c != "trade_id"]
+    others = [c for c in columns if c != "trade_id"]
     return (trades.groupBy("trade_id")
             .agg(F.min_by(F.struct(*others), "source_file").alias("t"))
             .select("trade_id", *[F.col(f"t.{c}").alias(c) for c in others]))
@@ -159,11 +159,11 @@ def fifo_lot_matching(trades: DataFrame) -> DataFrame:
     tasks): one for B, S and the running minimum, one for the sweep. The work
     grows with the number of trades, never with buys x sells.
     """
-    t = (distinct_trades(trades)
+    needed = ["symbol", "trade_id", "trade_type", "quantity", "price", "trade_date", "order_execution_time"]
+    t = (distinct_trades(trades, needed)
          .where(F.col("trade_type").isin(*SIDES) & (F.col("quantity") > 0)
                 & F.col("price").isNotNull())
-         .select("symbol", "trade_id", "trade_type", "quantity", "price", "trade_date",
-                 "order_execution_time"))
+         .select(*needed))
     order = [F.col("trade_date").asc_nulls_first(), F.col("order_execution_time").asc_nulls_last(),
              F.col("trade_id").asc()]
     is_buy = F.col("trade_type") == "buy"
@@ -199,12 +199,12 @@ def fifo_lot_matching(trades: DataFrame) -> DataFrame:
     current = running_aggregates(starts, ["symbol"], [F.col("pos").asc(), F.col("kind").asc()], {
         "cur_buy": ("last", "buy", False), "cur_sell": ("last", "sell", False)})
     overlap = (F.least("cur_buy.end", "cur_sell.end") - F.greatest("cur_buy.start", "cur_sell.start"))
+    # every row brings a new buy or sell, so no pair comes twice
     matched = (current.where(F.col("cur_buy").isNotNull() & F.col("cur_sell").isNotNull())
-               .withColumn("matched_quantity", overlap)
-               .where(F.col("matched_quantity") > 0)
-               .groupBy("symbol", F.col("cur_sell.id").alias("sell_id"), F.col("cur_buy.id").alias("buy_id"),
-                        F.col("cur_buy.price").alias("buy_price"), F.col("cur_sell.price").alias("sell_price"))
-               .agg(F.max("matched_quantity").alias("matched_quantity")))
+               .select("symbol", F.col("cur_sell.id").alias("sell_id"), F.col("cur_buy.id").alias("buy_id"),
+                       F.col("cur_buy.price").alias("buy_price"), F.col("cur_sell.price").alias("sell_price"),
+                       overlap.alias("matched_quantity"))
+               .where(F.col("matched_quantity") > 0))
     short = sells.where(q > F.col("_c") - F.col("_c_prev")).select(
         "symbol", F.col("trade_id").alias("sell_id"), F.lit(None).cast("bigint").alias("buy_id"),
         F.lit(None).cast("decimal(18,6)").alias("buy_price"), F.col("price").alias("sell_price"),

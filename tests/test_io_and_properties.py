@@ -236,6 +236,19 @@ def test_min_of_running_sum_across_slices(spark):
     assert rows_of(got) == rows_of(want)
 
 
+def test_running_values_are_read_without_another_shuffle(spark):
+    from pyspark.sql.window import Window
+    df = spark.range(0, 600).select(F.when(F.col("id") % 4 > 0, F.greatest(F.lit(0), F.col("id") % 90 - 60)).alias("g"), "id",
+                                    F.when(F.col("id") % 3 > 0, F.col("id") % 11).cast("decimal(18,2)").alias("v"))
+    got = running_aggregates(df, ["g"], [F.col("id").asc()], {"total": ("sum", "v", False), "before": ("last", "v", True)}, pieces=6)
+    assert "Exchange hashpartitioning" not in got._jdf.queryExecution().toString()
+    w = Window.partitionBy("g").orderBy("id")
+    assert rows_of(got) == rows_of(df.select(
+        "*", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
+        F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("before")))
+    assert running_aggregates(df.limit(0), ["g"], [F.col("id").asc()], {"total": ("sum", "v", False)}).count() == 0
+
+
 def test_delimited_text_keeps_line_breaks(spark, tmp_path):
     """Texts are made up to hold every character that could end a cell or a row."""
     texts = ["a\r\nb", "a\rb", "a\nb", 'q"u,o', " blank ", "", None, "\\N x"]

@@ -83,6 +83,12 @@ def test_fifo_small_case(spark):
     assert got == {(1, None): 5.0, (4, 2): 10.0, (4, 3): 2.0}
 
 
+def test_distinct_trades_with_some_columns(spark, sf_dir):
+    trades = spark.read.parquet(f"{sf_dir}/trades.parquet")
+    some = T.distinct_trades(trades, ["trade_id", "symbol", "price"])
+    assert Counter(some.collect()) == Counter(T.distinct_trades(trades).select("trade_id", "symbol", "price").collect())
+
+
 def test_price_quantiles_within_rank_bounds(spark, sf_dir):
     prices = defaultdict(list)
     for r in spark.read.parquet(f"{sf_dir}/trades.parquet").where("price is not null").collect():
