op5_vector_neighbours: number the queries instead of repeating their vectors

Symptom: Vector search used more CPU for sorting and shuffling what it found than for comparing vectors.
Evidence: Each of 458,014 hits carried its whole query vector, 155 MB in all, and was grouped and ranked by it.
Fix: Each different query vector has a number, and hits carry that. The hits of a list are picked as columns, not row by row.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 304 -> 205 s, shuffle 0.64 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 140 -> 106 MB; at 6 GB of input CPU 3997 -> 969 s, shuffle 16.09 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.72 GB, longest task 76 -> 28 s, peak JVM execution memory of a task 814 -> 336 MB; with hot keys, at 0.6 GB of input CPU 221 -> 163 s, shuffle 0.39 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -181,37 +181,37 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_col: s
     postings = distinct.select("vector", "ids", F.pmod(F.xxhash64("vector"), F.lit(parts)).alias("part"),
                                F.explode(near_lists(replica_ratio, max_replicas)("vector")).alias("list"))
     postings = postings.select("*", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
-    asking = (asked.select("vector").distinct()
-              .select("vector", F.explode(near_lists(probe_ratio)("vector")).alias("list"))
-              .select("vector", "list", F.pmod(F.xxhash64("vector"), F.lit(shares)).cast("int").alias("share"),
+    # a short number stands for the query in all that is found for it
+    numbered = materialize(asked.select("vector").distinct().withColumn("query", F.monotonically_increasing_id()),
+                           "distinct_queries")
+    asking = (numbered.select("query", "vector", F.explode(near_lists(probe_ratio)("vector")).alias("list"))
+              .select("query", "vector", "list", F.pmod(F.xxhash64("vector"), F.lit(shares)).cast("int").alias("share"),
                       F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("part")))
 
     def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
-        found = {"query": [], "ids": [], "score": []}
-        if queries.num_rows and members.num_rows:
-            asked_for = queries.column("vector").combine_chunks()
-            q, m = _matrix(asked_for), _scaled(_matrix(members.column("vector").combine_chunks()))
-            lengths, ids = np.linalg.norm(m, axis=1), members.column("ids").combine_chunks()
-            for original, vector in zip(q, _scaled(q)):
-                score = np.einsum("ij,j->i", m, vector) / (lengths * np.linalg.norm(vector))
-                cut = np.sort(score)[-min(k + 1, len(score))]
-                for j in np.flatnonzero(score >= cut):
-                    found["query"].append(original)
-                    found["ids"].append(ids[int(j)].as_py())
-                    found["score"].append(score[j])
-        return pa.table({"query": pa.array(found["query"], pa.list_(pa.float64())),
-                         "ids": pa.array(found["ids"], pa.list_(pa.int64())),
-                         "score": pa.array(found["score"], pa.float64())})
+        if not queries.num_rows or not members.num_rows:
+            return pa.schema([("query", pa.int64()), ("ids", pa.list_(pa.int64())), ("score", pa.float64())]).empty_table()
+        q, m = (_scaled(_matrix(t.column("vector").combine_chunks())) for t in (queries, members))
+        lengths, most = np.linalg.norm(m, axis=1), min(k + 1, len(m))
+        places, scores = [], []
+        for vector in q:
+            score = np.einsum("ij,j->i", m, vector) / (lengths * np.linalg.norm(vector))
+            places.append(np.flatnonzero(score >= np.partition(score, -most)[-most]))
+            scores.append(score[places[-1]])
+        asking_for = np.repeat(np.arange(len(q)), [len(found) for found in places])
+        return pa.table({"query": queries.column("query").take(pa.array(asking_for)),
+                         "ids": members.column("ids").take(pa.array(np.concatenate(places))),
+                         "score": np.concatenate(scores)})
 
     hits = (asking.groupBy("list", "part", "share").cogroup(postings.groupBy("list", "part", "share"))
-            .applyInArrow(compare, "query array<double>, ids array<bigint>, score double"))
+            .applyInArrow(compare, "query bigint, ids array<bigint>, score double"))
     ranked = (hits.groupBy("query", "ids").agg(F.max("score").alias("score"))
               .select("query", "score", F.explode("ids").alias("vec_id"))
               .withColumn("_place", F.row_number().over(
                   Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))).where(F.col("_place") <= k + 1)
               .groupBy("query").agg(F.sort_array(F.collect_list(F.struct("_place", "vec_id", "score"))).alias("near")))
     others = F.slice(F.filter("near", lambda x: x.vec_id != F.col("id")), 1, k)
-    return (asked.join(ranked, F.col("vector") == F.col("query"))
+    return (asked.join(numbered, "vector").select("id", "query").join(ranked, "query")
             .select("id", F.posexplode(others).alias("rank", "hit"))
             .select(F.col("id").alias("query_id"), (F.col("rank") + 1).cast("int").alias("rank"),
                     "hit.vec_id", "hit.score"))

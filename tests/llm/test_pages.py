@@ -222,6 +222,14 @@ def test_cosines_of_tiny_and_huge_vectors(spark):
     assert got == {(a, b): pytest.approx(np.cos(angle[a] - angle[b]), abs=1e-12) for a in angle for b in angle if a != b}
 
 
+def test_what_is_found_for_a_query_holds_no_vector(spark):
+    """Two rows share the id 1, and two the vector of the first row, one of them with a negative zero."""
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, -0.0]), (3, [3.0, 4.0])]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("id") < 3, k=1)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 1.0), (1, 1, 3, 0.8), (2, 1, 1, 1.0)]
+    assert re.search(r"FlatMapCoGroupsInArrow .*\[query#\d+L, ids#\d+, score#\d+\]", found._jdf.queryExecution().toString())
+
+
 def test_long_urls_and_odd_tables(spark):
     urls = ["http://a.net/" + "/" * 100_000, "http://example.net/en/" + "x/" * 50_000, "http://" + "a." * 20_000 + "org/fr/", "http://org/fr/" + "y" * 99]
     pages = spark.createDataFrame([(i, url, 1, 2, 3, 4) for i, url in enumerate(urls)], "_id int, url string, rule int, _url int, _hit int, row int")
