op5_vector_neighbours: compare each centroid once on the way to the nearest

Symptom: Dealing vectors to their lists took most of the Python time of vector search.
Evidence: With 205 lists, the walk over the centroids took about 270 microseconds a vector. Every step compared all centroids in view again, and went on for vectors that had already arrived.
Fix: The walk keeps the cosines that it has, and leaves out vectors whose view no longer changes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 304 -> 205 s, shuffle 0.64 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 140 -> 106 MB; at 6 GB of input CPU 3997 -> 969 s, shuffle 16.09 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.72 GB, longest task 76 -> 28 s, peak JVM execution memory of a task 814 -> 336 MB; with hot keys, at 0.6 GB of input CPU 221 -> 163 s, shuffle 0.39 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -61,18 +61,30 @@ class CentroidGraph:
         unit vector, nearest first, and their distances."""
         count = len(self.centroids)
         width = min(width, count)
-        best = np.tile(np.linspace(0, count - 1, width).astype(np.int64), (len(vectors), 1))
-        near = np.einsum("nd,nwd->nw", vectors, self.centroids[best])
+        spread = np.linspace(0, count - 1, width).astype(np.int64)
+        best = np.tile(spread, (len(vectors), 1))
+        known = np.full((len(vectors), count), np.nan, np.float32)  # no centroid is compared twice
+        begin = np.union1d(spread, self.links[spread])
+        known[:, begin] = np.einsum("nd,wd->nw", vectors, self.centroids[begin])
+        near = known[:, spread]
+        walking = np.arange(len(vectors))
         while True:
-            seen = np.sort(np.concatenate([best, self.links[best].reshape(len(vectors), -1)], axis=1), axis=1)
-            cosine = np.einsum("nd,nwd->nw", vectors, self.centroids[seen])
-            cosine[:, 1:][seen[:, 1:] == seen[:, :-1]] = -np.inf
+            start = best[walking]
+            seen = np.sort(np.concatenate([start, self.links[start].reshape(len(start), -1)], axis=1), axis=1)
+            first = np.diff(seen, axis=1, prepend=-1) > 0
+            row, place = np.nonzero(first & np.isnan(known[walking[:, None], seen]))
+            new = np.stack([walking[row], seen[row, place]])
+            for v, c in np.array_split(new, 4, axis=1):  # in parts, to copy fewer vectors at once
+                known[v, c] = np.einsum("pd,pd->p", vectors[v], self.centroids[c])
+            cosine = np.where(first, known[walking[:, None], seen], -np.inf)
             order = np.argsort(-cosine, axis=1, kind="stable")[:, :width]
             after = np.take_along_axis(seen, order, axis=1)
             moved = np.take_along_axis(cosine, order, axis=1)
-            if (moved <= near + 1e-7).all():
-                return after, np.sqrt(np.maximum(0, 2 - 2 * moved))
-            best, near = after, moved
+            arrived = (moved <= near[walking] + 1e-7).all()
+            best[walking], near[walking] = after, moved
+            if arrived:
+                return best, np.sqrt(np.maximum(0, 2 - 2 * near))
+            walking = walking[(after != start).any(axis=1)]  # the others would find the same again
 
     def within(self, vectors: np.ndarray, ratio: float, most: int | None) -> list[np.ndarray]:
         """For each unit vector the centroids at most ``ratio`` times as far as its nearest one,

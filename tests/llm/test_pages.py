@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fintally.llm.bloom import build_filter, may_contain
 from fintally.llm.html_extraction import article_paths, article_text, extract_articles, merge, page_expression
 from fintally.llm.url_filter import judge_urls
-from fintally.llm.vector_search import nearest_neighbours
+from fintally.llm.vector_search import CentroidGraph, nearest_neighbours
 from fintally.llm.warc_archive import plan_records, read_archive, write_archive
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -222,6 +222,21 @@ def test_cosines_of_tiny_and_huge_vectors(spark):
     assert got == {(a, b): pytest.approx(np.cos(angle[a] - angle[b]), abs=1e-12) for a in angle for b in angle if a != b}
 
 
+def test_a_walk_compares_no_centroid_twice(monkeypatch):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(3040, 12)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    sample, vectors = vectors[40:], vectors[:40]
+    graph, compared, einsum = CentroidGraph.fit(sample, 400), [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda *args: compared.append(einsum(*args)) or compared[-1])
+    found, far = graph.search(vectors, 30)
+    assert sum(cosines.size for cosines in compared) <= len(vectors) * len(graph.centroids)
+    cosine = vectors @ graph.centroids.T
+    assert np.allclose(far, np.sqrt(2 - 2 * np.take_along_axis(cosine, found, axis=1)), atol=1e-3) and (np.diff(far) >= 0).all()
+    assert (found[:, 0] == cosine.argmax(axis=1)).mean() > 0.95 and all(len(set(row)) == 30 for row in found.tolist())
+    assert graph.within(vectors[:0], 1.1, 4) == []
+
+
 def test_what_is_found_for_a_query_holds_no_vector(spark):
     """Two rows share the id 1, and two the vector of the first row, one of them with a negative zero."""
     rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, -0.0]), (3, [3.0, 4.0])]
